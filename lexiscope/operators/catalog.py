@@ -111,14 +111,22 @@ def author_queries(pairs: DataFrame) -> DataFrame:
     return tier1.unionByName(tier2)
 
 
-def match_books(queries: DataFrame, books: DataFrame) -> DataFrame:
+def gram_index(books: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(book_id, gram) rows and (gram, books) document frequencies."""
+    grams = book_grams(books)
+    return grams, grams.groupBy("gram").agg(F.count(F.lit(1)).alias("books"))
+
+
+def match_books(
+    queries: DataFrame, books: DataFrame, index: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """Every (tier, first, last) query with each book that matches it.
 
     A book matches when every term is a substring of its lower-cased title or
-    of one of its lower-cased author names.
+    of one of its lower-cased author names.  ``index`` may be a prebuilt
+    ``gram_index(books)``, so that a stream reuses it for every batch.
     """
-    grams = book_grams(books)
-    frequency = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("books"))
+    grams, frequency = index or gram_index(books)
     query_key = ["tier", *AUTHOR_KEY]
     wanted = queries.select(
         *query_key,

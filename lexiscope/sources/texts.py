@@ -98,4 +98,4 @@ def read_text_files(spark: SparkSession, folder: str, key: str = "uri") -> DataF
     CRLF and drops a byte-order mark at the start of a file.
     """
     schema = Ty.StructType(LINE_SCHEMA.fields + [Ty.StructField(key, Ty.StringType(), True)])
-    return spark.read.schema(schema).text(folder).select(key, F.col("value").alias("line"))
+    return spark.read.schema(schema).text(folder).select(key, "line")
