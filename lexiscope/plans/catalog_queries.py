@@ -153,7 +153,11 @@ def resolution_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def compare_authors(spark: SparkSession, base: str) -> DataFrame:
     """Both authors of every accepted request, resolved and profiled side by side."""
-    r = Resolution(spark, base)
+    return compare_authors_of(Resolution(spark, base))
+
+
+def compare_authors_of(r: Resolution) -> DataFrame:
+    """The comparison table of one resolution pipeline."""
     chosen = r.attached.select("request_id", "slot", "uri", "fetch_id").join(
         r.accepted, "request_id", "left_semi"
     )

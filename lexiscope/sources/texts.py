@@ -80,7 +80,7 @@ def write_text_files(texts: DataFrame, folder: str, key: str = "uri", text_col:
     """
     body = F.regexp_replace(F.col(text_col), r"(\r\n|\r|\n)\z", "")
     (
-        texts.where(F.col(text_col) != "")
+        texts.where(T.strip_bom(text_col) != "")
         .select(key, body.alias("value"))
         .repartition(key)
         .write.mode("errorifexists")
