@@ -1,9 +1,12 @@
 """Queries that resolve typed author pairs to catalogue books and their texts.
 
 Each function takes a SparkSession and the folder that holds the tables
-(``{base}/{table}.parquet``) and returns a lazy DataFrame.  ``Resolution``
-builds the shared intermediate tables once per call so that a job asking for
-several outputs reuses one plan.
+(``{base}/{table}.parquet``) and returns a DataFrame.  ``Resolution`` builds
+the shared intermediate tables once: the typed pairs, the author-level
+matches, the resolution and the chosen downloads' keys are each used by
+several later steps, so they are checkpointed to the shared checkpoint
+folder.  Later plans then read them instead of repeating their whole
+lineage at every use, and a lost executor cannot make two uses disagree.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from lexiscope.operators import readability as R
 from lexiscope.plans import profiles
 from lexiscope.sources import responses as S
 from lexiscope.sources import texts as X
+from lexiscope.sources.storage import reliable_checkpoint
 from lexiscope.sources.tables import read_table
 
 
@@ -41,7 +45,7 @@ class Resolution:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return C.parse_author_pairs(self.requests)
+        return reliable_checkpoint(C.parse_author_pairs(self.requests))
 
     @cached_property
     def books(self) -> DataFrame:
@@ -50,7 +54,7 @@ class Resolution:
     @cached_property
     def matches(self) -> DataFrame:
         """Author-level matches of both tiers: (tier, first, last, book...)."""
-        return C.match_books(C.author_queries(self.pairs), self.books)
+        return reliable_checkpoint(C.match_books(C.author_queries(self.pairs), self.books))
 
     def search(self, tier: int) -> DataFrame:
         hits = self.matches.where(F.col("tier") == tier)
@@ -64,7 +68,7 @@ class Resolution:
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return C.resolve(self.pairs, self.validated_top)
+        return reliable_checkpoint(C.resolve(self.pairs, self.validated_top))
 
     @cached_property
     def uris(self) -> DataFrame:
@@ -74,13 +78,23 @@ class Resolution:
     def chosen_texts(self) -> DataFrame:
         return X.latest_text_per_uri(self.table("book_texts"))
 
+    @cached_property
+    def attached_keys(self) -> DataFrame:
+        """(request_id, slot, uri, fetch_id) of resolved authors with a usable text."""
+        chosen = self.chosen_texts.select("uri", "fetch_id")
+        found = self.uris.where(F.col("uri").isNotNull()).join(chosen, "uri")
+        return reliable_checkpoint(found.select("request_id", "slot", "uri", "fetch_id"))
+
     @cached_property
     def attached(self) -> DataFrame:
-        return C.attach_text(self.uris, self.chosen_texts)
+        texts = self.chosen_texts.select("fetch_id", "text")
+        return self.attached_keys.join(texts, "fetch_id").select(
+            "request_id", "slot", "uri", "fetch_id", "text"
+        )
 
     @cached_property
     def accepted(self) -> DataFrame:
-        return C.complete_pairs(self.attached)
+        return C.complete_pairs(self.attached_keys)
 
 
 def parse_author_pairs(spark: SparkSession, base: str) -> DataFrame:
@@ -158,9 +172,7 @@ def compare_authors(spark: SparkSession, base: str) -> DataFrame:
 
 def compare_authors_of(r: Resolution) -> DataFrame:
     """The comparison table of one resolution pipeline."""
-    chosen = r.attached.select("request_id", "slot", "uri", "fetch_id").join(
-        r.accepted, "request_id", "left_semi"
-    )
+    chosen = r.attached_keys.join(r.accepted, "request_id", "left_semi")
     # Profile each chosen download once, however many requests chose it.
     texts = r.chosen_texts.join(chosen.select("fetch_id"), "fetch_id", "left_semi")
     stats = profiles.text_profile(texts, ("fetch_id",))

@@ -8,6 +8,7 @@ tables; ``catalog_queries`` computes the same rows through a gram index.
 from __future__ import annotations
 
 from lexiscope.functions import patterns as P
+from lexiscope.plans.corpus_sql import STOPS
 
 _PAIRS = rf"""
 req AS (
@@ -240,6 +241,69 @@ LEFT JOIN ok o1 ON o1.request_id = p.request_id AND o1.slot = p.slot AND o1.tier
 LEFT JOIN ok o2 ON o2.request_id = p.request_id AND o2.slot = p.slot AND o2.tier = 2"""
 )
 
+
+
+def _profile_of_lines(key: str) -> str:
+    """CTEs turning ``src_lines(<key>, line)`` into ``prof``: one profile per key."""
+    return (
+        r"""
+ch AS (SELECT """ + key + r""", unnest(regexp_split_to_array(lower(line), '[ \r\n\x{2014}]')) AS chunk FROM src_lines),
+tk AS (
+  SELECT """ + key + """, list_filter(regexp_extract_all(chunk, '""" + P.FRAGMENT + """'),
+         lambda f: NOT list_contains(""" + STOPS + """, f))[-1] AS word FROM ch
+),
+cn AS (SELECT """ + key + """, word, count(*)::BIGINT AS count FROM tk WHERE word IS NOT NULL GROUP BY ALL),
+ms AS (
+  SELECT """ + key + """,
+         sum(count)::BIGINT AS total_words, count(*)::BIGINT AS vocabulary_size,
+         sum((length(word) + 1) * count)::BIGINT AS total_letters,
+         sum(CASE WHEN length(word) + 1 > 7 THEN count ELSE 0 END)::BIGINT AS complex_words,
+         sum(CASE WHEN length(word) + 1 <= 7 THEN count ELSE 0 END)::BIGINT AS small_words,
+         sum(CASE WHEN length(word) + 1 > 7 AND length(word) + 1 <= 14 THEN count ELSE 0 END)::BIGINT AS medium_words,
+         sum(CASE WHEN length(word) + 1 > 14 THEN count ELSE 0 END)::BIGINT AS large_words
+  FROM cn GROUP BY """ + key + """
+),
+prof AS (
+  SELECT *, 0.4::DOUBLE * (total_words::DOUBLE / vocabulary_size + (complex_words::DOUBLE / total_words) * 100.0) AS fog_index,
+         0.058::DOUBLE * ((total_letters::DOUBLE / total_words) * 100.0)
+           - 0.296::DOUBLE * ((total_words::DOUBLE / vocabulary_size) * 100.0) - 16.0 AS coleman_liau,
+         sqrt(complex_words::DOUBLE * (30.0 / vocabulary_size)) + 3.0 AS smog_grade
+  FROM ms
+)"""
+    )
+
+
+_PROFILE_COLS = (
+    "total_words, vocabulary_size, total_letters, complex_words, small_words, medium_words, large_words, "
+    "fog_index, coleman_liau, smog_grade"
+)
+
+_TEXT_LINES = r"""
+tl AS (SELECT {key}, regexp_replace({text}, '^\x{{FEFF}}', '') AS whole FROM {src}),
+src_lines AS (
+  SELECT {key}, unnest(regexp_split_to_array(regexp_replace(whole, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n')) AS line
+  FROM tl WHERE whole <> ''
+)"""
+
+DOWNLOAD_PROFILE_SQL = (
+    "WITH " + _MATCHES + "," + _TEXT_LINES.format(key="uri", text="text", src="chosen") + ","
+    + _profile_of_lines("uri") + f"\nSELECT uri, {_PROFILE_COLS} FROM prof"
+)
+
+COMPARE_AUTHORS_SQL = (
+    "WITH " + _MATCHES + ",\nacc_att AS (SELECT * FROM attached WHERE request_id IN (SELECT request_id FROM accepted)),"
+    + "\nacc_texts AS (SELECT DISTINCT fetch_id, text FROM acc_att),"
+    + _TEXT_LINES.format(key="fetch_id", text="text", src="acc_texts") + "," + _profile_of_lines("fetch_id")
+    + f"""
+SELECT r.request_id, r.slot::INTEGER AS slot, r.first, r.last, r.status, r.book_id, r.title, a.uri, {_PROFILE_COLS}
+FROM resolved r
+JOIN acc_att a ON a.request_id = r.request_id AND a.slot = r.slot
+JOIN prof p ON p.fetch_id = a.fetch_id"""
+)
+
+READ_CORPUS_SQL = "SELECT uri, line FROM (" + TEXT_TO_LINES_SQL + ")"
+
+
 # Name of each query computed here -> its reference SQL.
 REFERENCE_SQL = {
     "parse_author_pairs": PARSE_AUTHOR_PAIRS_SQL,
@@ -259,4 +323,6 @@ REFERENCE_SQL = {
     "parse_catalog": PARSE_CATALOG_SQL,
     "upsert_catalog_mirror": UPSERT_CATALOG_MIRROR_SQL,
     "resolve_stored_responses": RESOLVE_STORED_RESPONSES_SQL,
+    "download_profile": DOWNLOAD_PROFILE_SQL,
+    "compare_authors": COMPARE_AUTHORS_SQL,
 }

@@ -7,7 +7,6 @@ they were given.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from lexiscope.operators import catalog as C
@@ -47,17 +46,12 @@ def catalog_parse_job(spark: SparkSession, base: str, out: str) -> dict[str, str
 def comparison_job(spark: SparkSession, base: str, out: str) -> dict[str, str]:
     """Per-author profiles of accepted requests and the rejected requests.
 
-    The resolution is kept on executors (memory, spilling to disk) while
-    both outputs are written, and released afterwards.
+    Both outputs share one resolution, whose intermediate tables are
+    checkpointed once (see ``Resolution``).
     """
     r = CQ.Resolution(spark, base)
-    kept = [r.resolved.persist(StorageLevel.MEMORY_AND_DISK), r.attached.persist(StorageLevel.MEMORY_AND_DISK)]
-    try:
-        profiles = _write(CQ.compare_authors_of(r), f"{out}/profiles")
-        rejections = _write(C.request_rejections(r.requests, r.resolved, r.accepted), f"{out}/rejections")
-    finally:
-        for df in kept:
-            df.unpersist()
+    profiles = _write(CQ.compare_authors_of(r), f"{out}/profiles")
+    rejections = _write(C.request_rejections(r.requests, r.resolved, r.accepted), f"{out}/rejections")
     return {"profiles": profiles, "rejections": rejections}
 
 
