@@ -10,16 +10,22 @@ from lexiscope.plans import profiles
 from lexiscope.sources.tables import distinct_lines, read_table
 
 
-def _authored_lines(spark: SparkSession, base: str) -> DataFrame:
+def authored_passages(spark: SparkSession, base: str) -> DataFrame:
+    """(file_name, passage, author, words) for files of catalogue authors.
+
+    Lines are grouped into passages before the join with the authors, so
+    the join moves one row per 50 lines, whatever share of lines one book
+    holds.
+    """
     lines = distinct_lines(read_table(spark, base, "book_lines"), with_book=True)
+    docs = M.passage_documents(M.passage_tokens(lines.where(F.col("book_id").isNotNull())))
     authors = profiles.author_of_book(read_table(spark, base, "catalog"))
-    return lines.where(F.col("book_id").isNotNull()).join(authors, "book_id")
+    return docs.join(authors, "book_id").select("file_name", "passage", "author", "words")
 
 
 def author_attribution(spark: SparkSession, base: str) -> DataFrame:
     """Held-out passages (passage number = 4 mod 5) with true and predicted author."""
-    docs = M.passage_documents(M.passage_tokens(_authored_lines(spark, base)))
-    train, test = M.split_by_passage(docs)
+    train, test = M.split_by_passage(authored_passages(spark, base))
     return M.attribute_passages(train, test)
 
 

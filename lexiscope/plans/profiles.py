@@ -57,13 +57,18 @@ def author_word_counts(
 ) -> DataFrame:
     """(author, word, count) over all mirrored files of each author.
 
-    The (book_id, author) table has one row per catalogue book, which is far
-    smaller than the lines; Spark broadcasts it when it is under the
-    broadcast threshold and shuffles both sides otherwise.
+    Words are counted per book first, and only that frequency table is
+    joined to the authors.  One book may hold a large share of all lines;
+    joining lines by book_id would send all of them to one task, while the
+    per-book table holds each book's vocabulary once.  The join itself is a
+    broadcast when the (book_id, author) table is under Spark's broadcast
+    threshold, and otherwise a shuffle join that adaptive execution splits
+    if one book is still skewed.
     """
     lines = distinct_lines(book_lines, with_book=True).where(F.col("book_id").isNotNull())
-    authored = lines.join(author_of_book(catalog), "book_id")
-    return freq.word_counts(tokenize(authored, ("author",), stop_words), ("author",))
+    per_book = freq.word_counts(tokenize(lines, ("book_id",), stop_words), ("book_id",))
+    authored = per_book.join(author_of_book(catalog), "book_id")
+    return authored.groupBy("author", "word").agg(F.sum("count").cast("long").alias("count"))
 
 
 def author_profile(

@@ -9,8 +9,7 @@ from lexiscope.plans import model_queries as MQ
 
 
 def test_attribution_beats_majority_baseline(spark, sf01):
-    docs = M.passage_documents(M.passage_tokens(MQ._authored_lines(spark, sf01)))
-    train, test = M.split_by_passage(docs)
+    train, test = M.split_by_passage(MQ.authored_passages(spark, sf01))
     assert train.where(F.col("passage") % 5 == 4).count() == 0
     assert test.where(F.col("passage") % 5 != 4).count() == 0
     pred = M.attribute_passages(train, test).cache()
