@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lexiscope.operators import models as M
 from lexiscope.plans import profiles
+from lexiscope.sources.storage import reliable_checkpoint
 from lexiscope.sources.tables import distinct_lines, read_table
 
 
@@ -40,7 +41,6 @@ def author_style_clusters(spark: SparkSession, base: str, k: int = 8) -> DataFra
     counts = profiles.author_word_counts(
         read_table(spark, base, "book_lines"), read_table(spark, base, "catalog")
     )
-    features = M.author_style_features(counts).cache()
+    features = reliable_checkpoint(M.author_style_features(counts))
     authors = features.count()
-    clusters = M.cluster_authors(features, k=max(1, min(k, authors)))
-    return clusters
+    return M.cluster_authors(features, k=max(1, min(k, authors)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The SparkContext's checkpoint folder is set from it when unset.  Jobs
-    never fall back to a machine-local folder: without the setting they stop
-    with an error, because executors elsewhere could not read the files.
+    The SparkContext's checkpoint folder is set from it when unset.  On a
+    cluster, jobs never fall back to a machine-local folder: without the
+    setting they stop with an error, because executors elsewhere could not
+    read the files.  Only a local-mode session, where driver and executors
+    share one machine, gets a fresh temporary folder of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if current is None:
         if not configured:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder every executor can read"
-            )
+            if not sc.master.startswith("local"):
+                raise RuntimeError(
+                    "spark.checkpoint.dir is not set; point it at a folder every executor can read"
+                )
+            configured = tempfile.mkdtemp(prefix="lexiscope-checkpoints-")
+            spark.conf.set("spark.checkpoint.dir", configured)
         sc.setCheckpointDir(configured)
     return (configured or sc.getCheckpointDir()).rstrip("/")
 
