@@ -90,25 +90,53 @@ def last_content_fragment(scrubbed: Column | str, stop_words: Iterable[str] | No
     return F.coalesce(_last_kept(whitespace_tokens(scrubbed), stop_words), F.lit(""))
 
 
-def chunk_token(chunk: Column, stop_words: Iterable[str] | None = None) -> Column:
+KEEP_LAST = "last"
+KEEP_ALL = "all"
+
+
+def _kept(fragments: Column, stop_words: Iterable[str] | None) -> Column:
+    stops = stop_list(stop_words)
+    return F.filter(fragments, lambda f: ~f.isin(stops)) if stops else fragments
+
+
+def _fragments(chunk: Column, links_first: bool) -> Column:
+    if links_first:
+        # Links go before punctuation, so the link pattern can match.
+        return F.regexp_extract_all(strip_urls(chunk), F.lit(P.FRAGMENT), 0)
+    return F.regexp_extract_all(chunk, F.lit(P.FRAGMENT), 0)
+
+
+def chunk_token(chunk: Column, stop_words: Iterable[str] | None = None, links_first: bool = False) -> Column:
     """The token of one lower-cased chunk, or NULL when it leaves no word.
 
     Extracting the runs that are neither white space, punctuation nor digits
     is the same as scrubbing the chunk and splitting it at white space.
     """
-    return _last_kept(F.regexp_extract_all(chunk, F.lit(P.FRAGMENT), 0), stop_words)
+    return _last_kept(_fragments(chunk, links_first), stop_words)
 
 
-def line_tokens(line: Column | str, stop_words: Iterable[str] | None = None) -> Column:
+def line_tokens(
+    line: Column | str,
+    stop_words: Iterable[str] | None = None,
+    keep: str = KEEP_LAST,
+    links_first: bool = False,
+) -> Column:
     """All tokens of a line or whole text, in order, as an array.
 
     The text is lower-cased and cut into chunks at spaces, line breaks and em
-    dashes; each chunk yields at most one token.  A leading U+FEFF is removed
+    dashes.  By default each chunk yields at most one token, its last
+    fragment that is not a stop word; ``keep="all"`` keeps every such
+    fragment instead, and ``links_first=True`` removes http(s) links before
+    punctuation so that they are dropped whole.  A leading U+FEFF is removed
     by the readers (``distinct_lines``, ``text_lines``), not here, so that
     exactly one is dropped.
     """
     chunks = F.split(lowercase(line), P.CHUNK_BREAK, -1)
-    words = F.transform(chunks, lambda c: chunk_token(c, stop_words))
+    if keep == KEEP_ALL:
+        return F.flatten(F.transform(chunks, lambda c: _kept(_fragments(c, links_first), stop_words)))
+    if keep != KEEP_LAST:
+        raise ValueError(f"keep must be {KEEP_LAST!r} or {KEEP_ALL!r}")
+    words = F.transform(chunks, lambda c: chunk_token(c, stop_words, links_first))
     return F.filter(words, lambda w: w.isNotNull())
 
 

@@ -170,14 +170,17 @@ def top_hits(matches: DataFrame) -> DataFrame:
     )
 
 
-def author_matches(first: Column, last: Column, authors: Column) -> Column:
+def author_matches(first: Column, last: Column, authors: Column, ignore_case: bool = False) -> Column:
     """Whether the first listed author is the typed one.
 
     The name is split at white space; token 1 without its last character
     (the comma of "Family, Given") lower-cased must equal ``last`` and token
-    2 lower-cased must equal ``first``.  Only the catalogue side is
-    lower-cased, so typed capitals never match.
+    2 lower-cased must equal ``first``.  By default only the catalogue side
+    is lower-cased, so typed capitals never match; ``ignore_case=True``
+    lower-cases the typed names too.
     """
+    if ignore_case:
+        first, last = F.lower(first), F.lower(last)
     toks = T.whitespace_tokens(F.get(authors, 0).getField("name"))
     ok = (
         (F.size(toks) >= 2)
@@ -187,9 +190,11 @@ def author_matches(first: Column, last: Column, authors: Column) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
-def validate_top_hits(top: DataFrame) -> DataFrame:
+def validate_top_hits(top: DataFrame, ignore_case: bool = False) -> DataFrame:
     """Adds ``valid`` to top hits keyed by (tier, first, last)."""
-    return top.withColumn("valid", author_matches(F.col("first"), F.col("last"), F.col("authors")))
+    return top.withColumn(
+        "valid", author_matches(F.col("first"), F.col("last"), F.col("authors"), ignore_case)
+    )
 
 
 def resolve(pairs: DataFrame, validated: DataFrame) -> DataFrame:

@@ -82,12 +82,15 @@ def tokenize(
     stop_words: Iterable[str] | None = None,
     text_col: str = "line",
     keep: Sequence[str] = (),
+    fragments: str = T.KEEP_LAST,
+    links_first: bool = False,
 ) -> DataFrame:
     """One row per token of each line: ``keys``, ``keep`` and ``word``.
 
     ``lines`` holds one row per line (or per whole text: line breaks end
-    chunks too).  NULL text yields no tokens.
+    chunks too).  NULL text yields no tokens.  ``fragments="all"`` and
+    ``links_first=True`` are the corrections described in ``line_tokens``;
+    the defaults keep the project's rules.
     """
-    return lines.select(
-        *keys, *keep, F.explode(T.line_tokens(F.col(text_col), stop_words)).alias("word")
-    )
+    words = T.line_tokens(F.col(text_col), stop_words, fragments, links_first)
+    return lines.select(*keys, *keep, F.explode(words).alias("word"))
