@@ -25,7 +25,8 @@ def stop_list(stop_words: Iterable[str] | None) -> list[str]:
 
 def strip_bom(text: Column | str) -> Column:
     """Removes one leading U+FEFF (a byte-order mark) from a text or line."""
-    return F.regexp_replace(_col(text), "^\ufeff", "")
+    t = _col(text)
+    return F.when(t.startswith("\ufeff"), F.substring(t, 2, 2**31 - 1)).otherwise(t)
 
 
 def trim_white_space(text: Column | str) -> Column:
@@ -115,6 +116,26 @@ def chunk_token(chunk: Column, stop_words: Iterable[str] | None = None, links_fi
     return _last_kept(_fragments(chunk, links_first), stop_words)
 
 
+def chunk_words(
+    chunk: Column,
+    stop_words: Iterable[str] | None = None,
+    keep: str = KEEP_LAST,
+    links_first: bool = False,
+) -> Column:
+    """The tokens of one lower-cased chunk as an array (at most one by default)."""
+    if keep == KEEP_ALL:
+        return _kept(_fragments(chunk, links_first), stop_words)
+    if keep != KEEP_LAST:
+        raise ValueError(f"keep must be {KEEP_LAST!r} or {KEEP_ALL!r}")
+    token = chunk_token(chunk, stop_words, links_first)
+    return F.when(token.isNull(), F.array().cast("array<string>")).otherwise(F.array(token))
+
+
+def line_chunks(line: Column | str) -> Column:
+    """A line lower-cased and cut at spaces, line breaks and em dashes."""
+    return F.split(lowercase(line), P.CHUNK_BREAK, -1)
+
+
 def line_tokens(
     line: Column | str,
     stop_words: Iterable[str] | None = None,
@@ -131,7 +152,7 @@ def line_tokens(
     by the readers (``distinct_lines``, ``text_lines``), not here, so that
     exactly one is dropped.
     """
-    chunks = F.split(lowercase(line), P.CHUNK_BREAK, -1)
+    chunks = line_chunks(line)
     if keep == KEEP_ALL:
         return F.flatten(F.transform(chunks, lambda c: _kept(_fragments(c, links_first), stop_words)))
     if keep != KEEP_LAST:

@@ -28,6 +28,31 @@ def word_counts(tokens: DataFrame, keys: Sequence[str] = FILE_KEY) -> DataFrame:
     return tokens.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def line_word_counts(
+    lines: DataFrame,
+    keys: Sequence[str] = FILE_KEY,
+    stop_words=None,
+    text_col: str = "line",
+    fragments: str = T.KEEP_LAST,
+    links_first: bool = False,
+) -> DataFrame:
+    """(keys, word, count) of lines, cleaning each distinct chunk once.
+
+    A chunk's token depends only on the chunk, and text repeats chunks
+    heavily, so raw chunks are counted first (a cheap split and a map-side
+    partial aggregate), the cleaning rules run once per distinct
+    (corpus, chunk), and the counts are summed per word.  The result equals
+    ``word_counts(tokenize(lines, keys))``; the regular expressions, the
+    costly part, run on a small fraction of the chunks.
+    """
+    chunks = lines.select(*keys, F.explode(T.line_chunks(F.col(text_col))).alias("chunk"))
+    per_chunk = chunks.groupBy(*keys, "chunk").agg(F.count(F.lit(1)).alias("_n"))
+    words = per_chunk.select(
+        *keys, "_n", F.explode(T.chunk_words(F.col("chunk"), stop_words, fragments, links_first)).alias("word")
+    )
+    return words.groupBy(*keys, "word").agg(F.sum("_n").cast("long").alias("count"))
+
+
 def _wlen(pad: int) -> F.Column:
     return T.measured_length("word", pad)
 

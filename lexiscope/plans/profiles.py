@@ -29,7 +29,7 @@ def file_tokens(book_lines: DataFrame, stop_words: Iterable[str] | None = None)
 
 def file_word_counts(book_lines: DataFrame, stop_words: Iterable[str] | None = None) -> DataFrame:
     """(file_name, word, count) over the distinct mirrored lines."""
-    return freq.word_counts(file_tokens(book_lines, stop_words).select("file_name", "word"))
+    return freq.line_word_counts(distinct_lines(book_lines), FILE_KEY, stop_words)
 
 
 def corpus_profile(book_lines: DataFrame, stop_words: Iterable[str] | None = None) -> DataFrame:
@@ -66,7 +66,7 @@ def author_word_counts(
     if one book is still skewed.
     """
     lines = distinct_lines(book_lines, with_book=True).where(F.col("book_id").isNotNull())
-    per_book = freq.word_counts(tokenize(lines, ("book_id",), stop_words), ("book_id",))
+    per_book = freq.line_word_counts(lines, ("book_id",), stop_words)
     authored = per_book.join(author_of_book(catalog), "book_id")
     return authored.groupBy("author", "word").agg(F.sum("count").cast("long").alias("count"))
 
@@ -90,5 +90,5 @@ def text_profile(
     texts: DataFrame, keys: Sequence[str], stop_words: Iterable[str] | None = None, text_col: str = "text"
 ) -> DataFrame:
     """One profile row per text (keyed by ``keys``) with at least one token."""
-    counts = freq.word_counts(text_tokens(texts, keys, stop_words, text_col), keys)
-    return R.profile(counts, keys)
+    lines = texts.select(*keys, F.explode(T.text_lines(F.col(text_col))).alias("line"))
+    return R.profile(freq.line_word_counts(lines, keys, stop_words), keys)

@@ -55,3 +55,15 @@ def test_rank_words_independent_of_partitioning(spark, sf01):
     a = sorted(rank_words(counts, num_partitions=3).collect())
     b = sorted(rank_words(counts.repartition(17), num_partitions=29).collect())
     assert a == b
+
+
+@pytest.mark.parametrize("options", [{}, {"fragments": "all"}, {"links_first": True}])
+def test_chunk_first_counts_equal_token_counts(spark, odd, options):
+    from lexiscope.operators.frequency import line_word_counts, word_counts
+    from lexiscope.operators.tokens import tokenize
+    from lexiscope.sources.tables import distinct_lines
+
+    lines = distinct_lines(spark.read.parquet(f"{odd}/book_lines.parquet"))
+    expected = word_counts(tokenize(lines, ("file_name",), **options))
+    got = line_word_counts(lines, ("file_name",), **options)
+    assert sorted(got.collect()) == sorted(expected.collect())
