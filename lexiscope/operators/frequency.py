@@ -45,12 +45,28 @@ def line_word_counts(
     ``word_counts(tokenize(lines, keys))``; the regular expressions, the
     costly part, run on a small fraction of the chunks.
     """
+    words = chunk_counted_words(lines, keys, stop_words, text_col, fragments, links_first)
+    return words.groupBy(*keys, "word").agg(F.sum("n").cast("long").alias("count"))
+
+
+def chunk_counted_words(
+    lines: DataFrame,
+    keys: Sequence[str] = FILE_KEY,
+    stop_words=None,
+    text_col: str = "line",
+    fragments: str = T.KEEP_LAST,
+    links_first: bool = False,
+) -> DataFrame:
+    """(keys, word, n): the tokens of each distinct (corpus, chunk), n times.
+
+    A word may appear on several rows (``king,`` and ``king.`` both give
+    ``king``); summing n per word gives the word counts.
+    """
     chunks = lines.select(*keys, F.explode(T.line_chunks(F.col(text_col))).alias("chunk"))
-    per_chunk = chunks.groupBy(*keys, "chunk").agg(F.count(F.lit(1)).alias("_n"))
-    words = per_chunk.select(
-        *keys, "_n", F.explode(T.chunk_words(F.col("chunk"), stop_words, fragments, links_first)).alias("word")
+    per_chunk = chunks.groupBy(*keys, "chunk").agg(F.count(F.lit(1)).alias("n"))
+    return per_chunk.select(
+        *keys, "n", F.explode(T.chunk_words(F.col("chunk"), stop_words, fragments, links_first)).alias("word")
     )
-    return words.groupBy(*keys, "word").agg(F.sum("_n").cast("long").alias("count"))
 
 
 def _wlen(pad: int) -> F.Column:

@@ -49,7 +49,10 @@ def approx_length_quantiles(
 
 
 def _misra_gries(key: str, capacity: int):
-    """Per partition: one frequent-item summary per corpus, rows sorted by corpus."""
+    """Per partition: one frequent-item summary per corpus, rows sorted by corpus.
+
+    Rows are (corpus, word, n): n occurrences of the word at once.
+    """
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, counters = None, None
@@ -60,12 +63,12 @@ def _misra_gries(key: str, capacity: int):
             )
 
         for batch in batches:
-            for corpus, words in batch.groupby(key, sort=False)["word"]:
+            for corpus, rows in batch.groupby(key, sort=False):
                 if corpus != current:
                     if counters is not None and len(counters):
                         yield emit()
                     current, counters = corpus, pd.Series(dtype="int64")
-                counters = counters.add(words.value_counts(), fill_value=0)
+                counters = counters.add(rows.groupby("word")["n"].sum(), fill_value=0)
                 if len(counters) > capacity:
                     cut = counters.nlargest(capacity + 1).iloc[-1]
                     counters = counters[counters > cut] - cut
@@ -80,17 +83,19 @@ def approx_top_words(
 ) -> DataFrame:
     """The k most frequent words per corpus with estimated counts.
 
-    Memory per task is bounded by ``capacity`` counters plus one Arrow batch:
-    rows are sorted by corpus inside each partition (no shuffle), so one
-    summary is open at a time.  Only the summaries (at most ``capacity`` rows
-    per corpus and partition) are shuffled and summed.
+    ``tokens`` has one row per token, or (keys, word, n) rows that stand for
+    n tokens each.  Memory per task is bounded by ``capacity`` counters plus
+    one Arrow batch: rows are sorted by corpus inside each partition (no
+    shuffle), so one summary is open at a time.  Only the summaries (at most
+    ``capacity`` rows per corpus and partition) are shuffled and summed.
     """
     if len(keys) != 1:
         raise ValueError("approx_top_words takes exactly one key column")
     key = keys[0]
     key_type = tokens.schema[key].dataType.simpleString()
+    weight = F.col("n").cast("long") if "n" in tokens.columns else F.lit(1).cast("long")
     summaries = (
-        tokens.select(key, "word")
+        tokens.select(key, "word", weight.alias("n"))
         .sortWithinPartitions(key)
         .mapInPandas(_misra_gries(key, capacity), f"{key} {key_type}, word string, count long")
     )

@@ -211,16 +211,22 @@ def author_profile(spark: SparkSession, base: str) -> DataFrame:
 def approx_vocabulary_size(spark: SparkSession, base: str) -> DataFrame:
     """Distinct words per file estimated with a HyperLogLog++ sketch.
 
-    Copied lines hold the same words, and the sketch ignores repeats, so the
-    lines are tokenised as stored, without the de-duplication shuffle.
+    Copied lines hold the same words, so lines are read as stored, without
+    the de-duplication shuffle; chunks are made distinct per file first, so
+    the cleaning rules run once per distinct chunk.
     """
     lines = _lines(spark, base).select("file_name", T.strip_bom("line").alias("line"))
-    return sketches.approx_vocabulary_size(tok.tokenize(lines, FILE))
+    return sketches.approx_vocabulary_size(freq.chunk_counted_words(lines, FILE))
 
 
 def approx_top_words(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
-    """Most frequent words per file from mergeable frequent-item summaries."""
-    return sketches.approx_top_words(profiles.file_tokens(_lines(spark, base)), FILE, k)
+    """Most frequent words per file from mergeable frequent-item summaries.
+
+    The summaries read (file, word, n) rows of distinct chunks, each standing
+    for n tokens, rather than one row per token.
+    """
+    words = freq.chunk_counted_words(distinct_lines(_lines(spark, base)), FILE)
+    return sketches.approx_top_words(words, FILE, k)
 
 
 def approx_word_length_quantiles(spark: SparkSession, base: str) -> DataFrame:

@@ -99,6 +99,16 @@ def test_approx_top_words_small_capacity_still_bounded(spark, sf01):
 
     tokens = file_tokens(spark.read.parquet(f"{sf01}/book_lines.parquet"))
     est = sketches.approx_top_words(tokens.repartition(5), k=20, capacity=50)
+    _check_undercount(spark, sf01, est)
+    # Weighted rows: one per distinct chunk, standing for n tokens.
+    from lexiscope.operators.frequency import chunk_counted_words
+    from lexiscope.sources.tables import distinct_lines
+
+    weighted = chunk_counted_words(distinct_lines(spark.read.parquet(f"{sf01}/book_lines.parquet")))
+    _check_undercount(spark, sf01, sketches.approx_top_words(weighted.repartition(7), k=20, capacity=50))
+
+
+def _check_undercount(spark, sf01, est):
     exact = _exact(spark, sf01).select("file_name", "word", "count")
     n = Q.total_words(spark, sf01)
     j = est.join(exact, ["file_name", "word"]).join(n, "file_name")
