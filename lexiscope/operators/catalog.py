@@ -126,7 +126,6 @@ def match_books(
     of one of its lower-cased author names.  ``index`` may be a prebuilt
     ``gram_index(books)``, so that a stream reuses it for every batch.
     """
-    grams, frequency = index or gram_index(books)
     query_key = ["tier", *AUTHOR_KEY]
     wanted = queries.select(
         *query_key,
@@ -136,6 +135,13 @@ def match_books(
             )
         ).alias("gram"),
     )
+    if index is None:
+        # Only grams that some typed author uses are counted and joined; the
+        # set of wanted grams is small next to the catalogue's grams.
+        grams = book_grams(books).join(wanted.select("gram").distinct(), "gram", "left_semi")
+        frequency = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("books"))
+    else:
+        grams, frequency = index
     rarest = (
         wanted.join(frequency, "gram", "left")
         .groupBy(*query_key)
