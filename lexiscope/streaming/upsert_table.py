@@ -1,8 +1,9 @@
 """A keyed table kept current by streaming micro-batches, without a table format.
 
-Each micro-batch writes its rows to its own folder ``{path}/batch={id}``; the
-current table is, per key, the row that ranks highest by ``order`` (by
-default the latest batch).  This gives an upsert with exactly-once effect:
+Each micro-batch writes its rows to its own folder
+``{path}/batches/batch={id}``; the current table is, per key, the row that
+ranks highest by ``order`` (then by the latest batch).  This gives an upsert
+with exactly-once effect:
 
 * a batch that is run again after a restart finds its folder committed
   (``_SUCCESS`` present) and writes nothing, so reapplying a batch leaves the
@@ -12,7 +13,10 @@ default the latest batch).  This gives an upsert with exactly-once effect:
 * when ``order`` is a data column (a fetch time) rather than the batch id,
   the result does not depend on the order in which rows arrive.
 
-Readers resolve the upsert with one aggregate keyed by the table's key.
+Every ``snapshot_every`` batches the resolved table is also written to
+``{path}/snapshots/snapshot={id}``; readers start from the latest snapshot
+and resolve only the batches after it, so reading does not slow down as
+batches accumulate.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -23,12 +27,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch"
+SNAPSHOT_COLUMN = "snapshot"
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _fs_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+def _committed_ids(spark: SparkSession, folder: str, column: str) -> list[int]:
+    """Ids of the ``{column}=<id>`` sub-folders of ``folder`` that hold ``_SUCCESS``."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    ids = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(column + "="):
+            if fs.exists(status.getPath().suffix("/_SUCCESS")):
+                ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
 
 
 def stream_path(path: str) -> str:
@@ -44,13 +68,24 @@ def stream_path(path: str) -> str:
 class UpsertTable:
     """A folder of per-batch Parquet parts resolved by key when read."""
 
-    def __init__(self, path: str, keys: Sequence[str], order: Sequence[str] = ()):
+    def __init__(
+        self, path: str, keys: Sequence[str], order: Sequence[str] = (), snapshot_every: int = 50
+    ):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
+        self.snapshot_every = snapshot_every
+
+    @property
+    def batches(self) -> str:
+        return f"{self.path}/batches"
+
+    @property
+    def snapshots(self) -> str:
+        return f"{self.path}/snapshots"
 
     def batch_path(self, batch_id: int) -> str:
-        return f"{self.path}/{BATCH_COLUMN}={batch_id}"
+        return f"{self.batches}/{BATCH_COLUMN}={batch_id}"
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> bool:
         """Writes one batch's rows; returns False if that batch was committed before."""
@@ -59,14 +94,41 @@ class UpsertTable:
         if _fs_exists(spark, f"{target}/_SUCCESS"):
             return False
         rows.write.mode("append").parquet(target)
+        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
+            self.snapshot(spark, batch_id)
         return True
 
     def exists(self, spark: SparkSession) -> bool:
-        return _fs_exists(spark, self.path)
+        return bool(_committed_ids(spark, self.batches, BATCH_COLUMN))
 
     def history(self, spark: SparkSession) -> DataFrame:
         """Every row ever written, with its ``batch`` number."""
-        return spark.read.parquet(self.path)
+        return spark.read.parquet(self.batches)
+
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        value_cols = [c for c in rows.columns if c not in self.keys and c != BATCH_COLUMN]
+        rank = F.struct(*(F.col(c) for c in self.order), F.col(BATCH_COLUMN))
+        latest = F.max_by(F.struct(*value_cols, F.col(BATCH_COLUMN)), rank)
+        return rows.groupBy(*self.keys).agg(latest.alias("_v")).select(*self.keys, "_v.*")
+
+    def _rows_since_snapshot(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        snaps = [s for s in _committed_ids(spark, self.snapshots, SNAPSHOT_COLUMN) if upto is None or s <= upto]
+        rows = self.history(spark)
+        if upto is not None:
+            rows = rows.where(F.col(BATCH_COLUMN) <= upto)
+        if not snaps:
+            return rows
+        last = snaps[-1]
+        base = spark.read.parquet(f"{self.snapshots}/{SNAPSHOT_COLUMN}={last}")
+        return base.unionByName(rows.where(F.col(BATCH_COLUMN) > last))
+
+    def snapshot(self, spark: SparkSession, batch_id: int) -> bool:
+        """Writes the table as of ``batch_id``; False if that snapshot exists."""
+        target = f"{self.snapshots}/{SNAPSHOT_COLUMN}={batch_id}"
+        if _fs_exists(spark, f"{target}/_SUCCESS"):
+            return False
+        self._resolve(self._rows_since_snapshot(spark, batch_id)).write.mode("append").parquet(target)
+        return True
 
     def current(self, spark: SparkSession, schema_if_empty: str | None = None) -> DataFrame:
         """The table as of the last committed batch: one row per key."""
@@ -74,8 +136,4 @@ class UpsertTable:
             if schema_if_empty is None:
                 raise FileNotFoundError(self.path)
             return spark.createDataFrame([], schema_if_empty)
-        rows = self.history(spark)
-        value_cols = [c for c in rows.columns if c not in self.keys and c != BATCH_COLUMN]
-        rank = F.struct(*(F.col(c) for c in self.order), F.col(BATCH_COLUMN))
-        latest = F.max_by(F.struct(*value_cols), rank)
-        return rows.groupBy(*self.keys).agg(latest.alias("_v")).select(*self.keys, "_v.*")
+        return self._resolve(self._rows_since_snapshot(spark)).drop(BATCH_COLUMN)

@@ -127,3 +127,24 @@ def test_mirror_independent_of_batch_order_and_replay(spark, sf01, scratch_dir):
     catalog_mirror.merge_batch(early, path, 1)
     got = catalog_mirror.current_mirror(spark, path)
     assert _rows(got) == _rows(CQ.upsert_catalog_mirror(spark, sf01).select(*got.columns))
+
+
+def test_snapshots_keep_reads_equal(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "snap")
+    table = UpsertTable(path, ("k",), order=("t",), snapshot_every=2)
+    batches = [
+        [(1, 10, "a"), (2, 10, "b")],
+        [(1, 5, "old")],  # older than the stored row: must not win
+        [(3, 1, "c")],
+        [(2, 20, "b2")],
+        [(1, 30, "a2")],
+    ]
+    for i, rows in enumerate(batches):
+        table.write_batch(spark.createDataFrame(rows, "k int, t int, v string"), i)
+    assert os.path.exists(os.path.join(path, "snapshots", "snapshot=1", "_SUCCESS"))
+    assert os.path.exists(os.path.join(path, "snapshots", "snapshot=3", "_SUCCESS"))
+    expected = [(1, 30, "a2"), (2, 20, "b2"), (3, 1, "c")]
+    assert _rows(table.current(spark)) == expected
+    # The same rows resolved without snapshots.
+    plain = UpsertTable(path, ("k",), order=("t",), snapshot_every=0)
+    assert _rows(plain._resolve(plain.history(spark)).drop("batch")) == expected
