@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiscope.operators import catalog as C
+from lexiscope.operators import frequency as freq
 from lexiscope.operators import readability as R
 from lexiscope.plans import profiles
 from lexiscope.sources import responses as S
@@ -170,14 +171,26 @@ def compare_authors(spark: SparkSession, base: str) -> DataFrame:
     return compare_authors_of(Resolution(spark, base))
 
 
+def _compared(r: Resolution) -> DataFrame:
+    """(request_id, slot, uri, fetch_id) of both authors of accepted requests."""
+    return r.attached_keys.join(r.accepted, "request_id", "left_semi")
+
+
+def _compared_counts(r: Resolution) -> DataFrame:
+    """(fetch_id, word, count) of each download chosen by an accepted request.
+
+    Each download is counted once, however many requests chose it; results
+    are joined to the requests afterwards.
+    """
+    texts = r.chosen_texts.join(_compared(r).select("fetch_id"), "fetch_id", "left_semi")
+    return profiles.text_word_counts(texts, ("fetch_id",))
+
+
 def compare_authors_of(r: Resolution) -> DataFrame:
     """The comparison table of one resolution pipeline."""
-    chosen = r.attached_keys.join(r.accepted, "request_id", "left_semi")
-    # Profile each chosen download once, however many requests chose it.
-    texts = r.chosen_texts.join(chosen.select("fetch_id"), "fetch_id", "left_semi")
-    stats = profiles.text_profile(texts, ("fetch_id",))
+    stats = R.profile(_compared_counts(r), ("fetch_id",))
     return (
-        r.resolved.join(chosen, ["request_id", "slot"])
+        r.resolved.join(_compared(r), ["request_id", "slot"])
         .join(stats, "fetch_id")
         .select(
             "request_id", "slot", "first", "last", "status", "book_id", "title", "uri",
@@ -186,6 +199,40 @@ def compare_authors_of(r: Resolution) -> DataFrame:
     )
 
 
+def _per_author(r: Resolution, per_download: DataFrame, columns: list[str]) -> DataFrame:
+    keys = _compared(r).select("request_id", "slot", "fetch_id")
+    return keys.join(per_download, "fetch_id").select("request_id", "slot", *columns)
+
+
+def compare_top_words(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """The k most frequent words of both authors of every accepted request."""
+    r = Resolution(spark, base)
+    top = freq.top_words(_compared_counts(r), ("fetch_id",), k)
+    return _per_author(r, top, ["word", "count", "rank"])
+
+
+def compare_top_words_by_class(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """The k most frequent words of each length class of both compared authors."""
+    r = Resolution(spark, base)
+    top = freq.top_words_by_class(_compared_counts(r), ("fetch_id",), k)
+    return _per_author(r, top, ["length_class", "word", "count", "rank"])
+
+
+def compare_length_shares(spark: SparkSession, base: str) -> DataFrame:
+    """Each length class's share of the tokens of both compared authors."""
+    r = Resolution(spark, base)
+    totals = freq.length_class_totals(_compared_counts(r), ("fetch_id",))
+    shares = freq.length_class_shares(totals, ("fetch_id",))
+    return _per_author(r, shares, ["length_class", "tokens", "share"])
+
+
+def compare_word_cloud_weights(spark: SparkSession, base: str, k: int = 200) -> DataFrame:
+    """Word-cloud words and weights of both authors of every accepted request."""
+    r = Resolution(spark, base)
+    cloud = freq.word_cloud_weights(_compared_counts(r), ("fetch_id",), k)
+    return _per_author(r, cloud, ["word", "count", "rank", "weight"])
+
+
 # Downloaded texts.
 
 

@@ -290,16 +290,58 @@ DOWNLOAD_PROFILE_SQL = (
     + _profile_of_lines("uri") + f"\nSELECT uri, {_PROFILE_COLS} FROM prof"
 )
 
-COMPARE_AUTHORS_SQL = (
+# Both authors of accepted requests, their chosen texts, and per-text counts
+# (``cn``), measures (``ms``) and profiles (``prof``) keyed by fetch_id.
+_COMPARED = (
     "WITH " + _MATCHES + ",\nacc_att AS (SELECT * FROM attached WHERE request_id IN (SELECT request_id FROM accepted)),"
     + "\nacc_texts AS (SELECT DISTINCT fetch_id, text FROM acc_att),"
     + _TEXT_LINES.format(key="fetch_id", text="text", src="acc_texts") + "," + _profile_of_lines("fetch_id")
-    + f"""
+    + """,
+rk AS (
+  SELECT fetch_id, word, count,
+         (row_number() OVER (PARTITION BY fetch_id ORDER BY count DESC, word))::INTEGER AS rank
+  FROM cn
+)"""
+)
+
+COMPARE_AUTHORS_SQL = _COMPARED + f"""
 SELECT r.request_id, r.slot::INTEGER AS slot, r.first, r.last, r.status, r.book_id, r.title, a.uri, {_PROFILE_COLS}
 FROM resolved r
 JOIN acc_att a ON a.request_id = r.request_id AND a.slot = r.slot
 JOIN prof p ON p.fetch_id = a.fetch_id"""
+
+COMPARE_TOP_WORDS_SQL = _COMPARED + """
+SELECT a.request_id, a.slot::INTEGER AS slot, rk.word, rk.count, rk.rank
+FROM acc_att a JOIN rk ON rk.fetch_id = a.fetch_id WHERE rk.rank <= 20"""
+
+COMPARE_WORD_CLOUD_WEIGHTS_SQL = _COMPARED + """
+SELECT a.request_id, a.slot::INTEGER AS slot, w.word, w.count, w.rank, w.weight
+FROM acc_att a JOIN (
+  SELECT *, count::DOUBLE / max(count) OVER (PARTITION BY fetch_id) AS weight FROM rk WHERE rank <= 200
+) w ON w.fetch_id = a.fetch_id"""
+
+COMPARE_TOP_WORDS_BY_CLASS_SQL = _COMPARED + """,
+classed AS (
+  SELECT *, CASE WHEN length(word) + 1 <= 7 THEN 'small'
+                 WHEN length(word) + 1 <= 14 THEN 'medium' ELSE 'large' END AS length_class
+  FROM cn
+),
+crk AS (
+  SELECT fetch_id, length_class, word, count,
+         (row_number() OVER (PARTITION BY fetch_id, length_class ORDER BY count DESC, word))::INTEGER AS rank
+  FROM classed
+)
+SELECT a.request_id, a.slot::INTEGER AS slot, c.length_class, c.word, c.count, c.rank
+FROM acc_att a JOIN crk c ON c.fetch_id = a.fetch_id WHERE c.rank <= 20"""
+
+COMPARE_LENGTH_SHARES_SQL = _COMPARED + """,
+sh AS (
+  SELECT fetch_id, 'small' AS length_class, small_words AS tokens, small_words::DOUBLE / total_words AS share FROM ms
+  UNION ALL SELECT fetch_id, 'medium', medium_words, medium_words::DOUBLE / total_words FROM ms
+  UNION ALL SELECT fetch_id, 'large', large_words, large_words::DOUBLE / total_words FROM ms
 )
+SELECT a.request_id, a.slot::INTEGER AS slot, sh.length_class, sh.tokens, sh.share
+FROM acc_att a JOIN sh ON sh.fetch_id = a.fetch_id"""
 
 READ_CORPUS_SQL = "SELECT uri, line FROM (" + TEXT_TO_LINES_SQL + ")"
 
@@ -325,4 +367,8 @@ REFERENCE_SQL = {
     "resolve_stored_responses": RESOLVE_STORED_RESPONSES_SQL,
     "download_profile": DOWNLOAD_PROFILE_SQL,
     "compare_authors": COMPARE_AUTHORS_SQL,
+    "compare_top_words": COMPARE_TOP_WORDS_SQL,
+    "compare_top_words_by_class": COMPARE_TOP_WORDS_BY_CLASS_SQL,
+    "compare_length_shares": COMPARE_LENGTH_SHARES_SQL,
+    "compare_word_cloud_weights": COMPARE_WORD_CLOUD_WEIGHTS_SQL,
 }

@@ -86,9 +86,16 @@ def text_tokens(
     return tokenize(lines, keys, stop_words)
 
 
+def text_word_counts(
+    texts: DataFrame, keys: Sequence[str], stop_words: Iterable[str] | None = None, text_col: str = "text"
+) -> DataFrame:
+    """(keys, word, count) of whole texts, cut into lines first."""
+    lines = texts.select(*keys, F.explode(T.text_lines(F.col(text_col))).alias("line"))
+    return freq.line_word_counts(lines, keys, stop_words)
+
+
 def text_profile(
     texts: DataFrame, keys: Sequence[str], stop_words: Iterable[str] | None = None, text_col: str = "text"
 ) -> DataFrame:
     """One profile row per text (keyed by ``keys``) with at least one token."""
-    lines = texts.select(*keys, F.explode(T.text_lines(F.col(text_col))).alias("line"))
-    return R.profile(freq.line_word_counts(lines, keys, stop_words), keys)
+    return R.profile(text_word_counts(texts, keys, stop_words, text_col), keys)
