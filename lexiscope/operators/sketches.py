@@ -4,7 +4,8 @@
   The sketch ignores repeats, so it may read lines without removing copies
   first and so skips the de-duplication shuffle.
 * ``approx_length_quantiles``: Spark's ``percentile_approx`` (a Greenwald-
-  Khanna summary), whose answers are values that occur in the data.
+  Khanna summary), whose answers are values that occur in the data; for
+  word lengths, ``length_quantiles_from_histogram`` is exact and cheaper.
 * ``approx_top_words``: Misra-Gries frequent-item summaries built per input
   partition and added up.  Each summary keeps at most ``capacity`` counters
   per corpus and undercounts a word by at most n / (capacity + 1) of that
@@ -17,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiscope.operators.frequency import top_words
@@ -48,6 +49,34 @@ def approx_length_quantiles(
     )
 
 
+def length_quantiles_from_histogram(
+    histogram: DataFrame,
+    keys: Sequence[str] = FILE_KEY,
+    probabilities: Sequence[float] = (0.5, 0.9, 0.99),
+) -> DataFrame:
+    """Word-length quantiles per corpus from (keys, word_length, tokens) rows.
+
+    Word lengths take few distinct values, so the histogram has few rows per
+    corpus and the quantiles come out exact: for probability p, the smallest
+    length whose cumulative token count reaches p * N.  The window runs over
+    one corpus's histogram, never over its tokens.
+    """
+    upto = Window.partitionBy(*keys).orderBy("word_length").rowsBetween(Window.unboundedPreceding, 0)
+    cum = histogram.select(
+        *keys,
+        "word_length",
+        F.sum("tokens").over(upto).alias("_cum"),
+        F.sum("tokens").over(Window.partitionBy(*keys)).alias("_n"),
+    )
+    names = [f"p{round(p * 100)}" for p in probabilities]
+    return cum.groupBy(*keys).agg(
+        *(
+            F.min(F.when(F.col("_cum") >= F.lit(p) * F.col("_n"), F.col("word_length"))).cast("int").alias(n)
+            for p, n in zip(probabilities, names)
+        )
+    )
+
+
 def _misra_gries(key: str, capacity: int):
     """Per partition: one frequent-item summary per corpus, rows sorted by corpus.
 

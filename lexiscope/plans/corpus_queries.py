@@ -230,6 +230,10 @@ def approx_top_words(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
 
 
 def approx_word_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    """Median, 90th and 99th percentile word length per file."""
-    return sketches.approx_length_quantiles(profiles.file_tokens(_lines(spark, base)))
+    """Median, 90th and 99th percentile word length per file.
+
+    Read from the per-file length histogram, which has one row per distinct
+    length, so the answer is exact at the cost of the frequency table.
+    """
+    return sketches.length_quantiles_from_histogram(freq.word_length_histogram(_counts(spark, base)))
 

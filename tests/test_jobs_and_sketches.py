@@ -119,13 +119,17 @@ def _check_undercount(spark, sf01, est):
     ).count() == 0
 
 
-def test_approx_length_quantiles_bounds(spark, sf01):
+@pytest.mark.parametrize("method", ["histogram", "sketch"])
+def test_approx_length_quantiles_bounds(spark, sf01, method):
+    from lexiscope.operators import sketches
     from lexiscope.plans.profiles import file_tokens
 
-    q = Q.approx_word_length_quantiles(spark, sf01)
-    tokens = file_tokens(spark.read.parquet(f"{sf01}/book_lines.parquet")).select(
-        "file_name", F.length("word").alias("len")
-    )
+    raw = file_tokens(spark.read.parquet(f"{sf01}/book_lines.parquet"))
+    if method == "histogram":
+        q = Q.approx_word_length_quantiles(spark, sf01)
+    else:
+        q = sketches.approx_length_quantiles(raw.repartition(6))
+    tokens = raw.select("file_name", F.length("word").alias("len"))
     for p, col in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
         j = tokens.join(q.select("file_name", F.col(col).alias("q")), "file_name")
         agg = j.groupBy("file_name").agg(
