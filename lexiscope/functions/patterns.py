@@ -37,7 +37,7 @@ NON_SPACE_RUN = "[^" + WHITE_SPACE + "]+"
 FRAGMENT = r"[^!-/:-@\[-`{-~\p{Nd}" + WHITE_SPACE + "]+"
 
 # The default English stop list (153 words), in alphabetical order.  It keeps
-# "would" and "let", which the word counts of the original tool show as words.
+# "would" and "let", which the project counts as words.
 DEFAULT_STOP_WORDS: tuple[str, ...] = tuple(
     """
     a about above after again against ain all am an and any are aren as at be because been
@@ -52,8 +52,8 @@ DEFAULT_STOP_WORDS: tuple[str, ...] = tuple(
     """.split()
 )
 
-# Length classes measure wlen = characters + LENGTH_PAD, as the original tool
-# did (its tokens carried a trailing space).  Small: wlen <= 7; medium:
+# Length classes measure wlen = characters + LENGTH_PAD, as the project always
+# has (its tokens used to carry a trailing space).  Small: wlen <= 7; medium:
 # 7 < wlen <= 14; large: wlen > 14.  Complex words are those with wlen > 7.
 LENGTH_PAD = 1
 SMALL_MAX_WLEN = 7

@@ -1,9 +1,10 @@
 """Matching typed author pairs to catalogue books.
 
-The original tool asked a web catalogue for "complete works <first> <last>"
-(tier 1), then for "<first> <last>" (tier 2), looked only at the first
-result and accepted it if its first author was the person typed.  Here the
-same decisions are joins between a requests table and a catalogue table.
+The reading tool behind the request tables asked the catalogue for
+"complete works <first> <last>" (tier 1), then for "<first> <last>"
+(tier 2), looked only at the first result and accepted it if its first
+author was the person typed.  Here the same decisions are joins between a
+requests table and a catalogue table.
 
 Scale: the search is a substring match, which a plain join cannot express.
 Each book's lower-cased title and author names are indexed by their 1-, 2-
@@ -260,7 +261,7 @@ def plain_text_uri(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
     """(request_id, slot, book_id, uri) for resolved authors.
 
     uri is the book's format under exactly ``text/plain``; variants such as
-    ``text/plain; charset=utf-8`` do not count, as in the original tool.
+    ``text/plain; charset=utf-8`` do not count.
     """
     formats = distinct_books(catalog).select(
         "book_id", F.try_element_at("formats", F.lit(PLAIN_TEXT)).alias("uri")

@@ -1,10 +1,10 @@
 """Corpus measures and the project's three readability scores.
 
-The scores are the tool's own variants, not school grade levels: the number
+The scores are the project's own variants, not school grade levels: the number
 of distinct words V stands where the published formulas use sentences, and a
 "complex" word is one of seven or more characters (wlen > 7), not one of
-three or more syllables.  The arithmetic follows the tool's order of
-operations so that its logged scores are reproduced to the last digit.
+three or more syllables.  The arithmetic keeps one fixed order of
+operations, so results match earlier reports to the last digit.
 """
 
 from __future__ import annotations

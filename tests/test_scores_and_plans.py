@@ -13,8 +13,8 @@ from lexiscope.operators.tokens import tokenize
 from lexiscope.plans import corpus_queries as Q
 
 
-def test_scores_reproduce_logged_values(spark):
-    # Totals of two complete books and the scores logged for them.
+def test_scores_match_known_values(spark):
+    # Totals of two complete books and their known scores.
     rows = [("a", 516062, 29003, 3320976, 135553), ("b", 47271, 9302, 316421, 14194)]
     m = spark.createDataFrame(
         rows, "k string, total_words long, vocabulary_size long, total_letters long, complex_words long"
@@ -30,6 +30,7 @@ def test_scores_reproduce_logged_values(spark):
 
 @pytest.fixture(scope="module")
 def mini(spark):
+    # A mini corpus made up for the test, with hand-worked statistics.
     lines = [
         ("a", "The King—the king!"),
         ("a", "Richard of Northumberland, well-known knight."),
@@ -75,6 +76,7 @@ def test_keep_all_fragments_and_links_first(spark):
 
 
 def test_ignore_case_option(spark):
+    # A catalogue author record made up for the test.
     df = spark.createDataFrame(
         [("Orrin", "Valemont", [("Valemont, Orrin", 1801, 1870)])],
         "first string, last string, authors array<struct<name:string,birth_year:int,death_year:int>>",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lexiscope.functions import text as T
 from lexiscope.operators import tokens as tok
 
-# (input line, expected tokens in order)
+# (input line, expected tokens in order); the lines are made up for the test.
 CASES = [
     ("The King, the KING!", ["king", "king"]),
     ("love—hate", ["love", "hate"]),
@@ -78,6 +78,7 @@ def test_step_chain_equals_fused_tokeniser(cases):
 
 
 def test_strip_urls_alone_removes_links(spark):
+    # Links made up for the test.
     df = spark.createDataFrame(
         [("http://ththre.example.com/fr/825?page=2&ref=x",), ("https://a.b.c/x",), ("see www.x.com",)],
         "chunk string",
