@@ -40,9 +40,10 @@ def latest_text_per_uri(book_texts: DataFrame) -> DataFrame:
     """Per uri, its latest usable download: (uri, fetch_id, fetched_at, n_chars, text).
 
     Latest by fetched_at, ties by larger fetch_id; replayed copies are one
-    download.  The winner is picked from the small columns alone, and only
-    then are bodies joined in by fetch_id, so bodies of losing downloads are
-    read but never shuffled through an aggregate.
+    download.  The winner is picked from the small columns alone.  Bodies are
+    then semi-joined to the winning ids (one per uri) before replayed copies
+    are dropped, so a losing download's body is never aggregated, and is not
+    shuffled at all when the winners are small enough to broadcast.
     """
     usable = book_texts.where(_usable())
     winners = (
@@ -50,7 +51,11 @@ def latest_text_per_uri(book_texts: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_w"))
         .select("uri", F.col("_w.fetch_id").alias("fetch_id"), F.col("_w.fetched_at").alias("fetched_at"))
     )
-    bodies = usable.select("fetch_id", "body").dropDuplicates(["fetch_id"])
+    bodies = (
+        usable.select("fetch_id", "body")
+        .join(winners.select("fetch_id"), "fetch_id", "left_semi")
+        .dropDuplicates(["fetch_id"])
+    )
     return winners.join(bodies, "fetch_id").select(
         "uri",
         "fetch_id",
