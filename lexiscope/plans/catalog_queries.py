@@ -100,7 +100,7 @@ class Resolution:
 
 def parse_author_pairs(spark: SparkSession, base: str) -> DataFrame:
     """First and last names of both authors of every four-token request."""
-    return Resolution(spark, base).pairs
+    return C.parse_author_pairs(read_table(spark, base, "author_requests"))
 
 
 def search_complete_works(spark: SparkSession, base: str) -> DataFrame:
