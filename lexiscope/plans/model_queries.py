@@ -36,11 +36,13 @@ def attribution_job(spark: SparkSession, base: str, out: str) -> str:
     return out
 
 
-def author_style_clusters(spark: SparkSession, base: str, k: int = 8) -> DataFrame:
-    """Each author's style cluster from profile and word-use vectors."""
+def author_style_clusters(spark: SparkSession, base: str, k: int | None = None) -> DataFrame:
+    """Each author's style cluster from profile and word-use vectors.
+
+    The number of clusters is chosen by silhouette unless ``k`` is given.
+    """
     counts = profiles.author_word_counts(
         read_table(spark, base, "book_lines"), read_table(spark, base, "catalog")
     )
     features = reliable_checkpoint(M.author_style_features(counts))
-    authors = features.count()
-    return M.cluster_authors(features, k=max(1, min(k, authors)))
+    return M.cluster_authors(features, k=k)

@@ -36,3 +36,10 @@ def test_style_clusters_cover_every_profiled_author(spark, sf01):
     authors = Q.author_profile(spark, sf01).select("author")
     assert sorted(clusters.select("author").collect()) == sorted(authors.collect())
     assert clusters.select("cluster").distinct().count() <= 4
+
+
+def test_style_clusters_choose_k_by_silhouette(spark, sf01):
+    clusters = MQ.author_style_clusters(spark, sf01)
+    k = clusters.select("cluster").distinct().count()
+    assert 2 <= k <= 8
+    assert clusters.groupBy("author").count().where("count > 1").count() == 0
