@@ -67,3 +67,13 @@ def test_chunk_first_counts_equal_token_counts(spark, odd, options):
     expected = word_counts(tokenize(lines, ("file_name",), **options))
     got = line_word_counts(lines, ("file_name",), **options)
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_profile_independent_of_partitioning(spark, odd):
+    from lexiscope.plans.profiles import corpus_profile
+
+    lines = spark.read.parquet(f"{odd}/book_lines.parquet")
+    a = sorted(corpus_profile(lines).collect())
+    b = sorted(corpus_profile(lines.repartition(13, "line_no")).collect())
+    c = sorted(corpus_profile(lines.union(lines).coalesce(1)).collect())
+    assert a == b == c
