@@ -78,14 +78,6 @@ def author_profile(
     return R.profile(author_word_counts(book_lines, catalog, stop_words), ("author",))
 
 
-def text_tokens(
-    texts: DataFrame, keys: Sequence[str], stop_words: Iterable[str] | None = None, text_col: str = "text"
-) -> DataFrame:
-    """Tokens of whole texts, cut into lines first so arrays stay line-sized."""
-    lines = texts.select(*keys, F.explode(T.text_lines(F.col(text_col))).alias("line"))
-    return tokenize(lines, keys, stop_words)
-
-
 def text_word_counts(
     texts: DataFrame, keys: Sequence[str], stop_words: Iterable[str] | None = None, text_col: str = "text"
 ) -> DataFrame:
