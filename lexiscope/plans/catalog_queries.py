@@ -251,6 +251,12 @@ def download_profile(spark: SparkSession, base: str) -> DataFrame:
     return profiles.text_profile(latest_text_per_uri(spark, base), ("uri",))
 
 
+def download_top_words(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """The k most frequent words of each chosen download, one corpus per URL."""
+    counts = profiles.text_word_counts(latest_text_per_uri(spark, base), ("uri",))
+    return freq.top_words(counts, ("uri",), k).select("uri", "word", "count", "rank")
+
+
 # Stored search responses.
 
 

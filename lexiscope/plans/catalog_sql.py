@@ -304,6 +304,17 @@ rk AS (
 )"""
 )
 
+DOWNLOAD_TOP_WORDS_SQL = (
+    "WITH " + _MATCHES + "," + _TEXT_LINES.format(key="uri", text="text", src="chosen") + ","
+    + _profile_of_lines("uri")
+    + """
+SELECT uri, word, count, rank FROM (
+  SELECT uri, word, count,
+         (row_number() OVER (PARTITION BY uri ORDER BY count DESC, word))::INTEGER AS rank
+  FROM cn
+) WHERE rank <= 20"""
+)
+
 COMPARE_AUTHORS_SQL = _COMPARED + f"""
 SELECT r.request_id, r.slot::INTEGER AS slot, r.first, r.last, r.status, r.book_id, r.title, a.uri, {_PROFILE_COLS}
 FROM resolved r
@@ -366,6 +377,7 @@ REFERENCE_SQL = {
     "upsert_catalog_mirror": UPSERT_CATALOG_MIRROR_SQL,
     "resolve_stored_responses": RESOLVE_STORED_RESPONSES_SQL,
     "download_profile": DOWNLOAD_PROFILE_SQL,
+    "download_top_words": DOWNLOAD_TOP_WORDS_SQL,
     "compare_authors": COMPARE_AUTHORS_SQL,
     "compare_top_words": COMPARE_TOP_WORDS_SQL,
     "compare_top_words_by_class": COMPARE_TOP_WORDS_BY_CLASS_SQL,
