@@ -13,6 +13,8 @@ with exactly-once effect:
 * when ``order`` is a data column (a fetch time) rather than the batch id,
   the result does not depend on the order in which rows arrive.
 
+Tables of increments (``combine="sum"``) add the rows of a key instead.
+
 Every ``snapshot_every`` batches the resolved table is also written to
 ``{path}/snapshots/snapshot={id}``; readers start from the latest snapshot
 and resolve only the batches after it, so reading does not slow down as
@@ -65,16 +67,33 @@ def stream_path(path: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
+LATEST = "latest"
+SUM = "sum"
+
+
 class UpsertTable:
-    """A folder of per-batch Parquet parts resolved by key when read."""
+    """A folder of per-batch Parquet parts resolved by key when read.
+
+    ``combine="latest"`` keeps, per key, the row ranking highest by ``order``
+    and then by batch; ``combine="sum"`` adds the value columns of all rows
+    of a key, for tables whose batches hold increments.
+    """
 
     def __init__(
-        self, path: str, keys: Sequence[str], order: Sequence[str] = (), snapshot_every: int = 50
+        self,
+        path: str,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        snapshot_every: int = 50,
+        combine: str = LATEST,
     ):
+        if combine not in (LATEST, SUM):
+            raise ValueError(f"combine must be {LATEST!r} or {SUM!r}")
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
         self.snapshot_every = snapshot_every
+        self.combine = combine
 
     @property
     def batches(self) -> str:
@@ -107,6 +126,9 @@ class UpsertTable:
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         value_cols = [c for c in rows.columns if c not in self.keys and c != BATCH_COLUMN]
+        if self.combine == SUM:
+            sums = [F.sum(c).cast(rows.schema[c].dataType).alias(c) for c in value_cols]
+            return rows.groupBy(*self.keys).agg(*sums, F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
         rank = F.struct(*(F.col(c) for c in self.order), F.col(BATCH_COLUMN))
         latest = F.max_by(F.struct(*value_cols, F.col(BATCH_COLUMN)), rank)
         return rows.groupBy(*self.keys).agg(latest.alias("_v")).select(*self.keys, "_v.*")

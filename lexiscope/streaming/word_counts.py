@@ -2,23 +2,23 @@
 
 Plan: file stream of ``book_lines`` with a declared schema -> streaming
 de-duplication on (file_name, line_no), whose state remembers every line
-seen, so a copy arriving in a later batch is dropped -> the fused tokeniser
--> a streaming count per (file_name, word) in update mode -> each batch's
-changed totals upserted into an ``UpsertTable``.  The checkpoint holds the
-source offsets and both operators' state, so a stopped job resumes where it
-left off, and the idempotent batch writes make the sink exactly-once.
+seen, so a copy arriving in a later batch is dropped -> for each micro-batch
+of new lines, a batch job counts its words (raw chunks first, each distinct
+chunk cleaned once) -> the batch's counts are added into an ``UpsertTable``
+of increments.  The only streaming state is the set of seen lines; the
+checkpoint holds it and the source offsets, so a stopped job resumes where
+it left off, and the idempotent batch writes make the sink exactly-once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as Ty
 from pyspark.sql.streaming import StreamingQuery
 
 from lexiscope.functions import text as T
-from lexiscope.operators.tokens import tokenize
-from lexiscope.streaming.upsert_table import UpsertTable, stream_path
+from lexiscope.operators.frequency import line_word_counts
+from lexiscope.streaming.upsert_table import SUM, UpsertTable, stream_path
 
 BOOK_LINES_SCHEMA = Ty.StructType(
     [
@@ -32,8 +32,8 @@ KEYS = ("file_name", "word")
 
 
 def word_count_table(path: str) -> UpsertTable:
-    """The word-count table: latest total per (file_name, word)."""
-    return UpsertTable(path, KEYS)
+    """The word-count table: per (file_name, word), the sum of batch counts."""
+    return UpsertTable(path, KEYS, combine=SUM)
 
 
 def start_word_count_stream(
@@ -53,13 +53,14 @@ def start_word_count_stream(
         .select("file_name", "line_no", T.strip_bom("line").alias("line"))
         .dropDuplicates(["file_name", "line_no"])
     )
-    counts = tokenize(lines, ("file_name",), stop_words).groupBy(*KEYS).agg(
-        F.count(F.lit(1)).alias("count")
-    )
     table = word_count_table(table_path)
+
+    def add_batch(batch, batch_id):
+        table.write_batch(line_word_counts(batch, ("file_name",), stop_words), batch_id)
+
     return (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: table.write_batch(batch, batch_id))
+        lines.writeStream.outputMode("append")
+        .foreachBatch(add_batch)
         .option("checkpointLocation", checkpoint)
         .start()
     )

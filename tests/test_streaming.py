@@ -148,3 +148,13 @@ def test_snapshots_keep_reads_equal(spark, scratch_dir):
     # The same rows resolved without snapshots.
     plain = UpsertTable(path, ("k",), order=("t",), snapshot_every=0)
     assert _rows(plain._resolve(plain.history(spark)).drop("batch")) == expected
+
+
+def test_additive_table_with_snapshots(spark, scratch_dir):
+    table = UpsertTable(os.path.join(scratch_dir, "sum"), ("k",), snapshot_every=2, combine="sum")
+    batches = [[(1, 2), (2, 1)], [(1, 3)], [(3, 4)], [(2, 5), (1, 1)], [(3, 1)]]
+    for i, rows in enumerate(batches):
+        table.write_batch(spark.createDataFrame(rows, "k int, n long"), i)
+    # A replayed batch is skipped, so nothing is counted twice.
+    assert not table.write_batch(spark.createDataFrame([(1, 100)], "k int, n long"), 3)
+    assert _rows(table.current(spark)) == [(1, 6), (2, 6), (3, 5)]
