@@ -27,11 +27,16 @@ from lexiscope.sources.tables import read_table
 
 
 class Resolution:
-    """The author-resolution pipeline over one folder of tables."""
+    """The author-resolution pipeline over one folder of tables.
 
-    def __init__(self, spark: SparkSession, base: str):
+    ``ignore_case=True`` lets typed capitals validate an author; by default
+    only the catalogue side is lower-cased, as the project's rules say.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, ignore_case: bool = False):
         self.spark = spark
         self.base = base
+        self.ignore_case = ignore_case
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name)
@@ -65,7 +70,7 @@ class Resolution:
 
     @cached_property
     def validated_top(self) -> DataFrame:
-        return C.validate_top_hits(C.top_hits(self.matches))
+        return C.validate_top_hits(C.top_hits(self.matches), self.ignore_case)
 
     @cached_property
     def resolved(self) -> DataFrame:

@@ -46,3 +46,13 @@ def test_compare_authors_laws(spark, sf01):
     assert bad.count() == 0
     accepted = Q.complete_pairs(spark, sf01)
     assert df.join(accepted, "request_id", "left_anti").count() == 0
+
+
+def test_ignore_case_resolves_at_least_as_many(spark, sf01):
+    strict = Q.Resolution(spark, sf01).resolved
+    relaxed = Q.Resolution(spark, sf01, ignore_case=True).resolved
+    def found(df):
+        return df.where(F.col("status") != "not_found").count()
+
+    assert found(relaxed) >= found(strict)
+    assert relaxed.count() == strict.count()
