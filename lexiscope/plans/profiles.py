@@ -1,9 +1,12 @@
 """End-to-end profiles: lines or texts in, one row of statistics per corpus out.
 
 Plan shape for ``corpus_profile``: scan (only the needed columns), one
-shuffle to drop copied lines, tokenisation inside the JVM, one shuffle keyed
-by (corpus, word) for the frequency table, and a tiny shuffle keyed by corpus
-for the measures.  No Python worker and no driver-side data.
+shuffle keyed by the whole row to drop copied lines, a split into raw chunks
+counted per (corpus, chunk) with a map-side partial aggregate, a shuffle of
+those chunk counts, the cleaning rules once per distinct chunk inside the
+JVM, a shuffle keyed by (corpus, word) for the frequency table, and a tiny
+shuffle keyed by corpus for the measures.  No Python worker and no
+driver-side data.
 """
 
 from __future__ import annotations
