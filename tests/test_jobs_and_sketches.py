@@ -145,3 +145,17 @@ def test_approx_length_quantiles_bounds(spark, sf01, method):
         )
         assert bad.count() == 0, col
     assert q.where((F.col("p50") > F.col("p90")) | (F.col("p90") > F.col("p99"))).count() == 0
+
+
+def test_attribution_and_stored_resolution_jobs_write_tables(spark, sf01, scratch_dir):
+    from lexiscope.plans import model_queries as MQ
+
+    out = MQ.attribution_job(spark, sf01, os.path.join(scratch_dir, "pred"))
+    pred = spark.read.parquet(out)
+    assert pred.columns == ["file_name", "passage", "author", "predicted"]
+    assert pred.count() > 0
+    stored = jobs.stored_resolution_job(spark, sf01, os.path.join(scratch_dir, "stored"))
+    assert _rows(spark.read.parquet(stored["outcomes"])) == _rows(CQ.resolve_stored_responses(spark, sf01))
+    # Outputs are never overwritten.
+    with pytest.raises(Exception):
+        MQ.attribution_job(spark, sf01, out)
