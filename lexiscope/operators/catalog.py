@@ -270,13 +270,6 @@ def plain_text_uri(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
     return found.join(formats, "book_id", "left").select("request_id", "slot", "book_id", "uri")
 
 
-def attach_text(uris: DataFrame, chosen_texts: DataFrame) -> DataFrame:
-    """Joins each resolved author's uri to its chosen download (inner join)."""
-    return uris.where(F.col("uri").isNotNull()).join(
-        chosen_texts.select("uri", "fetch_id", "text"), "uri"
-    ).select("request_id", "slot", "uri", "fetch_id", "text")
-
-
 def complete_pairs(attached: DataFrame) -> DataFrame:
     """Request ids with a text for both slot 0 and slot 1."""
     return (

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lexiscope.functions import text as T
 
@@ -36,7 +35,3 @@ def distinct_books(catalog: DataFrame) -> DataFrame:
     """One row per book_id: catalogue rows with the same id are copies."""
     return catalog.dropDuplicates(["book_id"])
 
-
-def with_line_tokens(lines: DataFrame, stop_words=None, text_col: str = "line") -> DataFrame:
-    """Adds the array column ``tokens`` of each line (see ``line_tokens``)."""
-    return lines.withColumn("tokens", T.line_tokens(F.col(text_col), stop_words))
