@@ -118,3 +118,14 @@ def test_no_cartesian_join_in_author_search(spark, sf01):
 def test_empty_input_has_no_rows(spark):
     empty = spark.createDataFrame([], "file_name string, line string")
     assert R.profile(freq.word_counts(tokenize(empty))).count() == 0
+
+
+def test_comparison_plan_stays_small(spark, sf01):
+    from lexiscope.plans import catalog_queries as CQ
+
+    plan = CQ.compare_authors(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    # Shared intermediate tables are read back from checkpoints, not re-planned
+    # at every use.
+    assert plan.count("author_requests.parquet") <= 1
+    assert plan.count("catalog.parquet") <= 1
+    assert len(plan.splitlines()) < 200
