@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiscope.llm import (
-    knn_join, near_duplicates, quality_network, quality_rules, sequence_packing, source_mixing,
+    knn_join, line_runs, near_duplicates, quality_network, quality_rules, sequence_packing, source_mixing,
 )
 from lexiscope.sources.tables import read_table
 
@@ -54,3 +54,9 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
     scores = quality_network.quality_scores(docs, labels.filter(remainder != 2))
     return scores.select("doc_id", (remainder == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text without runs of lines that an earlier place of the corpus holds."""
+    cut = line_runs.without_repeated_runs(read_table(spark, sf_dir, "documents"))
+    return cut.select("doc_id", "text", F.col("_deleted").cast("long").alias("deleted_lines"))
