@@ -165,7 +165,7 @@ def judged(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text_col:
             for part in text_slices(batch, text_col):
                 texts = part.column(text_col)
                 found = text_statistics(texts)
-                failed = (found["n_words"] < 20) | (100 * found["n_repeat_words"] > 30 * found["n_words"])
+                failed = base_failed(found)
                 quality = model.probability(texts)
                 columns = [part.column(id_col), *found.values(), failed, quality, ~failed & (quality >= least)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names)
@@ -178,3 +178,21 @@ def judged(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text_col:
 def quality_report(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", most: int = 3000) -> DataFrame:
     """Fits the model on at most ``most`` labelled documents and judges all of ``docs`` by it."""
     return judged(docs, fit(*labelled_sample(docs, labels, id_col, text_col, label_col, most)), id_col, text_col)
+
+
+def kept_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", most: int = 3000, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that :func:`judged` keeps, with all their columns; nothing is shuffled."""
+    model = fit(*labelled_sample(docs, labels, id_col, text_col, label_col, most))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, text_col):
+                texts = part.column(text_col)
+                yield part.filter(pa.array(~base_failed(text_statistics(texts)) & (model.probability(texts) >= least)))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
+def base_failed(found: dict[str, np.ndarray]) -> np.ndarray:
+    """Fewer than 20 words, or more than 30 % of them in repeated windows."""
+    return (found["n_words"] < 20) | (100 * found["n_repeat_words"] > 30 * found["n_words"])

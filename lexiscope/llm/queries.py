@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiscope.llm import (
-    knn_join, line_runs, near_duplicates, quality_network, quality_rules, sequence_packing, source_mixing,
+    knn_join, language_id, line_runs, near_duplicates, quality_network, quality_rules, sequence_packing, source_mixing,
 )
 from lexiscope.sources.tables import read_table
 
@@ -60,3 +60,8 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text without runs of lines that an earlier place of the corpus holds."""
     cut = line_runs.without_repeated_runs(read_table(spark, sf_dir, "documents"))
     return cut.select("doc_id", "text", F.col("_deleted").cast("long").alias("deleted_lines"))
+
+
+def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every web page, from its text, its markup and its host."""
+    return language_id.identified(read_table(spark, sf_dir, "pages"), read_table(spark, sf_dir, "documents"))
