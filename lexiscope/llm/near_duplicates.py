@@ -136,30 +136,82 @@ def signed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(id_col, text_col).mapInArrow(sign, f"_id {kind}, _a long, _b long, _bands array<long>")
 
 
-def candidate_pairs(texts: DataFrame, centres: int) -> DataFrame:
-    """Pairs (``_x`` < ``_y``) worth comparing, from ``_id`` and its band keys ``_bands``.
-
-    Documents with equal keys share a bucket.  A document that shares its
-    buckets with many others is at the centre of a group of copies, such as the
-    original among its edited copies.  So every member of a bucket is paired
-    with the bucket's ``centres`` most connected members, which takes pairs in
-    proportion to the members and, up to ``centres`` + 1 members, is all pairs.
-    """
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """``_id``, ``_key`` and ``_members`` for every band key that ``_id`` shares with other documents."""
     keyed = texts.select("_id", F.explode("_bands").alias("_key"))
     shared = keyed.groupBy("_key").agg(F.count("*").alias("_members")).filter("_members > 1")
-    members = reliable_checkpoint(keyed.join(shared, "_key"))
+    return reliable_checkpoint(keyed.join(shared, "_key"))
+
+
+def central_pairs(members: DataFrame, centres: int) -> DataFrame:
+    """Pairs (``_x`` < ``_y``) of every member of a bucket with the bucket's ``centres`` most connected members.
+
+    A document that shares its buckets with many others is at the centre of a
+    group of copies, such as the original among its edited copies.  So these
+    pairs, in proportion to the members, connect most groups.
+    """
     ties = members.groupBy("_id").agg(F.sum("_members").alias("_ties"))
     ranked = Window.partitionBy("_key").orderBy(F.desc("_ties"), "_id")
     central = (
         members.select("_id", "_key").join(ties, "_id").withColumn("_rank", F.row_number().over(ranked)).filter(F.col("_rank") <= centres)
     )
-    return (
-        members.select("_key", F.col("_id").alias("_member"))
-        .join(central.select("_key", F.col("_id").alias("_centre")), "_key")
-        .filter("_member <> _centre")
-        .select(F.least("_member", "_centre").alias("_x"), F.greatest("_member", "_centre").alias("_y"))
-        .distinct()
+    return _ordered(members.select("_key", F.col("_id").alias("_a")).join(central.select("_key", F.col("_id").alias("_b")), "_key").filter("_a <> _b"))
+
+
+def with_classes(members: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``members`` with ``_class`` from ``found``, and the ``_main`` class of each ``_key`` whose members have several."""
+    classed = reliable_checkpoint(members.join(found, "_id", "left").withColumn("_class", F.coalesce("_class", "_id")))
+    mixed = (
+        classed.groupBy("_key", "_class").agg(F.count("*").alias("_n"))
+        .groupBy("_key").agg(F.max(F.struct("_n", "_class")).alias("_most"), F.count("*").alias("_classes"))
+        .filter("_classes > 1").select("_key", F.col("_most._class").alias("_main"))
+    )
+    return classed, mixed
+
+
+def unconnected_pairs(docs: DataFrame, members: DataFrame, found: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
+    """All pairs across the classes of ``found`` that can be similar, among documents in buckets of several classes.
+
+    With every document's shingles in one order, rarest first, two similar
+    documents must meet in the first few of them, and early enough in both for
+    the rest to make up the overlap.  This loses no similar pair, and an edited
+    copy that is too far from a large group meets none of it.  One side of each
+    pair is outside the shingle's largest class, so members of that class are
+    never paired with one another.
+    """
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "_text"):
+                rows, shingles, counts = shingle_counts(part.column("_text"))
+                sizes = per_row(rows, part.num_rows, counts).astype(np.int64)
+                again = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                rows, keys = np.repeat(rows, counts), _mixed(np.repeat(shingles, counts) + again.astype(np.uint64))
+                yield pa.RecordBatch.from_arrays([part.column("_id").take(pa.array(rows)), pa.array(keys.view(np.int64)), pa.array(sizes[rows])], ["_id", "_key", "_size"])
+
+    classed, mixed = with_classes(members.select("_id", "_key"), found)
+    among = classed.join(mixed, "_key").select("_id").distinct()
+    spelt = reliable_checkpoint(
+        docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(among, "_id")
+        .mapInArrow(spell, f"_id {dict(docs.dtypes)[id_col]}, _key long, _size long").distinct()
+    )
+    rarest = Window.partitionBy("_id").orderBy("_often", "_key")
+    early = (
+        spelt.join(spelt.groupBy("_key").agg(F.count("*").alias("_often")), "_key")
+        .withColumn("_left", F.col("_size") + 1 - F.row_number().over(rarest))
+        .filter((F.col("_often") > 1) & (F.col("_left") >= F.col("_size") * similarity - 1e-6))
     )
+    classed, mixed = with_classes(early.drop("_often"), found)
+    side = lambda df, name: df.select("_key", F.col("_id").alias(name), *[F.col(c).alias(name + c) for c in ("_class", "_size", "_left")])
+    overlap = (F.col("_a_size") + F.col("_b_size")) * (similarity / (1 + similarity)) - 1e-6
+    return _ordered(
+        side(classed.join(mixed, "_key").filter("_class <> _main"), "_a").join(side(classed, "_b"), "_key")
+        .filter((F.col("_a_class") != F.col("_b_class")) & (F.least("_a_left", "_b_left") >= overlap))
+    )
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("_a", "_b").alias("_x"), F.greatest("_a", "_b").alias("_y")).distinct()
 
 
 def pair_similarity(pairs: DataFrame, left: str, right: str) -> DataFrame:
@@ -215,15 +267,23 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Documents of a class are connected by pairs whose shingles have a weighted
     Jaccard similarity of ``similarity`` or more.  Documents that have all
     shingles in common count as one text throughout, so large groups of exact
-    copies cost no comparisons.  Null and empty texts, and texts of white space
+    copies cost no comparisons.  Candidates are first compared with ``centres``
+    members of each bucket, and then with all others that can be similar.  Null and empty texts, and texts of white space
     only, are classes of their own.  Rows that share an id count as one document.
     """
     marks = reliable_checkpoint(signed(docs, id_col, text_col))
     texts = reliable_checkpoint(marks.groupBy("_a", "_b").agg(F.min(F.struct("_id", "_bands")).alias("_t")).select("_a", "_b", "_t._id", "_t._bands"))
-    pairs = candidate_pairs(texts, centres)
     text = lambda side: docs.select(F.col(id_col).alias(side), F.col(text_col).alias(f"{side}_text"))
-    compared = pair_similarity(pairs.join(text("_x"), "_x").join(text("_y"), "_y"), "_x_text", "_y_text")
-    found = components(compared.filter(F.col("similarity") >= similarity).select("_x", "_y").distinct())
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        compared = pair_similarity(pairs.join(text("_x"), "_x").join(text("_y"), "_y"), "_x_text", "_y_text")
+        return compared.filter(F.col("similarity") >= similarity).select("_x", "_y").distinct()
+
+    members = shared_buckets(texts)
+    tried = reliable_checkpoint(central_pairs(members, centres))
+    found = components(similar(tried))
+    rest = unconnected_pairs(docs, members, found, id_col, text_col, similarity).join(tried, ["_x", "_y"], "left_anti")
+    found = components(found.select(F.col("_id").alias("_x"), F.col("_class").alias("_y")).union(similar(rest)))
     classes = texts.join(found, "_id", "left").select("_a", "_b", F.coalesce("_class", "_id").alias("_class"))
     by_id = marks.join(classes, ["_a", "_b"]).groupBy("_id").agg(F.min("_class").alias("_class"))
     ids = docs.select(F.col(id_col))
