@@ -101,26 +101,33 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 150, rate: float = 1.0
     constant = NgramModel(np.zeros(3 << TABLE_BITS, np.float32), 1.0, float(np.log(share / (1 - share))))
     if len(labels) < 8 or labels.min() == labels.max():
         return constant
-    found, base = [], 0
+    held = np.arange(len(labels)) % 4 == 3
+    parts, base = [], 0
+    # Parts in narrow types: the sample's n-grams are by far the largest thing in memory here.
     for part in text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
+        of = slice(base, base := base + part.num_rows)
         for rows, places in ngrams(part.column(0)):
             keys, counts = np.unique(rows.astype(np.int64) << 32 | places, return_counts=True)
-            at = keys >> 32
-            found.append((at + base, keys & 0xFFFFFFFF, counts / per_row(rows, part.num_rows)[at]))
-        base += part.num_rows
-    rows, places, values = (np.concatenate(x) for x in zip(*found))
-    held = np.arange(len(labels)) % 4 == 3
-    used = ~held[rows]
-    r, p, v = rows[used], places[used], values[used]
+            rows = (keys >> 32).astype(np.int32)
+            parts.append((of, rows, keys.astype(np.int32), (counts / per_row(rows, part.num_rows, counts)[rows]).astype(np.float32)))
     weights, mean, square, bias = np.zeros(3 << TABLE_BITS), 0.0, 0.0, 0.0
     balance = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)) * ~held / (~held).sum()
+
+    def scores() -> np.ndarray:
+        out = np.zeros(len(labels))
+        for of, rows, places, values in parts:
+            out[of] += per_row(rows, of.stop - of.start, weights[places] * values)
+        return out
+
     for step in range(1, steps + 1):
-        error = (sigmoid(per_row(r, len(labels), weights[p] * v) + bias) - labels) * balance
-        slope = np.bincount(p, weights=error[r] * v, minlength=len(weights)) + decay * weights / len(labels)
+        error = (sigmoid(scores() + bias) - labels) * balance
+        slope = decay * weights / len(labels)
+        for of, rows, places, values in parts:
+            slope += np.bincount(places, weights=error[of][rows] * values, minlength=len(weights))
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
         bias -= error.sum()
-    score = per_row(rows, len(labels), weights[places] * values)
+    score = scores()
     return NgramModel(weights.astype(np.float32), *calibrate(score[held], labels[held]))
 
 
