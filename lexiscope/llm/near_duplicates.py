@@ -21,6 +21,8 @@ from lexiscope.llm.arrow_text import per_row, text_slices, word_hashes, words_of
 from lexiscope.sources.storage import reliable_checkpoint
 
 SHINGLE, BANDS, BAND_PLACES = 5, 20, 4
+#: Bytes of text worked on at a time; shingles and their random numbers take many times as much.
+PART_BYTES = 1 << 19
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -119,7 +121,7 @@ def signed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, text_col):
+            for part in text_slices(batch, text_col, PART_BYTES):
                 n = part.num_rows
                 rows, shingles, counts = shingle_counts(part.column(text_col))
                 weight = counts.astype(np.uint64)
@@ -182,7 +184,7 @@ def unconnected_pairs(docs: DataFrame, members: DataFrame, found: DataFrame, id_
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "_text"):
+            for part in text_slices(batch, "_text", PART_BYTES):
                 rows, shingles, counts = shingle_counts(part.column("_text"))
                 sizes = per_row(rows, part.num_rows, counts).astype(np.int64)
                 again = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -220,8 +222,8 @@ def pair_similarity(pairs: DataFrame, left: str, right: str) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for half in text_slices(batch, left):
-                for part in text_slices(half, right):
+            for half in text_slices(batch, left, PART_BYTES):
+                for part in text_slices(half, right, PART_BYTES):
                     n = part.num_rows
                     sides = [shingle_counts(part.column(c)) for c in (left, right)]
                     rows, shingles = (np.concatenate([s[i] for s in sides]) for i in (0, 1))
