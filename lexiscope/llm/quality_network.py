@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiscope.llm.arrow_text import Pieces, per_row, text_slices, word_hashes, words_of
-from lexiscope.llm.quality_rules import labelled_sample, sigmoid
+from lexiscope.llm.quality_rules import every_fourth, labelled_sample, sigmoid
 
 #: Words are hashed into 2**WORD_BITS rows of vectors with DIMENSIONS components.
 WORD_BITS, DIMENSIONS, SIGNS = 14, 32, 2
@@ -108,7 +108,7 @@ def train(x: np.ndarray, labels: np.ndarray, hidden: int = 32, steps: int = 600,
     weights = [random.normal(0, 0.1, (x.shape[1], hidden)), np.zeros(hidden), np.zeros(hidden), np.array(np.log(share / (1 - share)))]
     if len(labels) < 8 or labels.min() == labels.max():
         return Network(mean, scale, *weights[:3], float(weights[3]), 1.0)
-    held = np.arange(len(labels)) % 4 == 3
+    held = every_fourth(labels)
     z, y = ((x - mean) / scale)[~held], labels[~held]
     first, second = [0.0] * 4, [0.0] * 4
     for step in range(1, steps + 1):

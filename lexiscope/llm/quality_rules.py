@@ -101,7 +101,7 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 150, rate: float = 1.0
     constant = NgramModel(np.zeros(3 << TABLE_BITS, np.float32), 1.0, float(np.log(share / (1 - share))))
     if len(labels) < 8 or labels.min() == labels.max():
         return constant
-    held = np.arange(len(labels)) % 4 == 3
+    held = every_fourth(labels)
     parts, base = [], 0
     # Parts in narrow types: the sample's n-grams are by far the largest thing in memory here.
     for part in text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
@@ -131,6 +131,13 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 150, rate: float = 1.0
     return NgramModel(weights.astype(np.float32), *calibrate(score[held], labels[held]))
 
 
+def every_fourth(labels: np.ndarray) -> np.ndarray:
+    """Marks a quarter of the rows of each label."""
+    held = np.zeros(len(labels), bool)
+    held[np.argsort(labels, kind="stable")[3::4]] = True
+    return held
+
+
 def calibrate(score: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """The slope and shift that make sigmoid(slope * score + shift) a probability (Platt scaling)."""
     ones = labels.sum()
