@@ -36,8 +36,8 @@ def trim_white_space(text: Column | str) -> Column:
 
 
 def lowercase(text: Column | str) -> Column:
-    """Lower-cases by Unicode rules."""
-    return F.lower(_col(text))
+    """Lower-cases character by character, so a capital sigma is the same letter anywhere in a word."""
+    return F.lower(F.translate(_col(text), "\u03a3", "\u03c3"))
 
 
 def replace_em_dash(text: Column | str) -> Column:
@@ -127,8 +127,8 @@ def chunk_words(
         return _kept(_fragments(chunk, links_first), stop_words)
     if keep != KEEP_LAST:
         raise ValueError(f"keep must be {KEEP_LAST!r} or {KEEP_ALL!r}")
-    token = chunk_token(chunk, stop_words, links_first)
-    return F.when(token.isNull(), F.array().cast("array<string>")).otherwise(F.array(token))
+    # Taking a slice names the fragments once, so the pattern runs once per chunk.
+    return F.slice(_kept(_fragments(chunk, links_first), stop_words), -1, 1)
 
 
 def line_chunks(line: Column | str) -> Column:
@@ -153,12 +153,7 @@ def line_tokens(
     exactly one is dropped.
     """
     chunks = line_chunks(line)
-    if keep == KEEP_ALL:
-        return F.flatten(F.transform(chunks, lambda c: _kept(_fragments(c, links_first), stop_words)))
-    if keep != KEEP_LAST:
-        raise ValueError(f"keep must be {KEEP_LAST!r} or {KEEP_ALL!r}")
-    words = F.transform(chunks, lambda c: chunk_token(c, stop_words, links_first))
-    return F.filter(words, lambda w: w.isNotNull())
+    return F.flatten(F.transform(chunks, lambda c: chunk_words(c, stop_words, keep, links_first)))
 
 
 def measured_length(word: Column | str, pad: int = P.LENGTH_PAD) -> Column:

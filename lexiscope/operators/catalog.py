@@ -210,23 +210,25 @@ def resolve(pairs: DataFrame, validated: DataFrame) -> DataFrame:
     ``validated`` is keyed by (tier, first, last); both slots of every pair
     are reported.  book_id and title are NULL for not_found.
     """
-    good = validated.where("valid")
-    t1 = good.where(F.col("tier") == TIER_COMPLETE).select(
-        *AUTHOR_KEY, F.col("book_id").alias("_b1"), F.col("title").alias("_t1")
+    best = _lowest_tier(validated, AUTHOR_KEY, ("book_id", "title"))
+    return pairs.join(best, list(AUTHOR_KEY), "left").select(
+        "request_id", "slot", "first", "last", _status(F.col("_hit.tier")).alias("status"), "_hit.book_id", "_hit.title"
     )
-    t2 = good.where(F.col("tier") == TIER_ANY).select(
-        *AUTHOR_KEY, F.col("book_id").alias("_b2"), F.col("title").alias("_t2")
-    )
-    joined = pairs.join(t1, list(AUTHOR_KEY), "left").join(t2, list(AUTHOR_KEY), "left")
-    status = (
-        F.when(F.col("_b1").isNotNull(), F.lit(STATUS_COMPLETE))
-        .when(F.col("_b2").isNotNull(), F.lit(STATUS_PARTIAL))
-        .otherwise(F.lit(STATUS_NOT_FOUND))
-    )
-    return joined.select(
-        "request_id", "slot", "first", "last", status.alias("status"),
-        F.coalesce("_b1", "_b2").alias("book_id"),
-        F.when(F.col("_b1").isNotNull(), F.col("_t1")).otherwise(F.col("_t2")).alias("title"),
+
+
+def _lowest_tier(results: DataFrame, keys, columns) -> DataFrame:
+    """Per key, ``_hit``: the valid result of the lowest tier.
+
+    With one row per key, a single join brings hits back to the requests, and
+    adaptive execution can split a popular author's requests in it.
+    """
+    hit = F.struct("tier", *columns)
+    return results.where(F.col("valid") & F.col("book_id").isNotNull()).groupBy(*keys).agg(F.min_by(hit, "tier").alias("_hit"))
+
+
+def _status(tier: Column) -> Column:
+    return (
+        F.when(tier == TIER_COMPLETE, F.lit(STATUS_COMPLETE)).when(tier == TIER_ANY, F.lit(STATUS_PARTIAL)).otherwise(F.lit(STATUS_NOT_FOUND))
     )
 
 
@@ -237,25 +239,11 @@ def resolve_with_uri(pairs: DataFrame, checked: DataFrame) -> DataFrame:
     each search's first result.  Returns (request_id, slot, status, book_id,
     title, uri), one row per pair; a tier without a row does not pass.
     """
-    good = checked.where("valid")
-
-    def tier(n: int):
-        return good.where(F.col("tier") == n).select(
-            *PAIR_KEY, *(F.col(c).alias(f"_{c}{n}") for c in ("book_id", "title", "uri"))
-        )
-
-    joined = pairs.join(tier(1), list(PAIR_KEY), "left").join(tier(2), list(PAIR_KEY), "left")
-    one = F.col("_book_id1").isNotNull()
-    two = F.col("_book_id2").isNotNull()
-    status = (
-        F.when(one, F.lit(STATUS_COMPLETE)).when(two, F.lit(STATUS_PARTIAL)).otherwise(F.lit(STATUS_NOT_FOUND))
+    best = _lowest_tier(checked, PAIR_KEY, ("book_id", "title", "uri"))
+    return pairs.join(best, list(PAIR_KEY), "left").select(
+        "request_id", "slot", _status(F.col("_hit.tier")).alias("status"), "_hit.book_id", "_hit.title", "_hit.uri"
     )
 
-    def pick(c: str):
-        return F.when(one, F.col(f"_{c}1")).when(two, F.col(f"_{c}2")).alias(c)
-
-    return joined.select("request_id", "slot", status.alias("status"), pick("book_id"), pick("title"), pick("uri"))
-
 
 def plain_text_uri(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
     """(request_id, slot, book_id, uri) for resolved authors.

@@ -38,9 +38,10 @@ def _decoded(responses: DataFrame) -> DataFrame:
 
     FAILFAST is not usable per row, so a payload counts as valid JSON when
     it is a JSON object (``json_object_keys`` is NULL otherwise, also for
-    cut-short text) and as usable when its ``results`` is an array.
+    cut-short text) with nothing after it, and as usable when its ``results`` is an array.
     """
-    keys = F.json_object_keys("payload")
+    alone = F.json_array_length(F.concat(F.lit("["), "payload", F.lit("]"))) == 1
+    keys = F.when(alone, F.json_object_keys("payload"))
     return responses.withColumn("_keys", keys).withColumn(
         "_doc", F.from_json("payload", RESPONSE_SCHEMA, {"mode": "PERMISSIVE"})
     )

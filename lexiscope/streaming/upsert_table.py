@@ -1,15 +1,15 @@
 """A keyed table kept current by streaming micro-batches, without a table format.
 
 Each micro-batch writes its rows to its own folder
-``{path}/batches/batch={id}``; the current table is, per key, the row that
+``{path}/batches/batch={id}/attempt={name}``; the current table is, per key, the row that
 ranks highest by ``order`` (then by the latest batch).  This gives an upsert
 with exactly-once effect:
 
-* a batch that is run again after a restart finds its folder committed
+* a batch that is run again after a restart finds a committed attempt
   (``_SUCCESS`` present) and writes nothing, so reapplying a batch leaves the
   table unchanged;
-* a batch that failed half way left only Spark's ``_temporary`` files, which
-  the next attempt's commit replaces;
+* a batch that failed half way, even with its data files in place, is written
+  anew as another attempt; readers open one committed attempt of each batch;
 * when ``order`` is a data column (a fetch time) rather than the batch id,
   the result does not depend on the order in which rows arrive.
 
@@ -23,6 +23,7 @@ batches accumulate.  Nothing is ever deleted.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,23 +39,18 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
-def _committed_ids(spark: SparkSession, folder: str, column: str) -> list[int]:
-    """Ids of the ``{column}=<id>`` sub-folders of ``folder`` that hold ``_SUCCESS``."""
+def _committed(spark: SparkSession, folder: str, column: str, after: int = -1) -> dict[int, str]:
+    """For each id above ``after`` of the ``{column}=<id>`` sub-folders, its first attempt that holds ``_SUCCESS``."""
     fs, p = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    ids = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(column + "="):
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    found = {}
+    for status in fs.listStatus(p) if fs.exists(p) else []:
+        name, _, number = status.getPath().getName().partition("=")
+        if name == column and int(number) > after:
+            attempts = [a.getPath() for a in fs.listStatus(status.getPath())]
+            done = sorted(a.toString() for a in attempts if fs.exists(a.suffix("/_SUCCESS")))
+            if done:
+                found[int(number)] = done[0]
+    return found
 
 
 def stream_path(path: str) -> str:
@@ -103,26 +99,27 @@ class UpsertTable:
     def snapshots(self) -> str:
         return f"{self.path}/snapshots"
 
-    def batch_path(self, batch_id: int) -> str:
-        return f"{self.batches}/{BATCH_COLUMN}={batch_id}"
+    def _write(self, rows: DataFrame, folder: str, column: str, number: int) -> bool:
+        """Writes ``rows`` as a new attempt; returns False if one was committed before."""
+        if number in _committed(rows.sparkSession, folder, column, after=number - 1):
+            return False
+        rows.write.parquet(f"{folder}/{column}={number}/attempt={uuid.uuid4().hex}")
+        return True
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> bool:
         """Writes one batch's rows; returns False if that batch was committed before."""
-        spark = rows.sparkSession
-        target = self.batch_path(batch_id)
-        if _fs_exists(spark, f"{target}/_SUCCESS"):
-            return False
-        rows.write.mode("append").parquet(target)
+        new = self._write(rows, self.batches, BATCH_COLUMN, batch_id)
         if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
-            self.snapshot(spark, batch_id)
-        return True
+            self.snapshot(rows.sparkSession, batch_id)
+        return new
 
     def exists(self, spark: SparkSession) -> bool:
-        return bool(_committed_ids(spark, self.batches, BATCH_COLUMN))
+        return bool(_committed(spark, self.batches, BATCH_COLUMN))
 
-    def history(self, spark: SparkSession) -> DataFrame:
-        """Every row ever written, with its ``batch`` number."""
-        return spark.read.parquet(self.batches)
+    def history(self, spark: SparkSession, after: int = -1, upto: int | None = None) -> DataFrame | None:
+        """Every row of the committed batches above ``after``, with its ``batch`` number; None without such batches."""
+        paths = [p for i, p in _committed(spark, self.batches, BATCH_COLUMN, after).items() if upto is None or i <= upto]
+        return spark.read.option("basePath", self.batches).parquet(*paths).drop("attempt") if paths else None
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         value_cols = [c for c in rows.columns if c not in self.keys and c != BATCH_COLUMN]
@@ -134,23 +131,17 @@ class UpsertTable:
         return rows.groupBy(*self.keys).agg(latest.alias("_v")).select(*self.keys, "_v.*")
 
     def _rows_since_snapshot(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        snaps = [s for s in _committed_ids(spark, self.snapshots, SNAPSHOT_COLUMN) if upto is None or s <= upto]
-        rows = self.history(spark)
-        if upto is not None:
-            rows = rows.where(F.col(BATCH_COLUMN) <= upto)
-        if not snaps:
+        snapshots = {i: p for i, p in _committed(spark, self.snapshots, SNAPSHOT_COLUMN).items() if upto is None or i <= upto}
+        last = max(snapshots, default=-1)
+        rows = self.history(spark, last, upto)
+        if not snapshots:
             return rows
-        last = snaps[-1]
-        base = spark.read.parquet(f"{self.snapshots}/{SNAPSHOT_COLUMN}={last}")
-        return base.unionByName(rows.where(F.col(BATCH_COLUMN) > last))
+        base = spark.read.parquet(snapshots[last])
+        return base if rows is None else base.unionByName(rows)
 
     def snapshot(self, spark: SparkSession, batch_id: int) -> bool:
         """Writes the table as of ``batch_id``; False if that snapshot exists."""
-        target = f"{self.snapshots}/{SNAPSHOT_COLUMN}={batch_id}"
-        if _fs_exists(spark, f"{target}/_SUCCESS"):
-            return False
-        self._resolve(self._rows_since_snapshot(spark, batch_id)).write.mode("append").parquet(target)
-        return True
+        return self._write(self._resolve(self._rows_since_snapshot(spark, batch_id)), self.snapshots, SNAPSHOT_COLUMN, batch_id)
 
     def current(self, spark: SparkSession, schema_if_empty: str | None = None) -> DataFrame:
         """The table as of the last committed batch: one row per key."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pyarrow as pa
@@ -141,8 +142,8 @@ def test_snapshots_keep_reads_equal(spark, scratch_dir):
     ]
     for i, rows in enumerate(batches):
         table.write_batch(spark.createDataFrame(rows, "k int, t int, v string"), i)
-    assert os.path.exists(os.path.join(path, "snapshots", "snapshot=1", "_SUCCESS"))
-    assert os.path.exists(os.path.join(path, "snapshots", "snapshot=3", "_SUCCESS"))
+    assert glob.glob(os.path.join(path, "snapshots", "snapshot=1", "*", "_SUCCESS"))
+    assert glob.glob(os.path.join(path, "snapshots", "snapshot=3", "*", "_SUCCESS"))
     expected = [(1, 30, "a2"), (2, 20, "b2"), (3, 1, "c")]
     assert _rows(table.current(spark)) == expected
     # The same rows resolved without snapshots.
@@ -158,3 +159,16 @@ def test_additive_table_with_snapshots(spark, scratch_dir):
     # A replayed batch is skipped, so nothing is counted twice.
     assert not table.write_batch(spark.createDataFrame([(1, 100)], "k int, n long"), 3)
     assert _rows(table.current(spark)) == [(1, 6), (2, 6), (3, 5)]
+
+
+def test_interrupted_batches_count_once(spark, scratch_dir):
+    table = UpsertTable(os.path.join(scratch_dir, "t"), ["k"], snapshot_every=2, combine="sum")
+    rows = spark.createDataFrame([("a", 2), ("b", 1)], "k string, n long")
+    for batch in range(3):
+        table.write_batch(rows, batch)
+        # The files are in place, but the job died before it could mark them as complete.
+        for folder in (f"batches/batch={batch}", f"snapshots/snapshot={batch}"):
+            for mark in glob.glob(os.path.join(table.path, folder, "*", "_SUCCESS")):
+                os.rename(mark, mark + "-lost")
+        table.write_batch(rows, batch)
+    assert _rows(table.current(spark)) == _rows(spark.createDataFrame([("a", 6), ("b", 3)], "k string, n long"))
