@@ -210,3 +210,29 @@ def rank_words(
     ]
     rank = F.col("_before") + F.col("_row") - F.col("_first") + 1
     return numbered.join(blocks, cond).select(*keys, "word", "count", rank.cast("int").alias("rank"))
+
+
+def keywords(counts: DataFrame, key: str, k: int = 20) -> DataFrame:
+    """The k words of each corpus that are most over-used against all other corpora.
+
+    ``counts`` is (key, word, count).  Words rank by their log-likelihood ratio,
+    ties in word order; only words with a larger share of this corpus than of the
+    others qualify.  Returns (key, word, count, other_count, score, rank), and no
+    rows when there is only one corpus.
+    """
+    own = counts.groupBy(key).agg(F.sum("count").alias("_own"))
+    everywhere = counts.groupBy("word").agg(F.sum("count").alias("_all"))
+    a, n = F.col("count"), F.col("_own")
+    b, m = F.col("other_count"), F.col("_total") - F.col("_own")
+    expected = (a + b) / F.col("_total")
+    term = lambda x, of: F.when(x > 0, x * F.log(x / (of * expected))).otherwise(0.0)
+    scored = (
+        counts.join(own, key).join(everywhere, "word")
+        .withColumns({"other_count": F.col("_all") - a, "_total": counts.agg(F.sum("count")).scalar()})
+        .where((m > 0) & (a * m > b * n))
+        .withColumn("score", 2 * (term(a, n) + term(b, m)))
+    )
+    best = Window.partitionBy(key).orderBy(F.desc("score"), "word")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        key, "word", "count", "other_count", "score", "rank"
+    )

@@ -6,23 +6,16 @@
 * ``approx_length_quantiles``: Spark's ``percentile_approx`` (a Greenwald-
   Khanna summary), whose answers are values that occur in the data; for
   word lengths, ``length_quantiles_from_histogram`` is exact and cheaper.
-* ``approx_top_words``: Misra-Gries frequent-item summaries built per input
-  partition and added up.  Each summary keeps at most ``capacity`` counters
-  per corpus and undercounts a word by at most n / (capacity + 1) of that
-  partition's n tokens, so the summed estimate is within N / (capacity + 1)
-  of the true count (Agarwal et al., "Mergeable Summaries", 2012).
+* ``approx_top_words``: frequent-item sketches (Spark's ``approx_top_k``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexiscope.operators.frequency import top_words
-
 FILE_KEY = ("file_name",)
 
 
@@ -77,58 +70,17 @@ def length_quantiles_from_histogram(
     )
 
 
-def _misra_gries(key: str, capacity: int):
-    """Per partition: one frequent-item summary per corpus, rows sorted by corpus.
-
-    Rows are (corpus, word, n): n occurrences of the word at once.
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, counters = None, None
-
-        def emit():
-            return pd.DataFrame(
-                {key: current, "word": counters.index.astype(object), "count": counters.values.astype("int64")}
-            )
-
-        for batch in batches:
-            for corpus, rows in batch.groupby(key, sort=False):
-                if corpus != current:
-                    if counters is not None and len(counters):
-                        yield emit()
-                    current, counters = corpus, pd.Series(dtype="int64")
-                counters = counters.add(rows.groupby("word")["n"].sum(), fill_value=0)
-                if len(counters) > capacity:
-                    cut = counters.nlargest(capacity + 1).iloc[-1]
-                    counters = counters[counters > cut] - cut
-        if counters is not None and len(counters):
-            yield emit()
-
-    return summarise
-
-
 def approx_top_words(
-    tokens: DataFrame, keys: Sequence[str] = FILE_KEY, k: int = 20, capacity: int = 2000
+    tokens: DataFrame, keys: Sequence[str] = FILE_KEY, k: int = 20, tracked: int = 10_000
 ) -> DataFrame:
     """The k most frequent words per corpus with estimated counts.
 
-    ``tokens`` has one row per token, or (keys, word, n) rows that stand for
-    n tokens each.  Memory per task is bounded by ``capacity`` counters plus
-    one Arrow batch: rows are sorted by corpus inside each partition (no
-    shuffle), so one summary is open at a time.  Only the summaries (at most
-    ``capacity`` rows per corpus and partition) are shuffled and summed.
+    Each corpus keeps at most ``tracked`` counters, in the map-side step as in
+    the final one.  A corpus with no more distinct words than that gets exact
+    counts; otherwise a count is off by at most about 3 / ``tracked`` of the
+    corpus's tokens.
     """
-    if len(keys) != 1:
-        raise ValueError("approx_top_words takes exactly one key column")
-    key = keys[0]
-    key_type = tokens.schema[key].dataType.simpleString()
-    weight = F.col("n").cast("long") if "n" in tokens.columns else F.lit(1).cast("long")
-    summaries = (
-        tokens.select(key, "word", weight.alias("n"))
-        .sortWithinPartitions(key)
-        .mapInPandas(_misra_gries(key, capacity), f"{key} {key_type}, word string, count long")
-    )
-    estimates = summaries.groupBy(key, "word").agg(F.sum("count").alias("count"))
-    return top_words(estimates, keys, k).select(
-        key, "word", F.col("count").alias("estimated_count")
+    found = tokens.groupBy(*keys).agg(F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("_top"))
+    return found.select(*keys, F.explode("_top").alias("_t")).select(
+        *keys, F.col("_t.item").alias("word"), F.col("_t.count").alias("estimated_count")
     )

@@ -246,6 +246,32 @@ def latest_text_per_uri(spark: SparkSession, base: str) -> DataFrame:
     return X.latest_text_per_uri(read_table(spark, base, "book_texts"))
 
 
+def download_queue(spark: SparkSession, base: str) -> DataFrame:
+    """The texts that must still be downloaded before requests can be compared.
+
+    One row per URL: how many requests wait for it and since when, and how often
+    and when a download of it last failed.  A request waits if both its authors
+    have a book with a plain text, and one of the two texts is not there yet.
+    """
+    r = Resolution(spark, base)
+    downloads = r.table("book_texts")
+    needed = (
+        r.uris.where(F.col("uri").isNotNull()).groupBy("request_id")
+        .agg(F.count("*").alias("_slots"), F.collect_set("uri").alias("_uris")).where(F.col("_slots") == 2)
+        .select("request_id", F.explode("_uris").alias("uri"))
+        .join(X.usable_downloads(downloads).select("uri"), "uri", "left_anti")
+    )
+    waiting = needed.join(r.requests.select("request_id", "submitted_at"), "request_id").groupBy("uri").agg(
+        F.count("*").alias("waiting_requests"), F.min("submitted_at").alias("first_requested_at")
+    )
+    tried = downloads.groupBy("uri").agg(
+        F.count_distinct("fetch_id").alias("_tries"), F.max("fetched_at").alias("last_tried_at")
+    )
+    return waiting.join(tried, "uri", "left").select(
+        "uri", "waiting_requests", "first_requested_at", F.coalesce("_tries", F.lit(0)).cast("long").alias("failed_downloads"), "last_tried_at"
+    )
+
+
 def text_to_lines(spark: SparkSession, base: str) -> DataFrame:
     """Numbered lines of each chosen download."""
     return X.text_to_lines(latest_text_per_uri(spark, base))

@@ -7,12 +7,15 @@ Each function takes a SparkSession and the folder that holds the tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from lexiscope.functions import text as T
 from lexiscope.operators import frequency as freq
 from lexiscope.operators import readability as R
 from lexiscope.operators import sketches
 from lexiscope.operators import tokens as tok
 from lexiscope.plans import profiles
+from lexiscope.sources.storage import reliable_checkpoint
 from lexiscope.sources.tables import distinct_lines, read_table
 
 FILE = ("file_name",)
@@ -205,6 +208,12 @@ def author_profile(spark: SparkSession, base: str) -> DataFrame:
     return profiles.author_profile(_lines(spark, base), read_table(spark, base, "catalog"))
 
 
+def author_keywords(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """The k words that most set each author apart from all other authors together."""
+    counts = profiles.author_word_counts(_lines(spark, base), read_table(spark, base, "catalog"))
+    return freq.keywords(reliable_checkpoint(counts), "author", k)
+
+
 # Estimates for very large corpora.
 
 
@@ -212,28 +221,22 @@ def approx_vocabulary_size(spark: SparkSession, base: str) -> DataFrame:
     """Distinct words per file estimated with a HyperLogLog++ sketch.
 
     Copied lines hold the same words, so lines are read as stored, without
-    the de-duplication shuffle; chunks are made distinct per file first, so
-    the cleaning rules run once per distinct chunk.
+    the de-duplication shuffle; only the sketches are shuffled.
     """
     lines = _lines(spark, base).select("file_name", T.strip_bom("line").alias("line"))
-    return sketches.approx_vocabulary_size(freq.chunk_counted_words(lines, FILE))
+    return sketches.approx_vocabulary_size(tok.tokenize(lines, FILE))
 
 
 def approx_top_words(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
-    """Most frequent words per file from mergeable frequent-item summaries.
-
-    The summaries read (file, word, n) rows of distinct chunks, each standing
-    for n tokens, rather than one row per token.
-    """
-    words = freq.chunk_counted_words(distinct_lines(_lines(spark, base)), FILE)
-    return sketches.approx_top_words(words, FILE, k)
+    """Most frequent words per file from sketches of a fixed number of counters."""
+    return sketches.approx_top_words(profiles.file_tokens(_lines(spark, base)), FILE, k)
 
 
 def approx_word_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Median, 90th and 99th percentile word length per file.
 
-    Read from the per-file length histogram, which has one row per distinct
-    length, so the answer is exact at the cost of the frequency table.
+    Tokens are counted per length, never per word, so the answer is exact and
+    each file keeps one counter for each length that occurs in it.
     """
-    return sketches.length_quantiles_from_histogram(freq.word_length_histogram(_counts(spark, base)))
-
+    lengths = profiles.file_tokens(_lines(spark, base)).groupBy("file_name", F.length("word").alias("word_length"))
+    return sketches.length_quantiles_from_histogram(lengths.agg(F.count("*").alias("tokens")))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiscope.functions import text as T
@@ -21,6 +21,7 @@ from lexiscope.operators import frequency as freq
 from lexiscope.operators import readability as R
 from lexiscope.operators.tokens import tokenize
 from lexiscope.sources.tables import distinct_books, distinct_lines
+from lexiscope.sources.texts import read_text_folder
 
 FILE_KEY = ("file_name",)
 
@@ -94,3 +95,14 @@ def text_profile(
 ) -> DataFrame:
     """One profile row per text (keyed by ``keys``) with at least one token."""
     return R.profile(text_word_counts(texts, keys, stop_words, text_col), keys)
+
+
+def text_folder_profile(
+    spark: SparkSession, paths: str | list[str], stop_words: Iterable[str] | None = None
+) -> DataFrame:
+    """One profile row per text file, with at least one token, of any folder or list of files.
+
+    Files of the same name in different folders have a row each.
+    """
+    keys = ("file_path", "file_name")
+    return R.profile(freq.line_word_counts(read_text_folder(spark, paths), keys, stop_words), keys).drop("file_path")

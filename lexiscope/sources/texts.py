@@ -18,6 +18,11 @@ def _usable() -> F.Column:
     )
 
 
+def usable_downloads(book_texts: DataFrame) -> DataFrame:
+    """The successful downloads that hold a plain text."""
+    return book_texts.where(_usable())
+
+
 def download_quarantine(book_texts: DataFrame) -> DataFrame:
     """(fetch_id, uri, reason) of each download that cannot be used.
 
@@ -45,7 +50,7 @@ def latest_text_per_uri(book_texts: DataFrame) -> DataFrame:
     are dropped, so a losing download's body is never aggregated, and is not
     shuffled at all when the winners are small enough to broadcast.
     """
-    usable = book_texts.where(_usable())
+    usable = usable_downloads(book_texts)
     winners = (
         usable.groupBy("uri")
         .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_w"))
@@ -104,3 +109,17 @@ def read_text_files(spark: SparkSession, folder: str, key: str = "uri") -> DataF
     """
     schema = Ty.StructType(LINE_SCHEMA.fields + [Ty.StructField(key, Ty.StringType(), True)])
     return spark.read.schema(schema).text(folder).select(key, "line")
+
+
+def read_text_folder(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines of ordinary UTF-8 text files: (file_path, file_name, line).
+
+    ``paths`` are files or folders, read with all folders below them.  Lines end
+    at LF, CR or CRLF, and a byte-order mark at the start of a file is dropped.
+    Large files are read by several tasks.  As in all of Spark's file sources,
+    files whose names start with ``_`` or ``.`` are skipped.
+    """
+    lines = spark.read.schema(LINE_SCHEMA).option("recursiveFileLookup", True).text(paths)
+    # Names arrive encoded as in URLs, where a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return lines.select("_metadata.file_path", name.alias("file_name"), "line")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -93,30 +94,22 @@ def test_approx_top_words_bounds(spark, sf01):
     assert est.groupBy("file_name").count().where(F.col("count") > k).count() == 0
 
 
-def test_approx_top_words_small_capacity_still_bounded(spark, sf01):
-    from lexiscope.operators import sketches
-    from lexiscope.plans.profiles import file_tokens
-
-    tokens = file_tokens(spark.read.parquet(f"{sf01}/book_lines.parquet"))
-    est = sketches.approx_top_words(tokens.repartition(5), k=20, capacity=50)
-    _check_undercount(spark, sf01, est)
-    # Weighted rows: one per distinct chunk, standing for n tokens.
-    from lexiscope.operators.frequency import chunk_counted_words
-    from lexiscope.sources.tables import distinct_lines
+def test_approximate_queries_count_no_words_or_chunks(spark, sf01):
+    for query in (Q.approx_vocabulary_size, Q.approx_top_words, Q.approx_word_length_quantiles):
+        plan = query(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+        groups = re.findall(r"Aggregate \[([^\]]*)\]", plan)
+        assert groups and not [g for g in groups if "word#" in g or "chunk#" in g]
 
-    weighted = chunk_counted_words(distinct_lines(spark.read.parquet(f"{sf01}/book_lines.parquet")))
-    _check_undercount(spark, sf01, sketches.approx_top_words(weighted.repartition(7), k=20, capacity=50))
 
+def test_approx_top_words_with_few_counters(spark):
+    from lexiscope.operators import sketches
 
-def _check_undercount(spark, sf01, est):
-    exact = _exact(spark, sf01).select("file_name", "word", "count")
-    n = Q.total_words(spark, sf01)
-    j = est.join(exact, ["file_name", "word"]).join(n, "file_name")
-    # Misra-Gries summaries undercount by at most N / (capacity + 1).
-    assert j.where(
-        (F.col("estimated_count") > F.col("count"))
-        | (F.col("count") - F.col("estimated_count") > F.col("total_words") / 51)
-    ).count() == 0
+    # Made-up corpora: two frequent words among many that occur once, and one with a single word.
+    rows = [("a", "the")] * 300 + [("a", "of")] * 200 + [("a", f"w{i}") for i in range(300)] + [("b", "x")]
+    tokens = spark.createDataFrame(rows, "file_name string, word string").repartition(5)
+    got = sketches.approx_top_words(tokens, k=2, tracked=100).collect()
+    assert [r.word for r in sorted(got, key=lambda r: -r.estimated_count) if r.file_name == "a"] == ["the", "of"]
+    assert [tuple(r) for r in got if r.file_name == "b"] == [("b", "x", 1)]
 
 
 @pytest.mark.parametrize("method", ["histogram", "sketch"])

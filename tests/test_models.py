@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from lexiscope.operators import models as M
@@ -41,5 +42,27 @@ def test_style_clusters_cover_every_profiled_author(spark, sf01):
 def test_style_clusters_choose_k_by_silhouette(spark, sf01):
     clusters = MQ.author_style_clusters(spark, sf01)
     k = clusters.select("cluster").distinct().count()
-    assert 2 <= k <= 8
+    assert k >= 2
     assert clusters.groupBy("author").count().where("count > 1").count() == 0
+
+
+def test_style_clusters_find_all_of_many_styles(spark):
+    # Made-up authors: twelve styles, each with its own bucket of words, of four authors each.
+    def author(i):
+        use = [0.0] * 16
+        use[i // 4], use[15] = 0.98 - i % 4 / 100, 0.02 + i % 4 / 100
+        return f"author {i}", Vectors.dense([1.0, 2.0]), Vectors.dense(use)
+
+    features = spark.createDataFrame([author(i) for i in range(48)], ["author", "profile", "word_use"])
+    styles = {}
+    for r in M.cluster_authors(features).collect():
+        styles.setdefault(int(r.author.split()[1]) // 4, set()).add(r.cluster)
+    assert all(len(c) == 1 for c in styles.values())
+    assert len(set.union(*styles.values())) == 12
+
+
+def test_authors_of_one_style_stay_together(spark):
+    row = lambda name: (name, Vectors.dense([1.0]), Vectors.dense([0.5, 0.5]))
+    for names in (["a"], ["a", "b"], ["a", "b", "c"]):
+        features = spark.createDataFrame([row(n) for n in names], ["author", "profile", "word_use"])
+        assert {r.cluster for r in M.cluster_authors(features).collect()} == {0}
