@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiscope.llm.arrow_text import lines_of, per_row, text_slices, words_of
+from lexiscope.sources.storage import reliable_checkpoint
 
 #: (licence, text): notices as they head files, and the opening terms of licence files.
 TEMPLATES = (
@@ -128,7 +129,7 @@ def license_report(files: DataFrame, path_col: str = "path", text_col: str = "te
     inherit nothing, null texts have no licence of their own, and repeated rows
     are reported as often as they occur.
     """
-    found = licensed(files, path_col, text_col, **options)
+    found = reliable_checkpoint(licensed(files, path_col, text_col, **options))
     parts = F.split("_path", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts) - 1), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
     grants = (
