@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiscope.llm.arrow_text import per_row, text_bytes, text_slices
+from lexiscope.sources.storage import reliable_checkpoint
 
 #: Runs of three bytes are hashed into 2**RUN_BITS counts per language.
 RUN_BITS = 15
@@ -103,6 +104,7 @@ def identified(
         F.coalesce(F.when(declared.isin(langs), declared).when(declared != "", "other"), F.lit("")).alias("_declared"),
         F.regexp_replace(html_col, MARKUP, " ").alias("_text"),
     ).mapInArrow(likelihood, f"_id {kind}, _host string, _declared string, _score array<double>")
+    scored = reliable_checkpoint(scored)
     at = F.array_position("_score", F.array_max("_score")).cast("int")
     labels = F.split("_host", r"\.")
     scored = scored.withColumns({
