@@ -1,8 +1,9 @@
 """Finding licences in files by their likeness to templates, and passing them down directories.
 
-Every line and every whole text is compared with licence templates by the cosine
-of their TF-IDF vectors.  A file without a licence of its own takes the one of the
-nearest directory above it that has a licence file.
+Every line, every whole text and every run of words as long as a template is
+compared with licence templates by the cosine of their TF-IDF vectors.  A file
+that says nothing about its rights takes the licence of the nearest directory
+above it that has a licence file.
 """
 
 from __future__ import annotations
@@ -27,8 +28,13 @@ TEMPLATES = (
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
@@ -40,10 +46,18 @@ TEMPLATES = (
 )
 #: Names of files whose licence holds for their directory and all below it.
 LICENSE_FILE = r"(?i)^(un)?licen[cs]e|^copying|^notice"
+#: The licence of files that reserve all rights and match no template.
+RESERVED = "All rights reserved"
+RESERVES = r"(?i)\ball\s+rights\s+reserved\b|\balle\s+rechte\s+vorbehalten\b|\btous\s+droits\s+r[ée]serv[ée]s|\btodos\s+los\s+derechos\s+reservados\b"
+#: Texts that name a licence, known or not, and texts that leave it to a licence file.
+NAMES_LICENSE = r"(?i)\blicen[cs]ed\s+under\b|\bunder\s+(\S+\s+){0,8}licen[cs]e\b|\bspdx-license-identifier:"
+NAMES_FILE = r"(?i)\b(licen[cs]e|copying)(\.\w+)?\W?\s+file\b|\bfile\s+\W?(licen[cs]e|copying)\b"
 
 
 def _terms(distinct: pa.Array) -> pa.Array:
-    return pc.utf8_trim(pc.utf8_lower(distinct), ".,;:()[]\"'!?*#/")
+    """Words in lower case without outer punctuation; 2, v2 and 2.0 are the same version."""
+    bare = pc.utf8_trim(pc.utf8_lower(distinct), ".,;:()[]{}<>\"'`!?*#/\\|-=_~+%")
+    return pc.replace_substring_regex(bare, r"^v?(\d+(?:\.[1-9]\d*)?)(?:\.0)?$", r"\1")
 
 
 class Matcher:
@@ -56,19 +70,28 @@ class Matcher:
         self.words = pc.unique(terms)
         self.counts = np.zeros((len(self.words), len(templates)))
         np.add.at(self.counts, (pc.index_in(terms, self.words).to_numpy()[words.codes], words.rows), 1)
-        self.weights = np.ones(len(self.words) + 1)
+        self.sizes = self.counts.sum(axis=0).astype(int)
+        #: The place of each template's version number, or -1.
+        number = pc.match_substring_regex(self.words, r"^\d+(\.\d+)?$").to_numpy(zero_copy_only=False)
+        self.versions = [next(iter(np.flatnonzero(number & (c > 0))), -1) for c in self.counts.T]
+        self.weigh(0, np.zeros(len(self.words)))
 
     def weigh(self, documents: int, holding: np.ndarray) -> None:
         """Sets the words' weights from the number of documents that hold each."""
         self.weights = np.log((documents + 1) / (np.append(holding, 0) + 1)) + 1
+        vectors = self.counts * self.weights[:-1, None]
+        self.vectors = np.vstack([vectors / np.linalg.norm(vectors, axis=0), np.zeros(len(self.names))])
 
     def places(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """(row, place) of each word; words of no template have the last place."""
+        """(row, place) of each word with more than punctuation; words of no template have the last place."""
         words = words_of(texts)
-        return words.rows, pc.fill_null(pc.index_in(_terms(words.distinct), self.words), len(self.words)).to_numpy()[words.codes]
+        terms = _terms(words.distinct)
+        places = pc.fill_null(pc.index_in(terms, self.words), len(self.words)).to_numpy()[words.codes]
+        spoken = pc.not_equal(terms, "").to_numpy(zero_copy_only=False)[words.codes]
+        return words.rows[spoken], places[spoken]
 
     def best(self, rows: np.ndarray, places: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """The most similar template of each row, and the cosine."""
+        """The most similar template of each row, and the cosine; a template with a version needs a row that names it."""
         wide = len(self.words) + 1
         other = places == wide - 1
         keys, counts = np.unique(rows[~other] * wide + places[~other], return_counts=True)
@@ -76,17 +99,43 @@ class Matcher:
         value = counts * self.weights[place]
         # Words of no template count as different from one another.
         length = np.sqrt(per_row(row, n, value**2) + per_row(rows[other], n) * self.weights[-1] ** 2)
-        vectors = self.counts * self.weights[:-1, None]
-        vectors /= np.linalg.norm(vectors, axis=0)
-        score = np.stack([per_row(row, n, value * v[place]) for v in vectors.T], axis=1) / np.maximum(length, 1e-9)[:, None]
+        score = np.stack([per_row(row, n, value * v[place]) for v in self.vectors.T], axis=1) / np.maximum(length, 1e-9)[:, None]
+        for version in set(self.versions) - {-1}:
+            unnamed = per_row(row[place == version], n) == 0
+            score[np.ix_(unnamed, np.equal(self.versions, version))] = 0
         return score.argmax(axis=1), score.max(axis=1, initial=0)
 
+    def best_runs(self, rows: np.ndarray, places: np.ndarray, n: int, least: float) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(rows, templates, cosines) of all runs of words that are as long as a template and may reach ``least`` with it.
+
+        A cosine is at most the length of the template's part in the words that
+        the text has, so few texts have to be searched.
+        """
+        wide = len(self.words) + 1
+        keys = np.unique(rows[places < wide - 1] * wide + places[places < wide - 1])
+        found = []
+        for t, size in enumerate(self.sizes):
+            held = per_row(keys // wide, n, self.vectors[keys % wide, t] ** 2) >= least**2 - 1e-9
+            among = np.flatnonzero(held[rows]) if held.any() else ()
+            if len(among) < size:
+                continue
+            row, place = rows[among], places[among]
+            weight = self.weights[place]
+            product, square = (np.r_[0, np.cumsum(x)] for x in (weight * self.vectors[place, t], weight**2))
+            near = (product[size:] - product[:-size]) >= least * np.sqrt(square[size:] - square[:-size]) - 1e-6
+            start = np.flatnonzero(near & (row[size - 1 :] == row[: len(row) - size + 1]))
+            run = place[start[:, None] + np.arange(size)].ravel()
+            found.append((row[start], *self.best(np.repeat(np.arange(len(start)), size), run, len(start))))
+        return found
+
 
 def licensed(files: DataFrame, path_col: str, text_col: str, templates=TEMPLATES, least: float = 0.8) -> DataFrame:
-    """One row per row of ``files``: ``_path``, and ``own`` and ``similarity`` of its likest template.
+    """One row per row of ``files``: ``_path``, ``own`` and ``similarity`` of its likest template, and ``stated``.
 
-    ``own`` is null below a cosine of ``least``.  Words weigh by how few of all
-    files hold them, counted in a first pass.
+    ``own`` is null below a cosine of ``least``, unless the text reserves all
+    rights.  ``stated`` tells whether the text settles its rights itself, be it by
+    a licence of no template.  Words weigh by how few of all files hold them,
+    counted in a first pass.
     """
     matcher = Matcher(templates)
 
@@ -111,21 +160,27 @@ def licensed(files: DataFrame, path_col: str, text_col: str, templates=TEMPLATES
                 lines = lines_of(texts)
                 rows, places = matcher.places(lines.distinct)
                 line_best, line_score = matcher.best(rows, places, len(lines.distinct))
-                best, score = matcher.best(*matcher.places(texts), n)
-                order = np.argsort(line_score[lines.codes], kind="stable")
-                top, value = np.zeros(n, np.int64), np.full(n, -1.0)
-                top[lines.rows[order]], value[lines.rows[order]] = line_best[lines.codes[order]], line_score[lines.codes[order]]
-                best, score = np.where(value > score, top, best), np.maximum(value, score)
-                names = pa.array([matcher.names[b] if s >= least else None for b, s in zip(best, score)], pa.string())
-                yield pa.RecordBatch.from_arrays([part.column(path_col), names, pa.array(score)], ["_path", "own", "similarity"])
+                words = matcher.places(texts)
+                found = [(lines.rows, line_best[lines.codes], line_score[lines.codes]), *matcher.best_runs(*words, n, least), (np.arange(n), *matcher.best(*words, n))]
+                row, template, cosine = (np.concatenate(x) for x in zip(*found))
+                order = np.argsort(cosine, kind="stable")
+                best, score = np.zeros(n, np.int64), np.zeros(n)
+                best[row[order]], score[row[order]] = template[order], cosine[order]
+                says = lambda pattern: pc.fill_null(pc.match_substring_regex(texts, pattern), False)
+                known, reserved = pa.array(score >= least), says(RESERVES)
+                names = pc.if_else(known, pa.array(matcher.names).take(pa.array(best)), pc.if_else(reserved, RESERVED, pa.scalar(None, pa.string())))
+                stated = pc.or_(pc.or_(known, reserved), pc.and_not(says(NAMES_LICENSE), says(NAMES_FILE)))
+                yield pa.RecordBatch.from_arrays([part.column(path_col), names, pa.array(score), stated], ["_path", "own", "similarity", "stated"])
 
-    return files.select(path_col, text_col).mapInArrow(match, "_path string, own string, similarity double")
+    return files.select(path_col, text_col).mapInArrow(match, "_path string, own string, similarity double, stated boolean")
 
 
 def license_report(files: DataFrame, path_col: str = "path", text_col: str = "text", **options) -> DataFrame:
     """One row per file: ``path``, its ``license``, the ``similarity`` of its own, and the licence file it is ``inherited_from``.
 
-    A directory with several licence files takes the first by name.  Null paths
+    A directory with several licence files takes the first by name, and one that
+    reserves all rights only if there is no other.  Files that settle their rights
+    themselves inherit nothing, even if their licence is unknown.  Null paths
     inherit nothing, null texts have no licence of their own, and repeated rows
     are reported as often as they occur.
     """
@@ -135,11 +190,11 @@ def license_report(files: DataFrame, path_col: str = "path", text_col: str = "te
     grants = (
         found.filter(F.col("own").isNotNull() & F.element_at(parts, -1).rlike(LICENSE_FILE))
         .groupBy(F.element_at(above, -1).alias("_dir"))
-        .agg(F.min(F.struct("_path", "own")).alias("_grant"))
+        .agg(F.min(F.struct((F.col("own") == RESERVED).alias("reserved"), "_path", "own")).alias("_grant"))
     )
     # Directories are far fewer than files, so each looks for its nearest licence once.
     nearest = (
-        found.filter(F.col("own").isNull() & F.col("_path").isNotNull())
+        found.filter(~F.col("stated") & F.col("_path").isNotNull())
         .select(F.element_at(above, -1).alias("_of"), above.alias("_above")).distinct()
         .select("_of", F.explode("_above").alias("_dir"))
         .join(grants, "_dir")
@@ -147,6 +202,6 @@ def license_report(files: DataFrame, path_col: str = "path", text_col: str = "te
         .agg(F.max(F.struct(F.length("_dir").alias("depth"), "_grant")).alias("_near"))
         .select("_of", "_near._grant")
     )
-    return found.join(nearest, F.col("own").isNull() & (F.element_at(above, -1) == F.col("_of")), "left").select(
+    return found.join(nearest, ~F.col("stated") & (F.element_at(above, -1) == F.col("_of")), "left").select(
         F.col("_path").alias("path"), F.coalesce("own", "_grant.own").alias("license"), "similarity", F.col("_grant._path").alias("inherited_from")
     )

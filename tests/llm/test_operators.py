@@ -153,6 +153,30 @@ def test_licences_come_from_the_nearest_directory(spark):
     assert {x["path"]: x["license"] for x in found} == {"a/LICENSE": "MIT", "a/b/COPYING": "CC-BY-NC-4.0", "a/b/c/x": "CC-BY-NC-4.0", "a/y": "MIT", "z": None, None: None}
 
 
+def test_rights_statements_of_files_are_their_own(spark):
+    # Made up: notices as they head source files, wrapped and behind comment signs.
+    notice = (
+        "/*\n * Copyright (C) 2019 Some Body\n *\n * This program is free software{0} you can redistribute it and/or modify\n * it under the terms of the GNU "
+        "General Public License as published by\n * the Free Software Foundation{1} either version {2} of the License, or\n * (at your option) any later version.\n */\nint x;\n"
+    )
+    bsd = "Copyright 2020 Some Body. All rights reserved.\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met"
+    texts = {
+        "LICENSE": ("Released under the MIT License.", "MIT"),
+        "plain": ("int main", "MIT"),
+        "pointer": ("Licensed under the terms in the LICENSE file.", "MIT"),
+        "reserved": (prose(1, 300) + "\nAll rights reserved.", "All rights reserved"),
+        "holder": ("Copyright 2020 Some Body. All rights reserved.\n" + prose(2, 300), "All rights reserved"),
+        "gpl3": (notice.format(":", ",", 3) + prose(3, 300), "GPL-3.0"),
+        "gpl2": (notice.format(";", ";", 2) + prose(4, 300), "GPL-2.0"),
+        "gpl2line": (" ".join(notice.format(";", ";", 2).replace("*", "").split()), "GPL-2.0"),
+        "bsd": (bsd + "\n" + prose(5, 300), "BSD-3-Clause"),
+        "unknown": ("This work is licensed under the GNU General Public License, version 7.", None),
+    }
+    files = spark.createDataFrame([(f"a/{name}", text) for name, (text, _) in texts.items()], "path string, text string")
+    found = {x["path"][2:]: x["license"] for x in license_scan.license_report(files).collect()}
+    assert found == {name: license for name, (_, license) in texts.items()}
+
+
 def test_page_language_follows_text_and_host(spark):
     english, german = "the river and the stone were in the field ", "der fluss und die steine waren auf dem feld "
     docs = spark.createDataFrame([(english * 9, "en"), (german * 9, "de"), (None, "de"), ("x", None)], "text string, lang string")
