@@ -1,9 +1,10 @@
 """Packing tokenised documents into training sequences of a fixed length, by best-two-fit.
 
-Each task reads its documents once, cuts them into tokens and packs them
-there and then: nothing is shuffled, no task waits for another, and a task
-that is lost is simply run again with the same result.  Memory holds the
-waiting pieces only (each shorter than a sequence), never whole inputs.
+Each task reads its documents once, cuts them into tokens and packs what fills
+whole sequences.  The pieces left over by all tasks are then mixed evenly and
+packed again, so that long and short ones meet wherever they were stored.
+Memory holds the waiting pieces only (each shorter than a sequence), never
+whole inputs.
 """
 
 from __future__ import annotations
@@ -13,10 +14,14 @@ import re
 from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lexiscope.sources.storage import scratch_path
 
 #: Splits texts into the units that byte-level pair merges work on.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -107,6 +112,70 @@ def best_two_fit(lengths: list[int], capacity: int) -> Iterator[list[int]]:
         yield items
 
 
+def pieces(doc: int, ids: array, capacity: int) -> Iterator[tuple]:
+    """A document's ``piece``, ``start``, ``length`` and ``ids``; all pieces but the first are full."""
+    cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
+    for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
+        yield doc, piece, start, end - start, ids[start:end].tobytes()
+
+
+def placed(items: Iterator[tuple], next_id: int, capacity: int, pool: int, gaps: bool = True) -> Iterator[tuple]:
+    """``items`` with their ``sequence_id``, counted from ``next_id``, and ``offset``.
+
+    Up to ``pool`` items wait at a time.  When more come, full sequences leave,
+    and if over half of the pool remains, the fullest others too.  Without
+    ``gaps``, items of sequences that are not full come out with a null
+    ``sequence_id`` and a number of their own as ``offset``.
+    """
+    waiting: list[tuple] = []
+
+    def place(chosen: list[tuple]) -> Iterator[tuple]:
+        nonlocal next_id
+        offset, full = 0, sum(item[3] for item in chosen) == capacity
+        for item in chosen:
+            if full or gaps:
+                yield (*item, next_id, offset)
+                offset += item[3]
+            else:
+                yield (*item, None, next_id)
+                next_id += 1
+        next_id += 1
+
+    def drain(last: bool) -> Iterator[tuple]:
+        bins = list(best_two_fit([item[3] for item in waiting], capacity))
+        filled = [sum(waiting[i][3] for i in b) for b in bins]
+        rest, left = [], len(waiting)
+        for b in sorted(range(len(bins)), key=lambda b: -filled[b]):
+            chosen = [waiting[i] for i in bins[b]]
+            if last or filled[b] == capacity or left > pool // 2:
+                yield from place(chosen)
+                left -= len(chosen)
+            else:
+                rest += chosen
+        waiting[:] = rest
+
+    for item in items:
+        if item[3] == capacity:
+            yield from place([item])
+        else:
+            waiting.append(item)
+        if len(waiting) >= pool:
+            yield from drain(last=False)
+    yield from drain(last=True)
+
+
+def _batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    names = [f.split()[0] for f in PACKED.split(", ")]
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
+    while part := list(islice(rows, 4096)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*part), types)], names)
+
+
+def _definition(tokenizer_json: str) -> str:
+    with open(tokenizer_json, encoding="utf-8") as file:
+        return file.read()
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_json: str,
@@ -127,63 +196,29 @@ def pack_documents(
     (``sequence_id``, ``offset``).  Repeated rows are packed as often as they
     occur; other columns are ignored.
 
-    Up to ``pool`` pieces wait in a task at a time.  When more come, the
-    sequences that are full leave and all other pieces go on waiting (at least
-    half of the pool leaves, the fullest sequences first), so only the last
-    sequences of each task can have gaps.
+    Up to ``pool`` pieces wait in a task at a time.  The first pass is written
+    to the shared checkpoint folder; what fills no sequence there is dealt out
+    anew in random order, so each task of the second pass packs a fair sample.
     """
-    with open(tokenizer_json, encoding="utf-8") as file:
-        definition = file.read()
-    names = [f.split()[0] for f in PACKED.split(", ")]
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
+    definition = _definition(tokenizer_json)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = byte_level_encoder(definition)
-        next_id = TaskContext.get().partitionId() << 40
-        waiting: list[tuple] = []
-        out: list[tuple] = []
-
-        def place(items: list[tuple]) -> None:
-            nonlocal next_id
-            offset = 0
-            for item in items:
-                out.append((*item, next_id, offset))
-                offset += item[3]
-            next_id += 1
-
-        def drain(last: bool) -> None:
-            bins = list(best_two_fit([item[3] for item in waiting], capacity))
-            filled = [sum(waiting[i][3] for i in b) for b in bins]
-            order = sorted(range(len(bins)), key=lambda b: -filled[b])
-            rest, left = [], len(waiting)
-            for b in order:
-                if last or filled[b] == capacity or left > pool // 2:
-                    place([waiting[i] for i in bins[b]])
-                    left -= len(bins[b])
-                else:
-                    rest += [waiting[i] for i in bins[b]]
-            waiting[:] = rest
-
-        def ready() -> pa.RecordBatch:
-            batch = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
-            out.clear()
-            return batch
-
-        for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = array("I", encode(text.as_py() or ""))
-                ids.append(end_id)
-                first = (len(ids) - 1) % capacity + 1
-                cuts = [0, *range(first, len(ids) + 1, capacity)]
-                for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
-                    item = (doc, piece, start, end - start, ids[start:end].tobytes())
-                    place([item]) if end - start == capacity else waiting.append(item)
-                if len(waiting) >= pool:
-                    drain(last=False)
-                if len(out) >= 4096:
-                    yield ready()
-        drain(last=True)
-        while out:
-            yield ready()
-
-    return docs.select(id_col, text_col).mapInArrow(pack, PACKED)
+        items = (
+            item
+            for batch in batches
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1))
+            for item in pieces(doc, array("I", [*encode(text.as_py() or ""), end_id]), capacity)
+        )
+        yield from _batches(placed(items, TaskContext.get().partitionId() << 40, capacity, pool, gaps=False))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items = (item for batch in batches for item in zip(*(c.to_pylist() for c in batch.columns[:5])))
+        yield from _batches(placed(items, 1 << 62 | TaskContext.get().partitionId() << 40, capacity, pool))
+
+    path = scratch_path(docs.sparkSession, "packing")
+    docs.select(id_col, text_col).mapInArrow(fill, PACKED).write.option("compression", "zstd").parquet(path)
+    first = docs.sparkSession.read.schema(PACKED).parquet(path)
+    mixed = F.xxhash64("offset")
+    rest = first.filter("sequence_id is null").repartition(mixed).sortWithinPartitions(mixed)
+    return first.filter("sequence_id is not null").union(rest.mapInArrow(finish, PACKED))

@@ -124,6 +124,18 @@ def test_packed_sequences_read_back(spark):
         assert docs[i] == b"".join(n.to_bytes(4, "little") for n in ids)
 
 
+def test_long_and_short_documents_share_sequences(spark):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # Stored by length: the first half of the partitions has the long documents, the second the short ones.
+    docs = spark.range(400, numPartitions=4).select(F.col("id").alias("doc_id"), F.expr("repeat(' the', if(id < 200, 1099, 947))").alias("text"))
+    for pool in (16384, 50):
+        rows = sequence_packing.pack_documents(docs, path, pool=pool).collect()
+        assert sorted(x["doc_id"] for x in rows) == list(range(400))
+        assert len({x["sequence_id"] for x in rows}) <= 240
+
+
 def test_mix_meets_its_targets(spark):
     texts = [prose(i, 20 + i % 50) for i in range(600)] + [None, ""]
     rows = source_mixing.mix_report(frame(spark, texts)).collect()
