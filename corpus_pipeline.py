@@ -14,6 +14,9 @@ from lexiscope.llm import line_runs, near_duplicates, quality_rules, queries, se
 from lexiscope.sources.storage import scratch_path
 from lexiscope.sources.tables import read_table
 
+#: Documents that are packed together; fewer keep the training order more closely, but leave more gaps.
+ORDERED_ROWS = 1024
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
@@ -38,8 +41,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids in training sequences of 2048 tokens, one row per piece of a document."""
-    return sequence_packing.pack_documents(docs, queries.tokenizer_file())
+    """Token ids in training sequences of 2048 tokens, one row per piece of a document.
+
+    ``docs`` must come straight from files, as their places there are the training
+    order: Spark itself reads the largest files first.  ``sequence_id`` ascends in
+    this order, from one range of ``ORDERED_ROWS`` documents to the next.
+    """
+    file = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    place = file * (1 << 20) + F.floor(F.col("_metadata.row_index") / ORDERED_ROWS)
+    return sequence_packing.pack_in_order(docs, queries.tokenizer_file(), place)
 
 
 STAGES = [

@@ -14,7 +14,7 @@ import re
 from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import islice
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -222,3 +222,37 @@ def pack_documents(
     mixed = F.xxhash64("offset")
     rest = first.filter("sequence_id is null").repartition(mixed).sortWithinPartitions(mixed)
     return first.filter("sequence_id is not null").union(rest.mapInArrow(finish, PACKED))
+
+
+def pack_in_order(
+    docs: DataFrame,
+    tokenizer_json: str,
+    range_number: F.Column,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    capacity: int = 2048,
+    end_id: int = 0,
+    pool: int = 16384,
+) -> DataFrame:
+    """Packs documents like :func:`pack_documents`, but only with others of the same range of a training order.
+
+    ``range_number`` (0 to 2**40 - 1) ascends in that order, and so do the
+    ``sequence_id`` of the ranges.  A range is packed by one task, so it should
+    hold some thousand documents, no more than ``pool``.
+    """
+    definition = _definition(tokenizer_json)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = byte_level_encoder(definition)
+        rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)))
+        yield from _batches(
+            item
+            for number, members in groupby(rows, key=lambda row: row[0])
+            for item in placed(
+                (item for _, doc, text in members for item in pieces(doc, array("I", [*encode(text.as_py() or ""), end_id]), capacity)),
+                number << 23, capacity, pool,
+            )
+        )
+
+    ranged = docs.select(range_number.alias("_range"), F.col(id_col), F.col(text_col))
+    return ranged.repartition("_range").sortWithinPartitions("_range").mapInArrow(pack, PACKED)

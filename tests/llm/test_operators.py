@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lexiscope.llm import (
     chat_format, knn_join, language_id, license_scan, line_runs, near_duplicates, quality_network, quality_rules, sequence_packing,
     source_mixing,
@@ -136,6 +137,20 @@ def test_long_and_short_documents_share_sequences(spark):
         assert len({x["sequence_id"] for x in rows}) <= 240
 
 
+def test_sequences_follow_the_training_order(spark, scratch_dir):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    # Later files are larger, so Spark reads them first.
+    texts = [prose(i, 5 + i // 20) for i in range(4000)]
+    frame(spark, texts).repartitionByRange(3, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{scratch_dir}/mixed")
+    docs = spark.read.parquet(f"{scratch_dir}/mixed")
+    place = {x["doc_id"]: (x["file_name"], x["row_index"] // corpus_pipeline.ORDERED_ROWS) for x in docs.select("doc_id", "_metadata.file_name", "_metadata.row_index").collect()}
+    rows = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert sorted(x["doc_id"] for x in rows) == list(range(4000))
+    places = [place[x["doc_id"]] for x in sorted(rows, key=lambda x: x["sequence_id"])]
+    assert places == sorted(places) and len(set(places)) > 3
+
+
 def test_mix_meets_its_targets(spark):
     texts = [prose(i, 20 + i % 50) for i in range(600)] + [None, ""]
     rows = source_mixing.mix_report(frame(spark, texts)).collect()
