@@ -54,6 +54,8 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     order = Window.partitionBy("_doc").orderBy("_at")
     sequences = (
         lines.join(common, "_id")
+        # Repeated rows of a document hold every line again.
+        .withColumn("_before", F.lag("_at").over(order)).filter("_before is null or _before <> _at")
         .withColumns({"_upto": F.sum("_words").over(order), "_marks": F.sum("_mark").over(order)})
         .groupBy("_doc")
         .agg(F.array_sort(F.collect_list(F.struct("_at", "_line", "_id", "_words", "_upto", "_mark", "_marks"))).alias("s"))

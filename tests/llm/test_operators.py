@@ -78,6 +78,13 @@ def test_line_runs_keep_the_first_place(spark):
     assert line_runs.without_repeated_runs(frame(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_line_runs_in_repeated_rows(spark):
+    run = "\n".join(prose(50 + i, 15) for i in range(5))
+    docs = frame(spark, [f"start\n{run}\nend", f"other\n{run}\nlast", "x"])
+    rows = line_runs.without_repeated_runs(docs.union(docs)).collect()
+    assert sorted((r["doc_id"], r["_deleted"]) for r in rows) == [(0, 0), (0, 0), (1, 5), (1, 5), (2, 0), (2, 0)]
+
+
 def test_text_statistics_equal_plain_python(spark):
     r = random.Random(3)
     texts = list(ODD) + ["\n".join(" ".join(r.choice("ab# |c%") for _ in range(r.randrange(9))) for _ in range(12)) for _ in range(40)]
