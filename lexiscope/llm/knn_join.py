@@ -36,6 +36,13 @@ def matrix(vectors, width: int) -> np.ndarray:
     return out
 
 
+def distinct(rows: pd.DataFrame) -> pd.DataFrame:
+    """``rows`` without those that repeat another's ``_id`` and ``_vector``."""
+    if rows["_id"].is_unique:
+        return rows
+    return rows[~pd.DataFrame({"id": rows["_id"], "vector": rows["_vector"].map(tuple)}).duplicated()]
+
+
 def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Exact inner products of all rows of ``a`` and ``b``, in floating point where that is exact."""
     most = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * a.shape[1]
@@ -76,7 +83,7 @@ def top_matches(
 
     Components count as floor(``scale`` * x).  Every row but the query's own id
     is a candidate; equal scores go to the smaller id; queries with fewer
-    candidates get them all.  Returns ``query_id``, ``rank`` (from 1), ``vec_id``
+    candidates get them all.  Rows with the same id and vector count as one.  Returns ``query_id``, ``rank`` (from 1), ``vec_id``
     and ``score``.  Rows without a usable vector take no part; an empty table
     gives no rows; other columns are ignored.
 
@@ -89,7 +96,7 @@ def top_matches(
     if not queries or not width:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
 
-    sample = rows.orderBy(F.xxhash64("_id", F.lit("pivot")), "_id").limit(pivots * (k + 2)).toPandas()
+    sample = rows.orderBy(F.xxhash64("_id", F.lit("pivot")), "_id").limit(pivots * (k + 2)).toPandas().pipe(distinct)
     sampled, sampled_ids = matrix(sample["_vector"], width).astype(float), sample["_id"].to_numpy()
     lengths = np.linalg.norm(sampled, axis=1, keepdims=True)
     units = np.divide(sampled, lengths, out=np.zeros_like(sampled), where=lengths > 0)[:pivots]
@@ -147,14 +154,15 @@ def top_matches(
     def solve(queries: pd.DataFrame, data: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(data):
             return pd.DataFrame({c: np.empty(0, np.int64) for c in ("query_id", "vec_id", "score")})
-        data = data.sort_values("_id")
+        # Equal rows always meet here, as cell and block follow from vector and id.
+        queries, data = distinct(queries), distinct(data).sort_values("_id")
         ids, found = data["_id"].to_numpy(), []
         candidates = matrix(data["_vector"], width)
         for start in range(0, len(queries), 256):
             some = queries.iloc[start : start + 256]
             scores = products(matrix(some["_vector"], width), candidates)
-            # One more than k, as the query itself may be among them.
-            at = best(scores, ids, k + 1)
+            scores[some["_id"].to_numpy()[:, None] == ids] = -np.iinfo(np.int64).max
+            at = best(scores, ids, k)
             own = np.repeat(some["_id"].to_numpy(), at.shape[1])
             found.append(np.stack([own, ids[at].ravel(), np.take_along_axis(scores, at, axis=1).ravel()], axis=1))
         out = pd.DataFrame(np.concatenate(found), columns=["query_id", "vec_id", "score"])

@@ -42,6 +42,9 @@ def test_nearest_neighbours_equal_brute_force(spark):
         want |= {(q, rank, i, -s) for rank, (s, i) in enumerate(scores, 1)}
     found = knn_join.top_matches(table, F.col("vec_id") % 50 == 0, pivots=4, block_rows=60)
     assert {tuple(x) for x in found.collect()} == want
+    repeated = table.union(table.filter("vec_id % 50 = 0 or vec_id % 7 = 0")).union(table.filter("vec_id = 0"))
+    found = knn_join.top_matches(repeated, F.col("vec_id") % 50 == 0, pivots=4, block_rows=60).collect()
+    assert len(found) == len(want) and {tuple(x) for x in found} == want
     assert knn_join.top_matches(table.limit(0), F.lit(True)).count() == 0
 
 
