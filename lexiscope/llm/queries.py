@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiscope.llm import (
-    knn_join, language_id, line_runs, near_duplicates, quality_network, quality_rules, sequence_packing, source_mixing,
+    knn_join, language_id, line_runs, multi_index, near_duplicates, quality_network, quality_rules, sequence_packing,
+    source_mixing,
 )
 from lexiscope.sources.tables import read_table
 
@@ -65,3 +66,8 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every web page, from its text, its markup and its host."""
     return language_id.identified(read_table(spark, sf_dir, "pages"), read_table(spark, sf_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """About the ten vectors at the smallest distance from each hundredth vector."""
+    return multi_index.nearest_rows(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 100 == 0)
