@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiscope.functions import text as T
+from lexiscope.operators.reading_order import with_previous
+from lexiscope.sources.storage import reliable_checkpoint
 from lexiscope.sources.tables import distinct_books
 
 PAIR_KEY = ("request_id", "slot")
@@ -33,15 +35,18 @@ STATUS_COMPLETE = "complete"
 STATUS_PARTIAL = "partial"
 STATUS_NOT_FOUND = "not_found"
 PLAIN_TEXT = "text/plain"
+#: A request names two authors by a first and a last name each.
+PAIR_TOKENS = 4
+
+
+def request_words(line: Column | str) -> Column:
+    """The white-space-separated pieces of a request line; a NULL line has none."""
+    return F.coalesce(T.whitespace_tokens(line), F.array().cast("array<string>"))
 
 
 def request_tokens(requests: DataFrame) -> DataFrame:
     """(request_id, tokens, n_tokens): white-space-separated pieces of each line."""
-    toks = T.whitespace_tokens(F.col("line"))
-    return requests.select(
-        "request_id",
-        F.coalesce(toks, F.array().cast("array<string>")).alias("tokens"),
-    ).withColumn("n_tokens", F.size("tokens"))
+    return requests.select("request_id", request_words("line").alias("tokens")).withColumn("n_tokens", F.size("tokens"))
 
 
 def _drop_last_char(c: Column) -> Column:
@@ -61,7 +66,7 @@ def parse_author_pairs(requests: DataFrame) -> DataFrame:
     )
     return (
         request_tokens(requests)
-        .where(F.col("n_tokens") == 4)
+        .where(F.col("n_tokens") == PAIR_TOKENS)
         .select("request_id", F.inline(pairs))
     )
 
@@ -208,9 +213,11 @@ def resolve(pairs: DataFrame, validated: DataFrame) -> DataFrame:
     """Each typed author's book: valid tier-1 hit, else valid tier-2 hit.
 
     ``validated`` is keyed by (tier, first, last); both slots of every pair
-    are reported.  book_id and title are NULL for not_found.
+    are reported.  book_id and title are NULL for not_found.  The hits are stored
+    before the join: read from an aggregate by the same key, they would keep Spark
+    from splitting the requests for a popular author over tasks.
     """
-    best = _lowest_tier(validated, AUTHOR_KEY, ("book_id", "title"))
+    best = reliable_checkpoint(_lowest_tier(validated, AUTHOR_KEY, ("book_id", "title")))
     return pairs.join(best, list(AUTHOR_KEY), "left").select(
         "request_id", "slot", "first", "last", _status(F.col("_hit.tier")).alias("status"), "_hit.book_id", "_hit.title"
     )
@@ -219,8 +226,7 @@ def resolve(pairs: DataFrame, validated: DataFrame) -> DataFrame:
 def _lowest_tier(results: DataFrame, keys, columns) -> DataFrame:
     """Per key, ``_hit``: the valid result of the lowest tier.
 
-    With one row per key, a single join brings hits back to the requests, and
-    adaptive execution can split a popular author's requests in it.
+    With one row per key, a single join brings hits back to the requests.
     """
     hit = F.struct("tier", *columns)
     return results.where(F.col("valid") & F.col("book_id").isNotNull()).groupBy(*keys).agg(F.min_by(hit, "tier").alias("_hit"))
@@ -258,6 +264,28 @@ def plain_text_uri(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
     return found.join(formats, "book_id", "left").select("request_id", "slot", "book_id", "uri")
 
 
+def catalog_at_request(chosen: DataFrame, records: DataFrame) -> DataFrame:
+    """Each chosen book's catalogue record as the latest response before the request gave it.
+
+    ``chosen`` holds request_id, slot, book_id and submitted_at; ``records`` are parsed
+    results with their ``fetched_at``.  Ties go to the larger response_id, then the
+    smaller position.  Books not seen by then have NULLs.
+
+    Requests and records are put in one order of book and time, and cut into ranges
+    of it, so that a popular book is spread over many tasks.
+    """
+    record = F.struct(F.col("fetched_at").alias("seen_at"), "response_id", "title", F.try_element_at("formats", F.lit(PLAIN_TEXT)).alias("uri"), "download_count")
+    order = ["_time", "_asks", "_response", "_place"]
+    seen = records.select("book_id", F.col("fetched_at").alias("_time"), F.lit(False).alias("_asks"), F.col("response_id").alias("_response"), (-F.col("position")).alias("_place"), record.alias("_record"))
+    asked = chosen.select("book_id", F.col("submitted_at").alias("_time"), F.lit(True).alias("_asks"), F.col("request_id").alias("_response"), F.col("slot").alias("_place"))
+    events = seen.unionByName(asked, allowMissingColumns=True).repartitionByRange("book_id", *order).withColumn("_range", F.spark_partition_id())
+    found = with_previous(reliable_checkpoint(events), ["book_id"], F.col("_range"), order, "_record", "_known")
+    return found.filter("_asks").select(
+        F.col("_response").alias("request_id"), F.col("_place").alias("slot"), "book_id",
+        "_known.seen_at", "_known.response_id", "_known.title", "_known.uri", "_known.download_count",
+    )
+
+
 def complete_pairs(attached: DataFrame) -> DataFrame:
     """Request ids with a text for both slot 0 and slot 1."""
     return (
@@ -284,7 +312,7 @@ def request_rejections(
     )
     reason = (
         F.when(F.col("n_tokens") == 0, F.lit("no_input"))
-        .when(F.col("n_tokens") != 4, F.lit("token_count"))
+        .when(F.col("n_tokens") != PAIR_TOKENS, F.lit("token_count"))
         .when(F.col("_missing") == 1, F.lit("not_found"))
         .otherwise(F.lit("no_text"))
     )

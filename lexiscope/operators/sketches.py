@@ -84,3 +84,31 @@ def approx_top_words(
     return found.select(*keys, F.explode("_top").alias("_t")).select(
         *keys, F.col("_t.item").alias("word"), F.col("_t.count").alias("estimated_count")
     )
+
+
+def vocabulary_summaries(tokens: DataFrame, key: str = "book_id", log2_buckets: int = 14) -> DataFrame:
+    """(key, total_words, vocabulary): one summary per book that can be merged with others.
+
+    The sketch has a standard error of about 0.8% with 2**14 buckets, however many
+    summaries are merged, and takes 16 KB at most.
+    """
+    return tokens.groupBy(key).agg(F.count("*").alias("total_words"), F.hll_sketch_agg("word", F.lit(log2_buckets)).alias("vocabulary"))
+
+
+def vocabulary_by_group(summaries: DataFrame, books: DataFrame) -> DataFrame:
+    """Tokens and estimated distinct words of every subject and language, of each alone, and of all books.
+
+    ``books`` holds book_id once, with its ``subjects`` and ``languages``.  NULL in the result
+    stands for all; NULL elements don't count.  A book counts once in each group.
+    """
+    names = lambda c: F.array_distinct(F.array_compact(F.coalesce(c, F.array().cast("array<string>"))))
+    pair = lambda subject, language: F.struct(subject.alias("subject"), language.alias("language"))
+    every = F.lit(None).cast("string")
+    with_all = lambda c: F.concat(names(c), F.array(every))
+    groups = F.flatten(F.transform(with_all("subjects"), lambda s: F.transform(with_all("languages"), lambda l: pair(s, l))))
+    return (
+        summaries.join(books.select("book_id", groups.alias("_groups")), "book_id")
+        .select("total_words", "vocabulary", F.inline("_groups"))
+        .groupBy("subject", "language")
+        .agg(F.sum("total_words").alias("total_words"), F.hll_sketch_estimate(F.hll_union_agg("vocabulary")).alias("vocabulary_estimate"))
+    )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lexiscope.operators import catalog as C
 from lexiscope.operators import frequency as freq
+from lexiscope.operators import name_suggestions as N
 from lexiscope.operators import readability as R
 from lexiscope.plans import profiles
 from lexiscope.sources import responses as S
@@ -171,6 +172,19 @@ def resolution_summary(spark: SparkSession, base: str) -> DataFrame:
     return C.resolution_summary(Resolution(spark, base).resolved)
 
 
+def suggest_authors(spark: SparkSession, base: str, max_distance: int = 2) -> DataFrame:
+    """Catalogue authors with nearly the same name for each typed author who was not found."""
+    r = Resolution(spark, base)
+    return N.suggest_authors(r.resolved, r.catalog, max_distance)
+
+
+def catalog_at_request(spark: SparkSession, base: str) -> DataFrame:
+    """Each chosen book's catalogue record as it was known when the request came in."""
+    r = Resolution(spark, base)
+    chosen = r.resolved.filter("book_id is not null").select("request_id", "slot", "book_id").join(r.requests.select("request_id", "submitted_at"), "request_id")
+    return C.catalog_at_request(chosen, S.parse_catalog(r.table("search_responses"), keep=("fetched_at",)))
+
+
 def compare_authors(spark: SparkSession, base: str) -> DataFrame:
     """Both authors of every accepted request, resolved and profiled side by side."""
     return compare_authors_of(Resolution(spark, base))

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from lexiscope.functions import text as T
 from lexiscope.operators import frequency as freq
+from lexiscope.operators import reading_order, sentences, similarity
 from lexiscope.operators import readability as R
 from lexiscope.operators import sketches
 from lexiscope.operators import tokens as tok
 from lexiscope.plans import profiles
-from lexiscope.sources.storage import reliable_checkpoint
-from lexiscope.sources.tables import distinct_lines, read_table
+from lexiscope.sources.storage import reliable_checkpoint, scratch_path
+from lexiscope.sources.tables import distinct_books, distinct_lines, read_table
 
 FILE = ("file_name",)
 
@@ -214,6 +215,12 @@ def author_keywords(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     return freq.keywords(reliable_checkpoint(counts), "author", k)
 
 
+def similar_authors(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The k other authors whose choice of words is most like each author's."""
+    counts = profiles.author_word_counts(_lines(spark, base), read_table(spark, base, "catalog"))
+    return similarity.similar_authors(reliable_checkpoint(counts), "author", k)
+
+
 # Estimates for very large corpora.
 
 
@@ -240,3 +247,32 @@ def approx_word_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """
     lengths = profiles.file_tokens(_lines(spark, base)).groupBy("file_name", F.length("word").alias("word_length"))
     return sketches.length_quantiles_from_histogram(lengths.agg(F.count("*").alias("tokens")))
+
+
+# Reading order: how texts develop, and sentences.
+
+
+def scores_by_length(spark: SparkSession, base: str, step: int = 1000) -> DataFrame:
+    """Each file's vocabulary and scores over its first 1000, 2000, ... tokens."""
+    return reading_order.scores_by_length(distinct_lines(_lines(spark, base)), step)
+
+
+def published_readability(spark: SparkSession, base: str) -> DataFrame:
+    """The published fog, Coleman-Liau and SMOG grades of every file."""
+    return sentences.published_readability(distinct_lines(_lines(spark, base)))
+
+
+# Groups of books, from stored summaries.
+
+
+def store_vocabulary_summaries(book_lines: DataFrame, folder: str) -> None:
+    """Adds one vocabulary summary per book of ``book_lines`` to ``folder``; books already there must not come again."""
+    lines = distinct_lines(book_lines, with_book=True).where(F.col("book_id").isNotNull())
+    sketches.vocabulary_summaries(tok.tokenize(lines, ("book_id",))).write.mode("append").parquet(folder)
+
+
+def vocabulary_by_subject(spark: SparkSession, base: str) -> DataFrame:
+    """How rich the vocabulary of every subject and language is, from one stored summary per book."""
+    folder = scratch_path(spark, "vocabulary-summaries")
+    store_vocabulary_summaries(_lines(spark, base), folder)
+    return sketches.vocabulary_by_group(spark.read.parquet(folder), distinct_books(read_table(spark, base, "catalog")))
