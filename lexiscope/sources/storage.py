@@ -45,3 +45,14 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as a compressed table to the shared checkpoint folder and read back.
+
+    Takes less disk than a checkpoint, and Spark knows the table's true size when it
+    chooses how to join it.  The order of rows is not kept.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
