@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiscope.llm.arrow_text import per_row, text_slices, word_hashes, words_of
-from lexiscope.sources.storage import reliable_checkpoint
+from lexiscope.sources.storage import reliable_checkpoint, stored
 
 SHINGLE, BANDS, BAND_PLACES = 5, 20, 4
 #: Bytes of text worked on at a time; shingles and their random numbers take many times as much.
@@ -141,7 +141,8 @@ def signed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def shared_buckets(texts: DataFrame) -> DataFrame:
     """``_id``, ``_key`` and ``_members`` for every band key that ``_id`` shares with other documents."""
     keyed = texts.select("_id", F.explode("_bands").alias("_key"))
-    shared = keyed.groupBy("_key").agg(F.count("*").alias("_members")).filter("_members > 1")
+    # Stored before the join, so that Spark can split a bucket with many members.
+    shared = stored(keyed.groupBy("_key").agg(F.count("*").alias("_members")).filter("_members > 1"), "buckets")
     return reliable_checkpoint(keyed.join(shared, "_key"))
 
 
@@ -275,16 +276,18 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     marks = reliable_checkpoint(signed(docs, id_col, text_col))
     texts = reliable_checkpoint(marks.groupBy("_a", "_b").agg(F.min(F.struct("_id", "_bands")).alias("_t")).select("_a", "_b", "_t._id", "_t._bands"))
-    text = lambda side: docs.select(F.col(id_col).alias(side), F.col(text_col).alias(f"{side}_text"))
+    members = shared_buckets(texts)
+    # All later steps look at texts that share a bucket, so only these are moved again.
+    docs_of_pairs = stored(docs.select(id_col, text_col).join(members.select(F.col("_id").alias(id_col)).distinct(), id_col), "shared-texts")
+    text = lambda side: docs_of_pairs.select(F.col(id_col).alias(side), F.col(text_col).alias(f"{side}_text"))
 
     def similar(pairs: DataFrame) -> DataFrame:
         compared = pair_similarity(pairs.join(text("_x"), "_x").join(text("_y"), "_y"), "_x_text", "_y_text")
         return compared.filter(F.col("similarity") >= similarity).select("_x", "_y").distinct()
 
-    members = shared_buckets(texts)
     tried = reliable_checkpoint(central_pairs(members, centres))
     found = components(similar(tried))
-    rest = unconnected_pairs(docs, members, found, id_col, text_col, similarity).join(tried, ["_x", "_y"], "left_anti")
+    rest = unconnected_pairs(docs_of_pairs, members, found, id_col, text_col, similarity).join(tried, ["_x", "_y"], "left_anti")
     found = components(found.select(F.col("_id").alias("_x"), F.col("_class").alias("_y")).union(similar(rest)))
     classes = texts.join(found, "_id", "left").select("_a", "_b", F.coalesce("_class", "_id").alias("_class"))
     by_id = marks.join(classes, ["_a", "_b"]).groupBy("_id").agg(F.min("_class").alias("_class"))

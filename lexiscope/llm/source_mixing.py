@@ -4,7 +4,7 @@ Every source gets a target number of words, and takes all of its documents as
 often as fits into that, plus a part of them once more.  A source's weight may
 change in the course of the training: its schedule is integrated to a
 cumulative demand, and the demand is inverted to find when each document is
-due.  Sorting by that position gives the training order.
+due, given the words of its source that stand before it.  Sorting by that position gives the training order.
 """
 
 from __future__ import annotations
@@ -14,9 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexiscope.sources.storage import stored
+
 #: Slots per doubling of a document's distance from the cut, so that running
 #: totals of a large source are computed by many tasks.
 SLOTS = 64
+#: Steps in which a source's demand is added up along its order.
+STEPS = 256
 
 
 def source_targets(sized: DataFrame, weights: Sequence[float], share: float, max_repeats: float) -> DataFrame:
@@ -83,43 +87,68 @@ def with_mix(
     times their size, and the line is cut where the target is met.  So the
     document at the cut is a short one, and the target is missed by half of it
     at most.
+
+    Targets, cuts and running demand are one row per source, found from ids, sizes
+    and sources alone, so texts are not shuffled here.
     """
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     even = lambda salt: F.pmod(F.xxhash64(F.col(id_col).cast("string"), F.lit(salt)), F.lit(1 << 40)) / float(1 << 40)
-    sized = docs.withColumns({"_source": F.col(source_col), "_size": size})
-    targets = source_targets(sized.select("_source", "_size"), weights, share, max_repeats).withColumnRenamed("_source", "_of")
+    sized = lambda df: df.withColumns({"_source": F.col(source_col), "_size": size})
+    share_once = F.col("_target") / F.col("_source_size") - F.col("_passes")
+    distance = F.when(F.col("_size") > 0, (even("take") - share_once) * F.col("_size"))
+    small = stored(sized(docs.select(id_col, text_col, source_col)).select(id_col, "_source", "_size"), "mix-sizes")
     passes = F.when(F.col("_source_size") > 0, F.floor(F.col("_target") / F.col("_source_size"))).otherwise(0)
-    distance = (even("take") - (F.col("_target") / F.col("_source_size") - F.col("_passes"))) * F.col("_size")
-    placed = (
-        sized.join(targets, F.col("_source").eqNullSafe(F.col("_of")))
-        .withColumn("_passes", passes)
-        .withColumn("_distance", F.when(F.col("_size") > 0, distance).otherwise(0.0))
-        .withColumn("_slot", F.floor(F.signum("_distance") * F.log2(1 + F.abs("_distance")) * SLOTS))
+    targets = stored(source_targets(small, weights, share, max_repeats).withColumnRenamed("_source", "_of").withColumn("_passes", passes), "mix-targets")
+    of_source = F.col("_source").eqNullSafe(F.col("_of"))
+    cuts = stored(_cuts(small.join(targets, of_source).withColumn("_distance", distance).filter("_size > 0"), id_col), "mix-cuts")
+    demand = stored(_running_demand(small.filter("_size > 0").withColumn("_place", even("order"))), "mix-demand")
+    mix = stored(targets.join(cuts, F.col("_of").eqNullSafe(F.col("_cut_of")), "left").join(demand, F.col("_of").eqNullSafe(F.col("_met_of")), "left").drop("_cut_of", "_met_of"), "mix")
+
+    ramp = lambda end: F.element_at(
+        F.array(*[F.lit(float(r[end])) for r in ramps]), F.array_position(F.array(*[F.lit(float(w)) for w in weights]), F.col("_weight")).cast("int")
+    )
+    times = F.transform(
+        F.filter(F.sequence(F.lit(0), F.lit(int(max_repeats))), lambda k: k < F.col("_count")),
+        lambda k: due_time((k + F.col("_place")) / F.col("_count"), ramp(0), ramp(1)),
+    )
+    step = F.floor(even("order") * STEPS).cast("int")
+    met = F.get("_met", step) + (even("order") * STEPS - step) * (F.get("_met", step + 1) - F.get("_met", step))
+    more = F.coalesce(F.struct(distance, F.col(id_col)) <= F.col("_cut"), F.lit(False))
+    return (
+        sized(docs)
+        .join(mix, of_source)
+        .withColumns({"_count": F.when(F.col("_size") > 0, F.col("_passes") + more.cast("long")).otherwise(0), "_place": met})
+        .withColumns({"_times": times, "_taken": F.col("_count") * F.col("_size")})
+        .drop("_source", "_passes", "_of", "_cut", "_met", "_weight", "_count", "_place")
     )
-    earlier = Window.partitionBy("_of").orderBy("_of_slot").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _cuts(placed: DataFrame, id_col: str) -> DataFrame:
+    """Per source, ``_cut``: the distance and id of the last document that is taken once more."""
+    slotted = placed.withColumn("_slot", F.floor(F.signum("_distance") * F.log2(1 + F.abs("_distance")) * SLOTS))
+    earlier = Window.partitionBy("_cut_of").orderBy("_of_slot").rowsBetween(Window.unboundedPreceding, -1)
     slots = (
-        placed.groupBy(F.col("_source").alias("_of"), F.col("_slot").alias("_of_slot"))
+        slotted.groupBy(F.col("_source").alias("_cut_of"), F.col("_slot").alias("_of_slot"))
         .agg(F.sum("_size").alias("_slot_size"))
-        .select("_of", "_of_slot", F.coalesce(F.sum("_slot_size").over(earlier), F.lit(0)).alias("_before"))
+        .select("_cut_of", "_of_slot", F.coalesce(F.sum("_slot_size").over(earlier), F.lit(0)).alias("_before"))
     )
     within = Window.partitionBy("_source", "_slot").orderBy("_distance", id_col).rowsBetween(Window.unboundedPreceding, 0)
     middle = F.col("_before") + F.col("_within") - F.col("_size") / 2
-    more = middle < F.col("_target") - F.col("_passes") * F.col("_source_size")
-    ramp = lambda end: F.element_at(
-        F.array(*[F.lit(float(r[end])) for r in ramps]), F.array_position(F.array(*[F.lit(float(w)) for w in weights]), F.col("_weight")).cast("int")
-    )
-    times = F.transform(
-        F.filter(F.sequence(F.lit(0), F.lit(int(max_repeats))), lambda k: k < F.col("_count")),
-        lambda k: due_time((k + even("order")) / F.col("_count"), ramp(0), ramp(1)),
+    return (
+        slotted.withColumn("_within", F.sum("_size").over(within))
+        .join(slots, F.col("_source").eqNullSafe(F.col("_cut_of")) & (F.col("_slot") == F.col("_of_slot")))
+        .filter(middle < F.col("_target") - F.col("_passes") * F.col("_source_size"))
+        .groupBy("_cut_of").agg(F.max(F.struct("_distance", id_col)).alias("_cut"))
     )
+
+
+def _running_demand(placed: DataFrame) -> DataFrame:
+    """Per source, ``_met``: the share of its words that stand before each of ``STEPS`` + 1 even places of its order."""
+    steps = placed.groupBy(F.col("_source").alias("_met_of"), F.floor(F.col("_place") * STEPS).alias("_step")).agg(F.sum("_size").alias("_words"))
+    upto = lambda i: F.aggregate(F.filter("_steps", lambda s: s["_step"] < i), F.lit(0).cast("long"), lambda n, s: n + s["_words"])
     return (
-        placed.drop("_of")
-        .withColumn("_within", F.sum("_size").over(within))
-        .join(slots, F.col("_source").eqNullSafe(F.col("_of")) & (F.col("_slot") == F.col("_of_slot")))
-        .withColumn("_count", F.when(F.col("_size") > 0, F.col("_passes") + more.cast("long")).otherwise(0))
-        .withColumn("_times", times)
-        .withColumn("_taken", F.col("_count") * F.col("_size"))
-        .drop("_source", "_passes", "_distance", "_slot", "_within", "_of", "_of_slot", "_before", "_weight", "_count")
+        steps.groupBy("_met_of").agg(F.collect_list(F.struct("_step", "_words")).alias("_steps"), F.sum("_words").alias("_all"))
+        .select("_met_of", F.transform(F.sequence(F.lit(0), F.lit(STEPS)), lambda i: upto(i) / F.col("_all")).alias("_met"))
     )
 
 
@@ -134,11 +163,11 @@ def mix_report(docs: DataFrame, **options) -> DataFrame:
     return (
         with_mix(docs, **options)
         .select(id_col, *[F.col(n).alias(n[1:]) for n in names], F.get("_times", F.lit(0)).alias("due"))
-        .orderBy(F.col("due").asc_nulls_last())
+        .orderBy(F.col("due").asc_nulls_last(), id_col)
     )
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` in training order, each as often as the mix takes it."""
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    return with_mix(docs, **options).select(*columns, F.explode("_times").alias("_time")).orderBy("_time").drop("_time")
+    columns, id_col = [F.col(f"`{c}`") for c in docs.columns], options.get("id_col", "doc_id")
+    return with_mix(docs, **options).select(*columns, F.explode("_times").alias("_time")).orderBy("_time", id_col).drop("_time")
