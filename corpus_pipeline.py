@@ -45,9 +45,10 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     ``docs`` must come straight from files, as their places there are the training
     order: Spark itself reads the largest files first.  ``sequence_id`` ascends in
-    this order, from one range of ``ORDERED_ROWS`` documents to the next.
+    this order, from one range of ``ORDERED_ROWS`` documents to the next.  Files that
+    Spark did not number count as the first.
     """
-    file = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    file = F.coalesce(F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("long"), F.lit(0))
     place = file * (1 << 20) + F.floor(F.col("_metadata.row_index") / ORDERED_ROWS)
     return sequence_packing.pack_in_order(docs, queries.tokenizer_file(), place)
 
