@@ -56,6 +56,17 @@ def with_previous(rows: DataFrame, keys: Sequence[str], block: Column, order: Se
     return within.join(carried, [*keys, "_block"]).withColumn(name, F.coalesce(name, "_carried")).select(*rows.columns, name)
 
 
+def placed_tokens(lines: DataFrame, keys: Sequence[str] = FILE_KEY, stop_words=None) -> DataFrame:
+    """(keys, place, word): every token with its place in the file's reading order, from 0.
+
+    ``lines`` are distinct rows of ``keys``, line_no and line.
+    """
+    words = T.line_tokens(F.col("line"), stop_words)
+    tokens = reliable_checkpoint(lines.select(*keys, "line_no", words.alias("_words")).withColumn("_n", F.size("_words").cast("long")).filter("_n > 0"))
+    upto = running_totals(tokens, keys, "line_no", ["_n"])
+    return upto.select(*keys, (F.col("_n") - F.size("_words")).alias("_before"), F.posexplode("_words").alias("_at", "word")).select(*keys, (F.col("_before") + F.col("_at")).alias("place"), "word")
+
+
 def scores_by_length(lines: DataFrame, step: int = 1000, stop_words=None) -> DataFrame:
     """Each file's measures and scores over its first ``step``, 2 * ``step``, ... tokens, and over all.
 
@@ -63,10 +74,7 @@ def scores_by_length(lines: DataFrame, step: int = 1000, stop_words=None) -> Dat
     order.  A word adds to the vocabulary in the step where it occurs first, which
     an aggregate finds without sorting any file.
     """
-    words = T.line_tokens(F.col("line"), stop_words)
-    tokens = reliable_checkpoint(lines.select(*FILE_KEY, "line_no", words.alias("_words")).withColumn("_n", F.size("_words").cast("long")).filter("_n > 0"))
-    placed = running_totals(tokens, FILE_KEY, "line_no", ["_n"]).select(*FILE_KEY, (F.col("_n") - F.size("_words")).alias("_before"), F.posexplode("_words").alias("_at", "word"))
-    in_step = placed.withColumn("_step", F.floor((F.col("_before") + F.col("_at")) / step))
+    in_step = placed_tokens(lines, FILE_KEY, stop_words).withColumn("_step", F.floor(F.col("place") / step))
     counts = reliable_checkpoint(in_step.groupBy(*FILE_KEY, "_step", "word").agg(F.count("*").alias("count")))
     new = counts.groupBy(*FILE_KEY, "word").agg(F.min("_step").alias("_step")).groupBy(*FILE_KEY, "_step").agg(F.count("*").alias("_new"))
     own = R.measures(counts, [*FILE_KEY, "_step"]).drop("vocabulary_size")

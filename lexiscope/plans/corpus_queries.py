@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from lexiscope.functions import text as T
 from lexiscope.operators import frequency as freq
-from lexiscope.operators import reading_order, sentences, similarity
+from lexiscope.operators import phrases, reading_order, sentences, similarity
 from lexiscope.operators import readability as R
 from lexiscope.operators import sketches
 from lexiscope.operators import tokens as tok
 from lexiscope.plans import profiles
-from lexiscope.sources.storage import reliable_checkpoint, scratch_path
+from lexiscope.sources.storage import reliable_checkpoint, scratch_path, stored
 from lexiscope.sources.tables import distinct_books, distinct_lines, read_table
 
 FILE = ("file_name",)
@@ -221,6 +221,13 @@ def similar_authors(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     return similarity.similar_authors(reliable_checkpoint(counts), "author", k)
 
 
+def author_phrases(spark: SparkSession, base: str, min_count: int = 5) -> DataFrame:
+    """Refrains, set phrases and formulas: the word sequences that each author repeats."""
+    authors = stored(profiles.author_of_book(read_table(spark, base, "catalog")), "authors")
+    lines = distinct_lines(_lines(spark, base), with_book=True).join(authors, "book_id")
+    return phrases.author_phrases(reading_order.placed_tokens(lines, ("author", "file_name")), min_count)
+
+
 # Estimates for very large corpora.
 
 
