@@ -222,8 +222,9 @@ def keywords(counts: DataFrame, key: str, k: int = 20) -> DataFrame:
     """
     own = counts.groupBy(key).agg(F.sum("count").alias("_own"))
     everywhere = counts.groupBy("word").agg(F.sum("count").alias("_all"))
-    a, n = F.col("count"), F.col("_own")
-    b, m = F.col("other_count"), F.col("_total") - F.col("_own")
+    # Doubles, as products of two counts of a large corpus exceed whole numbers of 64 bits.
+    a, n = F.col("count").cast("double"), F.col("_own").cast("double")
+    b, m = F.col("other_count").cast("double"), (F.col("_total") - F.col("_own")).cast("double")
     expected = (a + b) / F.col("_total")
     term = lambda x, of: F.when(x > 0, x * F.log(x / (of * expected))).otherwise(0.0)
     scored = (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as Ty
 
 from lexiscope.functions import text as T
+from lexiscope.sources.storage import stored
 
 
 def _usable() -> F.Column:
@@ -81,23 +82,22 @@ LINE_SCHEMA = Ty.StructType([Ty.StructField("line", Ty.StringType(), True)])
 
 
 def write_text_files(texts: DataFrame, folder: str, key: str = "uri", text_col: str = "text") -> None:
-    """Writes each text as one UTF-8 file under ``folder/{key}=<value>/``.
+    """Writes each text unchanged as one UTF-8 file under the new folder ``folder/{key}=<value>/``.
 
-    The text writer ends every row with a line feed, so a final line break
-    of the text is dropped first: the file then ends with exactly one break
-    and reads back as the same lines.  Rows are spread by key, so each
-    text's file is written by one task.
+    The text writer ends every row with a separator, which cannot be empty.  So texts
+    are written in turn by their last character, which serves as the separator of those
+    that end with it.  An empty text has no lines and gets no file.  Rows are spread by
+    key, so each text's file is written by one task.
     """
-    body = F.regexp_replace(F.col(text_col), r"(\r\n|\r|\n)\z", "")
-    (
-        texts.where(T.strip_bom(text_col) != "")
-        .select(key, body.alias("value"))
-        .repartition(key)
-        .write.mode("errorifexists")
-        .option("encoding", "UTF-8")
-        .partitionBy(key)
-        .text(folder)
-    )
+    last = F.right(text_col, F.lit(1))
+    rows = stored(texts.where(F.col(text_col) != "").select(key, last.alias("_last"), F.left(text_col, F.length(text_col) - 1).alias("value")), "text-files")
+    mode = "errorifexists"
+    for (end,) in rows.select("_last").distinct().orderBy("_last").collect():
+        (
+            rows.where(F.col("_last") == end).select(key, "value").repartition(key)
+            .write.mode(mode).option("encoding", "UTF-8").option("lineSep", end).partitionBy(key).text(folder)
+        )
+        mode = "append"
 
 
 def read_text_files(spark: SparkSession, folder: str, key: str = "uri") -> DataFrame:

@@ -8,7 +8,7 @@ index of the catalogue that is built once, checkpointed, and reused by every
 batch.  Outcomes are appended to an ``UpsertTable`` keyed by
 (request_id, slot); lines that are not four tokens go to a quarantine table.
 Request ids are unique, so each outcome row is written by exactly one batch,
-and a batch replayed after a restart is skipped by the table.
+and a batch replayed after a restart replaces its earlier rows.
 """
 
 from __future__ import annotations

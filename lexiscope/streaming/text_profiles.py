@@ -4,11 +4,9 @@
 ``fetched_at`` and replayed rows may repeat.  Per micro-batch:
 
 1. unusable downloads go to a quarantine table keyed by fetch_id;
-2. the latest usable download per uri within the batch is compared with the
-   profile table, and only those newer (by fetched_at, then fetch_id) than
-   the stored one are profiled, so an old download arriving late never
-   replaces a newer profile;
-3. their profiles are upserted by uri, ordered by (fetched_at, fetch_id).
+2. the latest usable download per uri within the batch is profiled;
+3. profiles are upserted by uri, ordered by (fetched_at, fetch_id), so an old
+   download arriving late never replaces a newer profile.
 
 A newer text with no tokens is stored as a row without statistics, so that
 it still replaces the older profile and the uri drops out of the table.
@@ -24,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lexiscope.operators import readability as R
 from lexiscope.plans.profiles import text_profile
 from lexiscope.sources import texts as X
+from lexiscope.sources.storage import reliable_checkpoint
 from lexiscope.streaming.upsert_table import UpsertTable, stream_path
 
 BOOK_TEXTS_SCHEMA = Ty.StructType(
@@ -52,16 +51,8 @@ class _Profiler:
         self.quarantine = quarantine_table(out)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         self.quarantine.write_batch(X.download_quarantine(batch), batch_id)
-        winners = X.latest_text_per_uri(batch)
-        if self.profiles.exists(spark):
-            stored = self.profiles.current(spark).select(
-                "uri", F.struct("fetched_at", "fetch_id").alias("_stored")
-            )
-            winners = winners.join(stored, "uri", "left").where(
-                F.col("_stored").isNull() | (F.struct("fetched_at", "fetch_id") > F.col("_stored"))
-            ).drop("_stored")
+        winners = reliable_checkpoint(X.latest_text_per_uri(batch))
         stats = text_profile(winners, ("uri",))
         rows = winners.select("uri", "fetched_at", "fetch_id").join(stats, "uri", "left")
         self.profiles.write_batch(rows.select("uri", "fetched_at", "fetch_id", *R.PROFILE_COLUMNS), batch_id)

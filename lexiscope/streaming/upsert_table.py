@@ -1,56 +1,24 @@
-"""A keyed table kept current by streaming micro-batches, without a table format.
+"""A keyed table kept current by streaming micro-batches, in plain Parquet files.
 
-Each micro-batch writes its rows to its own folder
-``{path}/batches/batch={id}/attempt={name}``; the current table is, per key, the row that
-ranks highest by ``order`` (then by the latest batch).  This gives an upsert
-with exactly-once effect:
-
-* a batch that is run again after a restart finds a committed attempt
-  (``_SUCCESS`` present) and writes nothing, so reapplying a batch leaves the
-  table unchanged;
-* a batch that failed half way, even with its data files in place, is written
-  anew as another attempt; readers open one committed attempt of each batch;
-* when ``order`` is a data column (a fetch time) rather than the batch id,
-  the result does not depend on the order in which rows arrive.
-
-Tables of increments (``combine="sum"``) add the rows of a key instead.
-
-Every ``snapshot_every`` batches the resolved table is also written to
-``{path}/snapshots/snapshot={id}``; readers start from the latest snapshot
-and resolve only the batches after it, so reading does not slow down as
-batches accumulate.  Nothing is ever deleted.
+Each micro-batch adds its rows to the folder, with its number and the time of
+writing.  The current table is found when it is read: per key, the row that ranks
+highest by ``order`` (then by the latest batch), or the sum of all rows.  A batch
+that is run again after a restart is written again, and its latest write counts, so
+every batch has effect exactly once.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
-import uuid
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch"
-SNAPSHOT_COLUMN = "snapshot"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _committed(spark: SparkSession, folder: str, column: str, after: int = -1) -> dict[int, str]:
-    """For each id above ``after`` of the ``{column}=<id>`` sub-folders, its first attempt that holds ``_SUCCESS``."""
-    fs, p = _fs(spark, folder)
-    found = {}
-    for status in fs.listStatus(p) if fs.exists(p) else []:
-        name, _, number = status.getPath().getName().partition("=")
-        if name == column and int(number) > after:
-            attempts = [a.getPath() for a in fs.listStatus(status.getPath())]
-            done = sorted(a.toString() for a in attempts if fs.exists(a.suffix("/_SUCCESS")))
-            if done:
-                found[int(number)] = done[0]
-    return found
+WRITTEN_COLUMN = "written_at"
+LATEST = "latest"
+SUM = "sum"
 
 
 def stream_path(path: str) -> str:
@@ -63,90 +31,38 @@ def stream_path(path: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-LATEST = "latest"
-SUM = "sum"
-
-
 class UpsertTable:
-    """A folder of per-batch Parquet parts resolved by key when read.
+    """A folder of micro-batches' rows, resolved by key when read.
 
     ``combine="latest"`` keeps, per key, the row ranking highest by ``order``
     and then by batch; ``combine="sum"`` adds the value columns of all rows
     of a key, for tables whose batches hold increments.
     """
 
-    def __init__(
-        self,
-        path: str,
-        keys: Sequence[str],
-        order: Sequence[str] = (),
-        snapshot_every: int = 50,
-        combine: str = LATEST,
-    ):
+    def __init__(self, path: str, keys: Sequence[str], order: Sequence[str] = (), combine: str = LATEST):
         if combine not in (LATEST, SUM):
             raise ValueError(f"combine must be {LATEST!r} or {SUM!r}")
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
-        self.snapshot_every = snapshot_every
         self.combine = combine
 
-    @property
-    def batches(self) -> str:
-        return f"{self.path}/batches"
-
-    @property
-    def snapshots(self) -> str:
-        return f"{self.path}/snapshots"
-
-    def _write(self, rows: DataFrame, folder: str, column: str, number: int) -> bool:
-        """Writes ``rows`` as a new attempt; returns False if one was committed before."""
-        if number in _committed(rows.sparkSession, folder, column, after=number - 1):
-            return False
-        rows.write.parquet(f"{folder}/{column}={number}/attempt={uuid.uuid4().hex}")
-        return True
-
-    def write_batch(self, rows: DataFrame, batch_id: int) -> bool:
-        """Writes one batch's rows; returns False if that batch was committed before."""
-        new = self._write(rows, self.batches, BATCH_COLUMN, batch_id)
-        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
-            self.snapshot(rows.sparkSession, batch_id)
-        return new
-
-    def exists(self, spark: SparkSession) -> bool:
-        return bool(_committed(spark, self.batches, BATCH_COLUMN))
-
-    def history(self, spark: SparkSession, after: int = -1, upto: int | None = None) -> DataFrame | None:
-        """Every row of the committed batches above ``after``, with its ``batch`` number; None without such batches."""
-        paths = [p for i, p in _committed(spark, self.batches, BATCH_COLUMN, after).items() if upto is None or i <= upto]
-        return spark.read.option("basePath", self.batches).parquet(*paths).drop("attempt") if paths else None
-
-    def _resolve(self, rows: DataFrame) -> DataFrame:
-        value_cols = [c for c in rows.columns if c not in self.keys and c != BATCH_COLUMN]
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Adds one batch's rows, in place of those of an earlier try."""
+        marks = {BATCH_COLUMN: F.lit(batch_id).cast("long"), WRITTEN_COLUMN: F.lit(time.time_ns())}
+        rows.withColumns(marks).write.mode("append").parquet(self.path)
+
+    def history(self, spark: SparkSession) -> DataFrame:
+        """Every row of every batch, with its ``batch`` number."""
+        rows = spark.read.parquet(self.path)
+        latest = rows.groupBy(BATCH_COLUMN).agg(F.max(WRITTEN_COLUMN).alias(WRITTEN_COLUMN))
+        return rows.join(latest, [BATCH_COLUMN, WRITTEN_COLUMN]).select(*[c for c in rows.columns if c != WRITTEN_COLUMN])
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The table as of the last batch: one row per key."""
+        rows = self.history(spark)
+        values = [c for c in rows.columns if c not in (*self.keys, BATCH_COLUMN)]
         if self.combine == SUM:
-            sums = [F.sum(c).cast(rows.schema[c].dataType).alias(c) for c in value_cols]
-            return rows.groupBy(*self.keys).agg(*sums, F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
-        rank = F.struct(*(F.col(c) for c in self.order), F.col(BATCH_COLUMN))
-        latest = F.max_by(F.struct(*value_cols, F.col(BATCH_COLUMN)), rank)
+            return rows.groupBy(*self.keys).agg(*[F.sum(c).cast(rows.schema[c].dataType).alias(c) for c in values])
+        latest = F.max_by(F.struct(*values), F.struct(*self.order, BATCH_COLUMN))
         return rows.groupBy(*self.keys).agg(latest.alias("_v")).select(*self.keys, "_v.*")
-
-    def _rows_since_snapshot(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        snapshots = {i: p for i, p in _committed(spark, self.snapshots, SNAPSHOT_COLUMN).items() if upto is None or i <= upto}
-        last = max(snapshots, default=-1)
-        rows = self.history(spark, last, upto)
-        if not snapshots:
-            return rows
-        base = spark.read.parquet(snapshots[last])
-        return base if rows is None else base.unionByName(rows)
-
-    def snapshot(self, spark: SparkSession, batch_id: int) -> bool:
-        """Writes the table as of ``batch_id``; False if that snapshot exists."""
-        return self._write(self._resolve(self._rows_since_snapshot(spark, batch_id)), self.snapshots, SNAPSHOT_COLUMN, batch_id)
-
-    def current(self, spark: SparkSession, schema_if_empty: str | None = None) -> DataFrame:
-        """The table as of the last committed batch: one row per key."""
-        if not self.exists(spark):
-            if schema_if_empty is None:
-                raise FileNotFoundError(self.path)
-            return spark.createDataFrame([], schema_if_empty)
-        return self._resolve(self._rows_since_snapshot(spark)).drop(BATCH_COLUMN)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import glob
 import os
 
 import pyarrow as pa
@@ -62,13 +61,13 @@ def test_word_counts_survive_restart_and_cross_batch_copies(spark, sf001, scratc
 
 def test_reapplying_a_batch_changes_nothing(spark, scratch_dir):
     table = UpsertTable(os.path.join(scratch_dir, "t"), ("k",))
-    first = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    assert table.write_batch(first, 0)
+    table.write_batch(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), 0)
     later = spark.createDataFrame([(2, "c")], "k int, v string")
-    assert table.write_batch(later, 1)
+    table.write_batch(later, 1)
     before = _rows(table.current(spark))
-    assert not table.write_batch(spark.createDataFrame([(2, "zzz")], "k int, v string"), 1)
+    table.write_batch(later, 1)
     assert _rows(table.current(spark)) == before == [(1, "a"), (2, "c")]
+    assert table.history(spark).count() == 3
 
 
 def test_text_profiles_keep_newest_download_whatever_the_arrival_order(spark, sf01, scratch_dir):
@@ -130,45 +129,32 @@ def test_mirror_independent_of_batch_order_and_replay(spark, sf01, scratch_dir):
     assert _rows(got) == _rows(CQ.upsert_catalog_mirror(spark, sf01).select(*got.columns))
 
 
-def test_snapshots_keep_reads_equal(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "snap")
-    table = UpsertTable(path, ("k",), order=("t",), snapshot_every=2)
+def test_rows_rank_by_their_order_whatever_the_batch(spark, scratch_dir):
+    table = UpsertTable(os.path.join(scratch_dir, "t"), ("k",), order=("t",))
     batches = [
         [(1, 10, "a"), (2, 10, "b")],
         [(1, 5, "old")],  # older than the stored row: must not win
         [(3, 1, "c")],
+        [],
         [(2, 20, "b2")],
         [(1, 30, "a2")],
     ]
     for i, rows in enumerate(batches):
         table.write_batch(spark.createDataFrame(rows, "k int, t int, v string"), i)
-    assert glob.glob(os.path.join(path, "snapshots", "snapshot=1", "*", "_SUCCESS"))
-    assert glob.glob(os.path.join(path, "snapshots", "snapshot=3", "*", "_SUCCESS"))
-    expected = [(1, 30, "a2"), (2, 20, "b2"), (3, 1, "c")]
-    assert _rows(table.current(spark)) == expected
-    # The same rows resolved without snapshots.
-    plain = UpsertTable(path, ("k",), order=("t",), snapshot_every=0)
-    assert _rows(plain._resolve(plain.history(spark)).drop("batch")) == expected
+    assert _rows(table.current(spark)) == [(1, 30, "a2"), (2, 20, "b2"), (3, 1, "c")]
 
 
-def test_additive_table_with_snapshots(spark, scratch_dir):
-    table = UpsertTable(os.path.join(scratch_dir, "sum"), ("k",), snapshot_every=2, combine="sum")
+def test_increments_of_an_interrupted_batch_count_once(spark, scratch_dir):
+    table = UpsertTable(os.path.join(scratch_dir, "sum"), ("k",), combine="sum")
     batches = [[(1, 2), (2, 1)], [(1, 3)], [(3, 4)], [(2, 5), (1, 1)], [(3, 1)]]
     for i, rows in enumerate(batches):
+        if i % 2:  # a first try that died after a part of its files were in place
+            table.write_batch(spark.createDataFrame(rows[:1], "k int, n long"), i)
         table.write_batch(spark.createDataFrame(rows, "k int, n long"), i)
-    # A replayed batch is skipped, so nothing is counted twice.
-    assert not table.write_batch(spark.createDataFrame([(1, 100)], "k int, n long"), 3)
     assert _rows(table.current(spark)) == [(1, 6), (2, 6), (3, 5)]
 
 
-def test_interrupted_batches_count_once(spark, scratch_dir):
-    table = UpsertTable(os.path.join(scratch_dir, "t"), ["k"], snapshot_every=2, combine="sum")
-    rows = spark.createDataFrame([("a", 2), ("b", 1)], "k string, n long")
-    for batch in range(3):
-        table.write_batch(rows, batch)
-        # The files are in place, but the job died before it could mark them as complete.
-        for folder in (f"batches/batch={batch}", f"snapshots/snapshot={batch}"):
-            for mark in glob.glob(os.path.join(table.path, folder, "*", "_SUCCESS")):
-                os.rename(mark, mark + "-lost")
-        table.write_batch(rows, batch)
-    assert _rows(table.current(spark)) == _rows(spark.createDataFrame([("a", 6), ("b", 3)], "k string, n long"))
+def test_a_table_of_empty_batches_is_empty(spark, scratch_dir):
+    table = UpsertTable(os.path.join(scratch_dir, "none"), ("k",))
+    table.write_batch(spark.createDataFrame([], "k int, v string"), 0)
+    assert _rows(table.current(spark)) == [] and table.current(spark).columns == ["k", "v"]
