@@ -12,6 +12,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
+from itertools import combinations
 from typing import NamedTuple
 
 import pandas as pd
@@ -25,31 +26,38 @@ CONTROL = re.compile(r"([<\[])(\\*)(?=\||/?s>|/?INST\]|</?SYS>>|(?:bos|eos|pad|u
 
 
 class Layout(NamedTuple):
-    """Where a record keeps its turns: a list with role and text fields, or one field per turn."""
+    """Where a record keeps its turns: in a list with role and text fields, in single fields, or both.
+
+    Turns from single fields come first.  ``optional`` names fields that a record may
+    lack, and others that it may have but that repeat what stands elsewhere.
+    """
 
     turns: str | None
     role: str | None
     text: str | None
     fields: tuple[tuple[str, str], ...] = ()
+    optional: tuple[str, ...] = ()
 
     def paths(self) -> list[str]:
-        return [f"{self.turns}[].{self.role}", f"{self.turns}[].{self.text}"] if self.turns else [f for f, _ in self.fields]
+        """The paths that a record of this layout must have."""
+        listed = [f"{self.turns}[].{self.role}", f"{self.turns}[].{self.text}"] if self.turns else []
+        return listed + [f for f, _ in self.fields if f not in self.optional]
+
 
+SYSTEM = ("system", "system")
 
 #: Known layouts.  Where several fields have one role, their texts are joined by an empty line.
 LAYOUTS = (
-    Layout("messages", "role", "content"),
-    Layout("conversations", "from", "value"),
-    Layout(None, None, None, (("prompt", "user"), ("response", "assistant"))),
-    Layout(None, None, None, (("prompt", "user"), ("completion", "assistant"))),
-    Layout(None, None, None, (("instruction", "user"), ("output", "assistant"))),
-    Layout(None, None, None, (("instruction", "user"), ("input", "user"), ("output", "assistant"))),
-    Layout(None, None, None, (("system", "system"), ("prompt", "user"), ("response", "assistant"))),
+    Layout("messages", "role", "content", (SYSTEM,), ("system", "prompt")),
+    Layout("conversations", "from", "value", (SYSTEM,), ("system",)),
+    Layout(None, None, None, (SYSTEM, ("prompt", "user"), ("response", "assistant")), ("system",)),
+    Layout(None, None, None, (SYSTEM, ("prompt", "user"), ("completion", "assistant")), ("system",)),
+    Layout(None, None, None, (SYSTEM, ("instruction", "user"), ("input", "user"), ("output", "assistant")), ("system", "input")),
 )
 
 #: Names of roles in layouts with a ``from`` field.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
-KNOWN_PATHS = {p for layout in LAYOUTS for p in layout.paths()}
+KNOWN_PATHS = {p for layout in LAYOUTS for p in (*layout.paths(), *layout.optional)}
 
 
 def fingerprint(paths) -> str:
@@ -57,7 +65,16 @@ def fingerprint(paths) -> str:
     return hashlib.sha256("\n".join(sorted(KNOWN_PATHS.intersection(paths))).encode()).hexdigest()[:16]
 
 
-BY_FINGERPRINT = {fingerprint(layout.paths()): layout for layout in LAYOUTS}
+#: Each layout under the fingerprints of all its forms, with and without optional fields.
+BY_FINGERPRINT = {
+    fingerprint([*layout.paths(), *some]): layout
+    for layout in LAYOUTS for n in range(len(layout.optional) + 1) for some in combinations(layout.optional, n)
+}
+
+
+def whole(text) -> str:
+    """A text with U+FFFD for each half of a broken surrogate pair, which no file can hold; null is empty."""
+    return str(text or "").encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
 def field_paths(value, path: str = "") -> Iterator[str]:
@@ -81,14 +98,17 @@ def canonical_turns(record: str | None) -> list[tuple[str, str]] | None:
     layout = BY_FINGERPRINT.get(fingerprint(set(field_paths(value)))) if isinstance(value, dict) else None
     if layout is None:
         return None
-    if layout.turns:
-        turns = [(t.get(layout.role), t.get(layout.text)) for t in value[layout.turns] if isinstance(t, dict)]
-        known = ROLES if layout.role == "from" else {}
-        return [(known.get(role, str(role or "")), str(text or "")) for role, text in turns]
     merged: dict[str, list[str]] = {}
     for field, role in layout.fields:
-        merged.setdefault(role, []).append(str(value[field] or ""))
-    return [(role, "\n\n".join(t for t in texts if t or len(texts) == 1)) for role, texts in merged.items()]
+        if field in value:
+            merged.setdefault(role, []).append(whole(value[field]))
+    turns = [(role, "\n\n".join(t for t in texts if t or len(texts) == 1)) for role, texts in merged.items()]
+    known = ROLES if layout.role == "from" else {}
+    for turn in value[layout.turns] if layout.turns else ():
+        if isinstance(turn, dict):
+            role = whole(turn.get(layout.role))
+            turns.append((known.get(role, role), whole(turn.get(layout.text))))
+    return turns
 
 
 def escape(text: str) -> str:

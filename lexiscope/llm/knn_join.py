@@ -4,8 +4,8 @@ Pivots cut the data into cells, and each cell is summarised by how far its
 members reach along the pivot's direction and across it.  A sample of data rows
 around the pivots gives each query a score that its k-th best result is sure to
 reach.  From the two follows which cells can hold results of a query: it is
-sent to those only, as queries are the smaller side, and every cell is then
-searched in blocks of bounded size.
+sent to those only, as queries are the smaller side.  Every cell is stored in blocks
+of bounded size, and its queries stream past them, so no data row is ever copied.
 """
 
 from __future__ import annotations
@@ -76,7 +76,7 @@ def top_matches(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     scale: int = 1024,
-    pivots: int = 32,
+    pivots: int | None = None,
     block_rows: int = 20000,
 ) -> DataFrame:
     """The ``k`` rows with the highest inner product for each row where ``is_query`` holds.
@@ -88,14 +88,16 @@ def top_matches(
     gives no rows; other columns are ignored.
 
     The driver holds ``pivots * (k + 2)`` sampled rows and one summary per
-    pivot.  A task searches about ``block_rows`` data rows for about
-    ``block_rows / 10`` queries at a time, however large a cell is.
+    pivot; by default there are 32 to 1024 pivots, as many as an eighth of the square
+    root of the rows.  A task holds about ``block_rows`` data rows at a time, however
+    large a cell is and however many queries it has.
     """
     rows = quantised(vectors.select(F.col(id_col).cast("long").alias("_id"), F.col(vector_col).alias("_v"), is_query.alias("_query")), "_v", scale).drop("_v")
-    width, queries = rows.agg(F.max(F.size("_vector")), F.count_if("_query")).first()
+    width, queries, count = rows.agg(F.max(F.size("_vector")), F.count_if("_query"), F.count("*")).first()
     if not queries or not width:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
 
+    pivots = pivots or int(np.clip(count**0.5 / 8, 32, 1024))
     sample = rows.orderBy(F.xxhash64("_id", F.lit("pivot")), "_id").limit(pivots * (k + 2)).toPandas().pipe(distinct)
     sampled, sampled_ids = matrix(sample["_vector"], width).astype(float), sample["_id"].to_numpy()
     lengths = np.linalg.norm(sampled, axis=1, keepdims=True)
@@ -120,7 +122,6 @@ def top_matches(
     cell_ids, low, high, across, sizes = (cells.iloc[:, i].to_numpy() for i in range(5))
     blocks = np.ones(len(units), int)
     blocks[cell_ids] = np.maximum(1, np.round(sizes / block_rows)).astype(int)
-    query_blocks = max(1, round(queries / (block_rows / 10)))
     located = "cell int, _id long, _vector array<long>"
 
     def placed(batch: pa.RecordBatch, row: np.ndarray, cell: np.ndarray) -> pa.RecordBatch:
@@ -146,34 +147,39 @@ def top_matches(
             yield placed(batch, row, cell_ids[cell])
 
     of_cell = F.element_at(F.array(*[F.lit(int(b)) for b in blocks]), F.col("cell") + 1)
-    part = lambda n, salt: F.pmod(F.xxhash64("_id", F.lit(salt)), n).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
-    data = rows.drop("_query").mapInArrow(locate, located).withColumn("block", part(of_cell, "data")).withColumn("ask", every(F.lit(query_blocks)))
-    search = rows.filter("_query").drop("_query").mapInArrow(send, located).withColumn("ask", part(F.lit(query_blocks), "query")).withColumn("block", every(of_cell))
-
-    def solve(queries: pd.DataFrame, data: pd.DataFrame) -> pd.DataFrame:
-        if not len(queries) or not len(data):
-            return pd.DataFrame({c: np.empty(0, np.int64) for c in ("query_id", "vec_id", "score")})
-        # Equal rows always meet here, as cell and block follow from vector and id.
-        queries, data = distinct(queries), distinct(data).sort_values("_id")
-        ids, found = data["_id"].to_numpy(), []
-        candidates = matrix(data["_vector"], width)
-        for start in range(0, len(queries), 256):
-            some = queries.iloc[start : start + 256]
-            scores = products(matrix(some["_vector"], width), candidates)
-            scores[some["_id"].to_numpy()[:, None] == ids] = -np.iinfo(np.int64).max
-            at = best(scores, ids, k)
-            own = np.repeat(some["_id"].to_numpy(), at.shape[1])
-            found.append(np.stack([own, ids[at].ravel(), np.take_along_axis(scores, at, axis=1).ravel()], axis=1))
-        out = pd.DataFrame(np.concatenate(found), columns=["query_id", "vec_id", "score"])
+    data = rows.drop("_query").mapInArrow(locate, located).withColumn("block", F.pmod(F.xxhash64("_id"), of_cell).cast("int"))
+    search = rows.filter("_query").drop("_query").distinct().mapInArrow(send, located).withColumn("block", F.explode(F.sequence(F.lit(0), of_cell - 1)))
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The best matches of each query in each block; a block's data rows come before its queries."""
+        current, held, ready = None, [], None
+        for batch in batches:
+            for key, part in batch.groupby(["cell", "block", "asks"]):
+                if key[:2] != current:
+                    current, held, ready = key[:2], [], None
+                if not key[2]:
+                    held.append(part[["_id", "_vector"]])
+                elif held:
+                    if ready is None:
+                        # Equal rows always meet here, as cell and block follow from vector and id.
+                        block = distinct(pd.concat(held, ignore_index=True)).sort_values("_id")
+                        ready = block["_id"].to_numpy(), matrix(block["_vector"], width)
+                    for start in range(0, len(part), 256):
+                        yield matches(part.iloc[start : start + 256], *ready)
+
+    def matches(some: pd.DataFrame, ids: np.ndarray, candidates: np.ndarray) -> pd.DataFrame:
+        scores = products(matrix(some["_vector"], width), candidates)
+        scores[some["_id"].to_numpy()[:, None] == ids] = -np.iinfo(np.int64).max
+        at = best(scores, ids, k)
+        own = np.repeat(some["_id"].to_numpy(), at.shape[1])
+        out = pd.DataFrame({"query_id": own, "vec_id": ids[at].ravel(), "score": np.take_along_axis(scores, at, axis=1).ravel()})
         return out[out["query_id"] != out["vec_id"]]
 
-    keys = ["cell", "ask", "block"]
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        search.groupBy(*keys)
-        .cogroup(data.groupBy(*keys))
-        .applyInPandas(solve, MATCHES)
+        data.withColumn("asks", F.lit(False)).unionByName(search.withColumn("asks", F.lit(True)))
+        .repartition("cell", "block").sortWithinPartitions("cell", "block", "asks")
+        .mapInPandas(solve, MATCHES)
         .withColumn("rank", F.row_number().over(ranked))
         .filter(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")

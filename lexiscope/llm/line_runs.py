@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexiscope.sources.storage import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -50,7 +52,8 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     occur only once end every run, so just the others are looked at.
     """
     lines = line_ids(docs, id_col, text_col)
-    common = lines.groupBy("_id").agg(F.count("*").alias("_n")).filter("_n > 1").select("_id")
+    # Tables by line or run are stored before they are joined back, so that Spark can split a very common one.
+    common = stored(lines.groupBy("_id").agg(F.count("*").alias("_n")).filter("_n > 1").select("_id"), "common-lines")
     order = Window.partitionBy("_doc").orderBy("_at")
     sequences = (
         lines.join(common, "_id")
@@ -83,11 +86,16 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.transform("s", lambda x, i: F.transform(F.slice(onwards(i), 1, 1), lambda d: run(i, i + d))),
         F.transform("s", lambda x, i: F.transform(F.slice(back(i), 1, 1), lambda d: run(i - d, i))),
     )
-    runs = sequences.select("_doc", F.explode(F.array_distinct(F.flatten(shortest))).alias("_r")).select(
+    runs = stored(sequences.select("_doc", F.explode(F.array_distinct(F.flatten(shortest))).alias("_r")).select(
         "_doc", F.col("_r.name").alias("_name"), F.col("_r.check").alias("_check"), F.col("_r.from").alias("_from"), F.col("_r.to").alias("_to")
+    ), "line-runs")
+    intervals = stored(runs.groupBy("_name", "_check").agg(F.min(F.struct("_doc", "_from", "_to")).alias("_first"), F.count("*").alias("_n")).filter("_n > 1"), "run-intervals")
+    # A copy that begins inside the first one, as in a refrain, leaves its lines alone.
+    behind = F.when(F.col("_doc") == F.col("_first._doc"), F.greatest("_from", F.col("_first._to") + 1)).otherwise(F.col("_from"))
+    copies = (
+        runs.join(intervals, ["_name", "_check"]).filter(F.struct("_doc", "_from", "_to") > F.col("_first"))
+        .withColumn("_from", behind).filter("_from <= _to")
     )
-    intervals = runs.groupBy("_name", "_check").agg(F.min(F.struct("_doc", "_from")).alias("_first"), F.count("*").alias("_n")).filter("_n > 1")
-    copies = runs.join(intervals, ["_name", "_check"]).filter(F.struct("_doc", "_from") > F.col("_first"))
     reach = Window.partitionBy("_doc").orderBy("_from", "_to").rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy("_doc").orderBy("_from", "_to")
     return (
@@ -104,10 +112,13 @@ def without_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` with later copies of line runs cut out of the texts, and ``_deleted``, the number of lines cut.
 
     Runs are those of :func:`repeated_runs`.  Null and empty texts stay as they
-    are.  Rows that share an id are taken for copies of one row.
+    are.  Rows that share an id are taken for copies of one row.  ``docs`` may have
+    columns of any names but ``_deleted``.
     """
-    runs = repeated_runs(docs, id_col, text_col, min_words).groupBy("_doc").agg(F.collect_list(F.struct("_from", "_to")).alias("_runs"))
-    kept = F.filter(F.split(F.col(text_col), "\n", -1), lambda line, i: ~F.exists("_runs", lambda r: (i >= r["_from"]) & (i <= r["_to"])))
-    deleted = F.aggregate("_runs", F.lit(0), lambda n, r: n + r["_to"] - r["_from"] + 1)
-    columns = [F.when(F.col("_runs").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
-    return docs.join(runs, F.col(id_col) == F.col("_doc"), "left").select(*columns, F.coalesce(deleted, F.lit(0)).alias("_deleted"))
+    runs = repeated_runs(docs.select(id_col, text_col), id_col, text_col, min_words).groupBy("_doc").agg(F.collect_list(F.struct("_from", "_to")).alias("_runs"))
+    text, cuts = F.col(f"d.`{text_col}`"), F.col("r._runs")
+    kept = F.filter(F.split(text, "\n", -1), lambda line, i: ~F.exists(cuts, lambda r: (i >= r["_from"]) & (i <= r["_to"])))
+    deleted = F.aggregate(cuts, F.lit(0), lambda n, r: n + r["_to"] - r["_from"] + 1)
+    columns = [F.when(cuts.isNull(), text).otherwise(F.array_join(kept, "\n")).alias(c) if c == text_col else F.col(f"d.`{c}`") for c in docs.columns]
+    joined = docs.alias("d").join(runs.alias("r"), F.col(f"d.`{id_col}`") == F.col("r._doc"), "left")
+    return joined.select(*columns, F.coalesce(deleted, F.lit(0)).alias("_deleted"))

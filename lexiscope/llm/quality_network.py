@@ -100,7 +100,7 @@ class Network(NamedTuple):
 def train(x: np.ndarray, labels: np.ndarray, hidden: int = 32, steps: int = 600, rate: float = 0.01, decay: float = 1e-3) -> Network:
     """Fits the layers on three quarters of the rows and the temperature on the rest.
 
-    Without rows of both labels, every text gets the share of label 1.
+    With fewer than 8 rows, or rows of one label only, every text gets the share of label 1.
     """
     random = np.random.default_rng(11)
     share = (labels.sum() + 1) / (len(labels) + 2)

@@ -94,8 +94,9 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 def fit(texts: pa.Array, labels: np.ndarray, steps: int = 150, rate: float = 1.0, decay: float = 1e-5) -> NgramModel:
     """Fits the weights on three quarters of the texts and the probabilities on the rest.
 
-    Without texts of both labels, every text gets the same probability: that of
-    label 1 among them (one half if there are none).
+    With fewer than 8 texts, or texts of one label only, nothing can be learnt and held
+    out: every text gets the same probability, that of label 1 among them (one half
+    if there are none).
     """
     share = (labels.sum() + 1) / (len(labels) + 2)
     constant = NgramModel(np.zeros(3 << TABLE_BITS, np.float32), 1.0, float(np.log(share / (1 - share))))
@@ -167,7 +168,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: s
 
 
 def judged(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text_col: str = "text", least: float = 0.5) -> DataFrame:
-    """One row per row of ``docs``: its id, the statistics, ``base_failed``, ``quality`` and ``kept``.
+    """One row per row of ``docs``: its id, the statistics, ``base_failed``, ``kept`` and ``quality``.
 
     A text fails the base rules with fewer than 20 words, or with more than 30 %
     of its words in repeated windows.  ``quality`` is the model's probability;
@@ -181,11 +182,11 @@ def judged(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text_col:
                 found = text_statistics(texts)
                 failed = base_failed(found)
                 quality = model.probability(texts)
-                columns = [part.column(id_col), *found.values(), failed, quality, ~failed & (quality >= least)]
+                columns = [part.column(id_col), *found.values(), failed, ~failed & (quality >= least), quality]
                 yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names)
 
-    names = [id_col, *STATISTICS, "base_failed", "quality", "kept"]
-    schema = [f"`{id_col}` {dict(docs.dtypes)[id_col]}", *[f"{s} long" for s in STATISTICS], "base_failed boolean, quality double, kept boolean"]
+    names = [id_col, *STATISTICS, "base_failed", "kept", "quality"]
+    schema = [f"`{id_col}` {dict(docs.dtypes)[id_col]}", *[f"{s} long" for s in STATISTICS], "base_failed boolean, kept boolean, quality double"]
     return docs.select(id_col, text_col).mapInArrow(judge, ", ".join(schema))
 
 

@@ -48,6 +48,18 @@ def test_nearest_neighbours_equal_brute_force(spark):
     assert knn_join.top_matches(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_data_rows_are_never_copied_for_queries(spark):
+    """The rows that go through the search are the data once, and queries for the blocks they need."""
+    r = random.Random(9)
+    table = spark.createDataFrame([(i, [r.gauss(0, 1) for _ in range(4)]) for i in range(400)], "vec_id long, embedding array<double>")
+    for every in (100, 2):
+        found = knn_join.top_matches(table, F.col("vec_id") % every == 0, pivots=4, block_rows=1000)
+        assert found.count() == 10 * (400 // every)
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        data = plan[plan.index("Union"):].split("false AS asks")[1].split("true AS asks")[0]
+        assert "Generate" not in data and "Expand" not in data
+
+
 def shingles(text):
     words = WORD.findall(text or "")
     return Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else Counter()
@@ -81,6 +93,17 @@ def test_line_runs_keep_the_first_place(spark):
     assert line_runs.without_repeated_runs(frame(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_a_refrain_keeps_its_first_run_whole(spark):
+    line = " ".join(f"w{i}" for i in range(10))
+    other = " ".join(f"v{i}" for i in range(10))
+    texts = ["\n".join([line] * 12), "\n".join([other, line] * 6), f"a\n{line}\nb"]
+    docs = frame(spark, texts).withColumns({"_doc": F.lit("x"), "_runs": F.lit(1), "_from": F.lit(2)})
+    rows = line_runs.without_repeated_runs(docs).orderBy("doc_id").collect()
+    assert rows[0]["text"] == "\n".join([line] * 5) and rows[0]["_deleted"] == 7
+    assert rows[1]["text"].startswith("\n".join([other, line, other, line, other])) and rows[1]["_deleted"] >= 6
+    assert rows[2]["_deleted"] == 0 and {(r["_doc"], r["_runs"], r["_from"]) for r in rows} == {("x", 1, 2)}
+
+
 def test_line_runs_in_repeated_rows(spark):
     run = "\n".join(prose(50 + i, 15) for i in range(5))
     docs = frame(spark, [f"start\n{run}\nend", f"other\n{run}\nlast", "x"])
@@ -184,6 +207,21 @@ def test_chat_texts_read_back():
     assert chat_format.canonical_turns("{broken") is None and chat_format.canonical_turns(None) is None
 
 
+def test_chat_records_of_mixed_layouts(spark):
+    """Made-up records: known layouts with further fields, and half an emoji."""
+    records = {
+        1: ('{"prompt": "hi", "messages": [{"role": "user", "content": "hi"}, {"role": "assistant", "content": "ho"}]}', [("user", "hi"), ("assistant", "ho")]),
+        2: ('{"system": "be kind", "conversations": [{"from": "human", "value": "a"}, {"from": "gpt", "value": "b"}]}', [("system", "be kind"), ("user", "a"), ("assistant", "b")]),
+        3: ('{"instruction": "add", "input": "1 1", "output": "2", "system": "s", "id": 9}', [("system", "s"), ("user", "add\n\n1 1"), ("assistant", "2")]),
+        4: ('{"prompt": "\\ud83d", "response": "\\ud83d\\ude00"}', [("user", "\ufffd"), ("assistant", "\U0001f600")]),
+        5: ('{"instruction": "add", "response": "2"}', None), 6: (None, None), 7: ("[1]", None),
+    }
+    table = spark.createDataFrame([(i, r, "x") for i, (r, _) in records.items()], "id long, record string, layout string")
+    rows = chat_format.format_chats(table, "id", "record").collect()
+    assert {r["id"]: r["formatted"] and chat_format.read_back(r["formatted"]) for r in rows} == {i: t for i, (_, t) in records.items()}
+    assert chat_format.format_chats(table.limit(0), "id", "record").count() == 0
+
+
 def test_licences_come_from_the_nearest_directory(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/COPYING", "Licensed under CC BY-NC 4.0."), ("a/b/c/x", "no"), ("a/y", None), ("z", ""), (None, "n")]
     found = license_scan.license_report(spark.createDataFrame(rows, "path string, text string")).collect()
