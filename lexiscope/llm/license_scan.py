@@ -36,14 +36,24 @@ TEMPLATES = (
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright under CC0 1.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
+#: Licences that begin alike: (licence, words that only the other one has, the other licence).
+FURTHER_CLAUSES = (
+    ("BSD-2-Clause", r"(?i)\bneither\s+the\s+names?\s+of\b", "BSD-3-Clause"),
+    ("0BSD", r"(?i)\bprovided\s+that\s+the\s+above\s+copyright\s+notice\b", "ISC"),
+)
+#: An identifier of the Software Package Data Exchange, which names the licence for certain; "only" and "or later" are left out.
+IDENTIFIER = r"(?i)SPDX-License-Identifier:\s*\(?(?P<id>[a-z0-9.+-]*[a-z0-9+](?:\s+(?-i:OR|AND|WITH)\s+[a-z0-9.+-]*[a-z0-9+])*)"
+TERM = r"-(only|or-later)\b|\+"
+#: A statement that a licence does not hold, up to the end of the clause.
+DENIAL = r"(?i)(?:\b(?:not|never|no\s+longer|neither)|n['’]t)\s+(?:\w+\s+){0,3}?(?:licen[cs]ed|released|distributed|available|covered)\s+(?:under|by)\b[^.;\n]*?(?:\bbut\b|[.;\n]|\z)"
 #: Names of files whose licence holds for their directory and all below it.
 LICENSE_FILE = r"(?i)^(un)?licen[cs]e|^copying|^notice"
 #: The licence of files that reserve all rights and match no template.
@@ -133,7 +143,8 @@ def licensed(files: DataFrame, path_col: str, text_col: str, templates=TEMPLATES
     """One row per row of ``files``: ``_path``, ``own`` and ``similarity`` of its likest template, and ``stated``.
 
     ``own`` is null below a cosine of ``least``, unless the text reserves all
-    rights.  ``stated`` tells whether the text settles its rights itself, be it by
+    rights.  An SPDX identifier names the licence by itself, and statements that a
+    licence does not hold are passed over.  ``stated`` tells whether the text settles its rights itself, be it by
     a licence of no template.  Words weigh by how few of all files hold them,
     counted in a first pass.
     """
@@ -157,10 +168,11 @@ def licensed(files: DataFrame, path_col: str, text_col: str, templates=TEMPLATES
         for batch in batches:
             for part in text_slices(batch, text_col):
                 texts, n = part.column(text_col), part.num_rows
-                lines = lines_of(texts)
+                claims = pc.replace_substring_regex(texts, DENIAL, "\n")
+                lines = lines_of(claims)
                 rows, places = matcher.places(lines.distinct)
                 line_best, line_score = matcher.best(rows, places, len(lines.distinct))
-                words = matcher.places(texts)
+                words = matcher.places(claims)
                 found = [(lines.rows, line_best[lines.codes], line_score[lines.codes]), *matcher.best_runs(*words, n, least), (np.arange(n), *matcher.best(*words, n))]
                 row, template, cosine = (np.concatenate(x) for x in zip(*found))
                 order = np.argsort(cosine, kind="stable")
@@ -168,8 +180,13 @@ def licensed(files: DataFrame, path_col: str, text_col: str, templates=TEMPLATES
                 best[row[order]], score[row[order]] = template[order], cosine[order]
                 says = lambda pattern: pc.fill_null(pc.match_substring_regex(texts, pattern), False)
                 known, reserved = pa.array(score >= least), says(RESERVES)
-                names = pc.if_else(known, pa.array(matcher.names).take(pa.array(best)), pc.if_else(reserved, RESERVED, pa.scalar(None, pa.string())))
-                stated = pc.or_(pc.or_(known, reserved), pc.and_not(says(NAMES_LICENSE), says(NAMES_FILE)))
+                alike = pa.array(matcher.names).take(pa.array(best))
+                for name, clause, other in FURTHER_CLAUSES:
+                    alike = pc.if_else(pc.and_(pc.equal(alike, name), says(clause)), other, alike)
+                names = pc.if_else(known, alike, pc.if_else(reserved, RESERVED, pa.scalar(None, pa.string())))
+                given = pc.replace_substring_regex(pc.struct_field(pc.extract_regex(texts, IDENTIFIER), "id"), TERM, "")
+                names, score = pc.coalesce(given, names), np.where(pc.is_valid(given), 1.0, score)
+                stated = pc.or_(pc.or_(pc.is_valid(names), reserved), pc.and_not(says(NAMES_LICENSE), says(NAMES_FILE)))
                 yield pa.RecordBatch.from_arrays([part.column(path_col), names, pa.array(score), stated], ["_path", "own", "similarity", "stated"])
 
     return files.select(path_col, text_col).mapInArrow(match, "_path string, own string, similarity double, stated boolean")

@@ -228,13 +228,28 @@ def test_licences_come_from_the_nearest_directory(spark):
     assert {x["path"]: x["license"] for x in found} == {"a/LICENSE": "MIT", "a/b/COPYING": "CC-BY-NC-4.0", "a/b/c/x": "CC-BY-NC-4.0", "a/y": "MIT", "z": None, None: None}
 
 
+def test_licences_that_are_easily_confused(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n1. Redistributions of source code must retain the above copyright notice."
+    isc = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted"
+    texts = {
+        "BSD-2-Clause": bsd, "BSD-3-Clause": f"{bsd}\n3. Neither the name of the copyright holder nor the names of its\ncontributors may be used to endorse products.",
+        "0BSD": f"{isc}.", "ISC": f"{isc}, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+        "MIT": "# SPDX-License-Identifier: MIT\nimport x", "GPL-2.0": "// SPDX-License-Identifier: GPL-2.0-or-later", "MIT OR Apache-2.0": "/* SPDX-License-Identifier: (MIT OR Apache-2.0) */",
+        None: "This text is not released under the MIT License.",
+        "Apache-2.0": "It isn't licensed under the GNU General Public License, version 3, but\nLicensed under the Apache License, Version 2.0.",
+    }
+    rows = [(f"d{i}/x", text) for i, text in enumerate(texts.values())] + [("LICENSE", "Released under the MIT License.")]
+    found = {x["path"]: x["license"] for x in license_scan.license_report(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert [found[f"d{i}/x"] for i in range(len(texts))] == list(texts)
+
+
 def test_rights_statements_of_files_are_their_own(spark):
     # Made up: notices as they head source files, wrapped and behind comment signs.
     notice = (
         "/*\n * Copyright (C) 2019 Some Body\n *\n * This program is free software{0} you can redistribute it and/or modify\n * it under the terms of the GNU "
         "General Public License as published by\n * the Free Software Foundation{1} either version {2} of the License, or\n * (at your option) any later version.\n */\nint x;\n"
     )
-    bsd = "Copyright 2020 Some Body. All rights reserved.\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met"
+    bsd = "Copyright 2020 Some Body. All rights reserved.\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met: Neither the name\nof Some Body may be used to endorse products."
     texts = {
         "LICENSE": ("Released under the MIT License.", "MIT"),
         "plain": ("int main", "MIT"),
