@@ -66,3 +66,8 @@ def test_authors_of_one_style_stay_together(spark):
     for names in (["a"], ["a", "b"], ["a", "b", "c"]):
         features = spark.createDataFrame([row(n) for n in names], ["author", "profile", "word_use"])
         assert {r.cluster for r in M.cluster_authors(features).collect()} == {0}
+
+
+def test_model_size_does_not_grow_with_the_authors():
+    assert M.word_buckets(0) == M.word_buckets(300) == 1 << 14
+    assert all(M.word_buckets(n) * n <= 1 << 23 for n in (1000, 10**5, 10**6))
