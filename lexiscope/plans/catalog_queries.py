@@ -20,10 +20,11 @@ from lexiscope.operators import catalog as C
 from lexiscope.operators import frequency as freq
 from lexiscope.operators import name_suggestions as N
 from lexiscope.operators import readability as R
+from lexiscope.operators import significance
 from lexiscope.plans import profiles
 from lexiscope.sources import responses as S
 from lexiscope.sources import texts as X
-from lexiscope.sources.storage import reliable_checkpoint
+from lexiscope.sources.storage import reliable_checkpoint, stored
 from lexiscope.sources.tables import read_table
 
 
@@ -252,6 +253,21 @@ def compare_word_cloud_weights(spark: SparkSession, base: str, k: int = 200) ->
     return _per_author(r, cloud, ["word", "count", "rank", "weight"])
 
 
+def comparison_significance(spark: SparkSession, base: str, passage_words: int = 200) -> DataFrame:
+    """Whether the scores of two compared authors differ by more than chance.
+
+    Each pair of texts is tested once, however many requests compare it.
+    """
+    r = Resolution(spark, base)
+    text = lambda slot: F.max(F.when(F.col("slot") == slot, F.col("fetch_id"))).alias(f"fetch_id_{slot}")
+    requests = stored(_compared(r).groupBy("request_id").agg(text(0), text(1)), "compared")
+    texts = r.chosen_texts.join(_compared(r).select("fetch_id"), "fetch_id", "left_semi")
+    scores = stored(significance.passage_scores(texts, "fetch_id", passage_words), "passage-scores")
+    keys = ["fetch_id_0", "fetch_id_1"]
+    tested = stored(significance.significance(requests.select(*keys).distinct(), scores, "fetch_id"), "significance")
+    return requests.join(tested, keys).select("request_id", "score", "mean_0", "mean_1", "p_value")
+
+
 # Downloaded texts.
 
 

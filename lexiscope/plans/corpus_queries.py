@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lexiscope.functions import text as T
 from lexiscope.operators import frequency as freq
-from lexiscope.operators import phrases, reading_order, sentences, similarity
+from lexiscope.operators import passages, phrases, reading_order, sentences, similarity, trends
 from lexiscope.operators import readability as R
 from lexiscope.operators import sketches
 from lexiscope.operators import tokens as tok
@@ -228,6 +228,20 @@ def author_phrases(spark: SparkSession, base: str, min_count: int = 5) -> DataFr
     return phrases.author_phrases(reading_order.placed_tokens(lines, ("author", "file_name")), min_count)
 
 
+def keyword_passages(spark: SparkSession, base: str, k: int = 20, span: int = 8) -> DataFrame:
+    """Every place where an author uses one of their keywords, with the words around it."""
+    authors = stored(profiles.author_of_book(read_table(spark, base, "catalog")), "authors")
+    lines = distinct_lines(_lines(spark, base), with_book=True).join(authors, "book_id", "left")
+    return passages.keyword_passages(lines, author_keywords(spark, base, k), span)
+
+
+def word_trends(spark: SparkSession, base: str, span: int = 20) -> DataFrame:
+    """How the use of every word rises and falls with the authors' decade of birth."""
+    lines = distinct_lines(_lines(spark, base), with_book=True).where(F.col("book_id").isNotNull())
+    per_book = freq.line_word_counts(lines, ("book_id",)).join(stored(trends.decade_of_book(read_table(spark, base, "catalog")), "decades"), "book_id")
+    return trends.word_trends(stored(per_book.groupBy("word", "decade").agg(F.sum("count").alias("count")), "decade-words"), span)
+
+
 # Estimates for very large corpora.
 
 
