@@ -79,6 +79,22 @@ def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     return out
 
 
+def pooled_sample(sample: DataFrame, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pooled vectors and labels of labelled documents; their texts stay on the executors."""
+
+    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "_text"):
+                x = pooled(part.column("_text"), vectors)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1]), pa.array(x.ravel()))
+                yield pa.RecordBatch.from_arrays([part.column("_id"), part.column("_label"), lists], ["_id", "_label", "_x"])
+
+    kind = dict(sample.dtypes)["_id"]
+    found = sample.mapInArrow(pool, f"_id {kind}, _label int, _x array<double>").toArrow().sort_by([("_id", "ascending"), ("_label", "ascending")])
+    x = found["_x"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    return x.reshape(-1, 2 * DIMENSIONS), found["_label"].to_numpy()
+
+
 class Network(NamedTuple):
     """Two layers on standardised inputs; the temperature divides the last output."""
 
@@ -133,12 +149,10 @@ def quality_scores(
 
     The word vectors come from all documents, the network from at most ``most``
     rows of ``labels``.  Null and empty texts are scored as texts without words.
+    Repeated rows get equal scores, and further columns are ignored.
     """
     vectors = context_vectors(docs, text_col)
-    texts, known = labelled_sample(docs, labels, id_col, text_col, label_col, most)
-    parts = text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text")
-    x = [pooled(part.column(0), vectors) for part in parts] or [np.empty((0, 2 * DIMENSIONS))]
-    network = train(np.concatenate(x), known)
+    network = train(*pooled_sample(labelled_sample(docs, labels, id_col, text_col, label_col, most), vectors))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -14,12 +14,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiscope.llm.arrow_text import (
     lines_of, per_row, repeated_window_words, text_bytes, text_slices, word_hashes, words_of,
 )
+from lexiscope.sources.storage import stored
 
 #: Bits of the hash, for each kind of n-gram; the kinds lie behind one another in the table.
 TABLE_BITS = 17
@@ -152,10 +153,10 @@ def calibrate(score: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(w[0] / scale), float(w[1])
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, most: int) -> tuple[pa.Array, np.ndarray]:
-    """Texts and labels of at most ``most`` labelled documents, picked by a hash of their ids.
+def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, most: int) -> DataFrame:
+    """(_id, _text, _label) of at most ``most`` labelled documents, picked by a hash of their ids.
 
-    The ids are picked first, so that only their texts leave the executors.
+    A document whose rows repeat counts once.
     """
     chosen = (
         labels.filter(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
@@ -163,7 +164,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: s
         .orderBy(F.xxhash64(F.col("_id").cast("string")), "_label")
         .limit(most)
     )
-    found = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select("_id", F.col(text_col).alias("_text"), "_label").toArrow().sort_by("_id")
+    found = docs.select(F.col(id_col).alias("_key"), F.col(text_col).alias("_text")).join(F.broadcast(chosen.distinct()), F.col("_key") == F.col("_id"))
+    return found.groupBy("_id", "_label").agg(F.min("_text").alias("_text"))
+
+
+def texts_to_fit(sample: DataFrame, most_bytes: int) -> tuple[pa.Array, np.ndarray]:
+    """Whole texts and labels of the first documents of ``sample`` that hold at most ``most_bytes`` together.
+
+    Documents come in the order of a hash of their ids.  Texts of more than a
+    hundredth of ``most_bytes`` are left out, so that none of them fills the sample.
+    """
+    sample = stored(sample.withColumn("_bytes", F.coalesce(F.octet_length("_text"), F.lit(0)).cast("long")), "labelled-texts")
+    # The sample has a bounded number of rows, so one task can sort their sizes.
+    upto = Window.orderBy(F.xxhash64(F.col("_id").cast("string")), "_label").rowsBetween(Window.unboundedPreceding, 0)
+    fitting = sample.filter(F.col("_bytes") <= most_bytes // 100).select("_id", "_label", F.sum("_bytes").over(upto).alias("_upto")).filter(F.col("_upto") <= most_bytes)
+    found = sample.join(F.broadcast(fitting), ["_id", "_label"]).select("_id", "_text", "_label").toArrow().sort_by([("_id", "ascending"), ("_label", "ascending")])
     return found["_text"].combine_chunks().cast(pa.string()), found["_label"].to_numpy()
 
 
@@ -172,7 +187,8 @@ def judged(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text_col:
 
     A text fails the base rules with fewer than 20 words, or with more than 30 %
     of its words in repeated windows.  ``quality`` is the model's probability;
-    texts that pass the base rules are kept from ``least`` on.
+    texts that pass the base rules are kept from ``least`` on.  Repeated rows are
+    judged alike, and further columns are ignored.
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,14 +206,15 @@ def judged(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text_col:
     return docs.select(id_col, text_col).mapInArrow(judge, ", ".join(schema))
 
 
-def quality_report(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", most: int = 3000) -> DataFrame:
-    """Fits the model on at most ``most`` labelled documents and judges all of ``docs`` by it."""
-    return judged(docs, fit(*labelled_sample(docs, labels, id_col, text_col, label_col, most)), id_col, text_col)
+def quality_report(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", most: int = 3000, most_bytes: int = 1 << 29) -> DataFrame:
+    """Fits the model on at most ``most`` labelled documents of ``most_bytes`` together and judges all of ``docs`` by it."""
+    sample = labelled_sample(docs, labels, id_col, text_col, label_col, most)
+    return judged(docs, fit(*texts_to_fit(sample, most_bytes)), id_col, text_col)
 
 
-def kept_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", most: int = 3000, least: float = 0.5) -> DataFrame:
+def kept_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", most: int = 3000, most_bytes: int = 1 << 29, least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that :func:`judged` keeps, with all their columns; nothing is shuffled."""
-    model = fit(*labelled_sample(docs, labels, id_col, text_col, label_col, most))
+    model = fit(*texts_to_fit(labelled_sample(docs, labels, id_col, text_col, label_col, most), most_bytes))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
