@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiscope.llm.arrow_text import per_row, text_bytes, text_slices
-from lexiscope.sources.storage import reliable_checkpoint
+from lexiscope.sources.storage import reliable_checkpoint, stored
 
 #: Runs of three bytes are hashed into 2**RUN_BITS counts per language.
 RUN_BITS = 15
@@ -78,7 +78,8 @@ def identified(
     ``docs`` are texts with known languages, from which the text model is learnt.
     ``weight`` is how many pages a level's parent counts for.  A page without text,
     markup or address is judged by the evidence that it has.  Without any known
-    language, ``lang`` is null.
+    language, ``lang`` is null.  Repeated rows are judged like others, and further
+    columns are ignored.
     """
     langs, model = text_model(docs, text_col, lang_col)
     kind = dict(pages.dtypes)[id_col]
@@ -123,6 +124,8 @@ def identified(
 
     for level in ("_suffix", "_domain", "_host"):
         votes = scored.groupBy(F.col(level).alias("_at")).agg(F.array(*[F.count_if(F.col("_says") == k + 1) for k in range(len(langs))]).alias(f"{level}_votes"))
+        # Stored, as Spark can split a popular host over tasks only if the join's sides are not already grouped by it.
+        votes = stored(votes, "host-votes")
         scored = scored.join(votes, F.col(level) == F.col("_at")).drop("_at")
         total = F.aggregate(f"{level}_votes", F.lit(0).cast("long"), lambda a, x: a + x)
         prior = F.zip_with(F.transform(f"{level}_votes", lambda n: n / (total + weight)), F.transform(prior, lambda p: p * weight / (total + weight)), lambda a, b: a + b)
