@@ -155,10 +155,12 @@ def central_pairs(members: DataFrame, centres: int) -> DataFrame:
     """
     ties = members.groupBy("_id").agg(F.sum("_members").alias("_ties"))
     ranked = Window.partitionBy("_key").orderBy(F.desc("_ties"), "_id")
-    central = (
+    central = stored(
         members.select("_id", "_key").join(ties, "_id").withColumn("_rank", F.row_number().over(ranked)).filter(F.col("_rank") <= centres)
+        .select("_key", F.col("_id").alias("_b")),
+        "bucket-centres",
     )
-    return _ordered(members.select("_key", F.col("_id").alias("_a")).join(central.select("_key", F.col("_id").alias("_b")), "_key").filter("_a <> _b"))
+    return _ordered(members.select("_key", F.col("_id").alias("_a")).join(central, "_key").filter("_a <> _b"))
 
 
 def with_classes(members: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -169,7 +171,7 @@ def with_classes(members: DataFrame, found: DataFrame) -> tuple[DataFrame, DataF
         .groupBy("_key").agg(F.max(F.struct("_n", "_class")).alias("_most"), F.count("*").alias("_classes"))
         .filter("_classes > 1").select("_key", F.col("_most._class").alias("_main"))
     )
-    return classed, mixed
+    return classed, stored(mixed, "mixed-buckets")
 
 
 def unconnected_pairs(docs: DataFrame, members: DataFrame, found: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
@@ -198,9 +200,10 @@ def unconnected_pairs(docs: DataFrame, members: DataFrame, found: DataFrame, id_
         docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(among, "_id")
         .mapInArrow(spell, f"_id {dict(docs.dtypes)[id_col]}, _key long, _size long").distinct()
     )
+    shared = stored(spelt.groupBy("_key").agg(F.count("*").alias("_often")).filter("_often > 1"), "shared-shingles")
     rarest = Window.partitionBy("_id").orderBy("_often", "_key")
     early = (
-        spelt.join(spelt.groupBy("_key").agg(F.count("*").alias("_often")), "_key")
+        spelt.join(shared, "_key", "left").withColumn("_often", F.coalesce("_often", F.lit(1)))
         .withColumn("_left", F.col("_size") + 1 - F.row_number().over(rarest))
         .filter((F.col("_often") > 1) & (F.col("_left") >= F.col("_size") * similarity - 1e-6))
     )
@@ -240,6 +243,14 @@ def pair_similarity(pairs: DataFrame, left: str, right: str) -> DataFrame:
     return pairs.mapInArrow(measure, schema)
 
 
+def with_smallest(edges: DataFrame) -> DataFrame:
+    """``edges`` (``_x``, ``_y``) with ``_least``, the smallest of ``_x`` and all its neighbours.
+
+    These are stored before the join, so that Spark can split a node with very many neighbours.
+    """
+    return edges.join(stored(edges.groupBy("_x").agg(F.least(F.min("_y"), F.first("_x")).alias("_least")), "smallest-neighbours"), "_x")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``_id`` and ``_class``, the smallest id that it is linked with over any number of ``links`` (``_x``, ``_y``).
 
@@ -250,13 +261,11 @@ def components(links: DataFrame) -> DataFrame:
     """
     edge = lambda df, a, b: df.select(F.col(a).alias("_x"), F.col(b).alias("_y"))
 
-    def star(edges: DataFrame) -> DataFrame:
-        return edges.join(edges.groupBy("_x").agg(F.least(F.min("_y"), F.first("_x")).alias("_least")), "_x")
-
     now, state = reliable_checkpoint(links.select("_x", "_y")), None
     while True:
-        large = edge(star(edge(now, "_x", "_y").union(edge(now, "_y", "_x"))).filter("_y > _x and _y <> _least"), "_y", "_least").distinct()
-        small = star(large)
+        both_ways = with_smallest(edge(now, "_x", "_y").union(edge(now, "_y", "_x")))
+        large = stored(edge(both_ways.filter("_y > _x and _y <> _least"), "_y", "_least").distinct(), "links")
+        small = with_smallest(large)
         now = reliable_checkpoint(edge(small, "_x", "_least").union(edge(small.filter("_y <> _least"), "_y", "_least")).distinct())
         new = now.agg(F.count("*"), F.sum(F.xxhash64("_x", "_y").cast("decimal(38,0)"))).first()
         if new == state:

@@ -62,24 +62,36 @@ def test_labelled_texts_have_a_bounded_size(spark):
     assert len(everything) == 62 and sorted(known.tolist()) == [0] * 31 + [1] * 31
 
 
-def test_a_popular_host_is_split_over_tasks(spark):
-    """A join whose votes are stored leaves Spark free to split the pages of one host."""
+@pytest.fixture()
+def splits_early(spark):
+    """Settings under which Spark splits even small hot keys, and broadcasts nothing."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
     }
     before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_a_popular_host_is_split_over_tasks(spark, splits_early):
+    """A join whose votes are stored leaves Spark free to split the pages of one host."""
     pages = spark.range(0, 30_000, 1, 12).select(
         F.col("id").alias("page_id"), F.when(F.col("id") % 3 == 0, "http://one.example/").otherwise(F.concat(F.lit("http://h"), "id", F.lit(".example"), "id", F.lit("/"))).alias("url"),
         F.lit("<p>river stone light</p>").alias("html"),
     )
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        found = language_id.identified(pages, texts(spark))
-        assert len(found.collect()) == 30_000
-        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    found = language_id.identified(pages, texts(spark))
+    assert len(found.collect()) == 30_000
+    assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_document_with_very_many_copies_is_split_over_tasks(spark, splits_early):
+    edges = spark.range(0, 60_000, 1, 12).select(F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") + 10).alias("_x"), (F.col("id") + 5).alias("_y"))
+    found = near_duplicates.with_smallest(edges)
+    assert {r["_least"] for r in found.filter("_x = 7").collect()} == {5}
+    assert len(found.collect()) == 60_000
+    assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
