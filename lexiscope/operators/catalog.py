@@ -7,13 +7,13 @@ author was the person typed.  Here the same decisions are joins between a
 requests table and a catalogue table.
 
 Scale: the search is a substring match, which a plain join cannot express.
-Each book's lower-cased title and author names are indexed by their 1-, 2-
-and 3-character grams; every term of length >= 3 contains all of its
-trigrams, and a shorter term is its own gram.  Each distinct typed author
-joins the index only on its rarest gram, and the candidates are then checked
-term by term with ``contains``.  This is exact (every match contains the
-chosen gram) without comparing every request with every book, and each
-distinct author is searched once however often people type it.
+A typed name has no white space, so it lies within one word of a title or
+author name.  The catalogue's distinct words are cut into their parts, which
+meet the typed names as equal strings.  Each distinct typed author is then
+looked up by the name that the fewest books contain, and only these books are
+checked term by term with ``contains``.  This is exact, no request is compared
+with every book, and each distinct author is searched once however often
+people type it.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lexiscope.functions import text as T
 from lexiscope.operators.reading_order import with_previous
-from lexiscope.sources.storage import reliable_checkpoint
+from lexiscope.sources.storage import reliable_checkpoint, stored
 from lexiscope.sources.tables import distinct_books
 
 PAIR_KEY = ("request_id", "slot")
@@ -37,6 +37,8 @@ STATUS_NOT_FOUND = "not_found"
 PLAIN_TEXT = "text/plain"
 #: A request names two authors by a first and a last name each.
 PAIR_TOKENS = 4
+#: Typed names meet the words that contain them by so many characters at most.
+PART = 16
 
 
 def request_words(line: Column | str) -> Column:
@@ -83,28 +85,6 @@ def searchable_books(catalog: DataFrame) -> DataFrame:
     )
 
 
-def _grams(text: Column, n: int) -> Column:
-    """All substrings of length n (the whole text when it is shorter)."""
-    last = F.greatest(F.char_length(text) - n + 1, F.lit(1))
-    return F.transform(F.sequence(F.lit(1), last), lambda i: F.substring(text, i, n))
-
-
-def _term_grams(term: Column) -> Column:
-    return F.when(F.char_length(term) >= 3, _grams(term, 3)).otherwise(F.array(term))
-
-
-def book_grams(books: DataFrame) -> DataFrame:
-    """(book_id, gram) for every distinct 1-, 2- and 3-gram of a book's fields."""
-    per_field = F.transform(
-        F.col("fields"), lambda f: F.concat(_grams(f, 1), _grams(f, 2), _grams(f, 3))
-    )
-    grams = F.array_distinct(F.flatten(per_field))
-    return (
-        books.select("book_id", F.explode(grams).alias("gram"))
-        .where(F.col("gram") != "")
-    )
-
-
 def author_queries(pairs: DataFrame) -> DataFrame:
     """(tier, first, last, terms): both searches for each distinct typed author."""
     authors = pairs.select(*AUTHOR_KEY).distinct()
@@ -117,10 +97,59 @@ def author_queries(pairs: DataFrame) -> DataFrame:
     return tier1.unionByName(tier2)
 
 
-def gram_index(books: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(book_id, gram) rows and (gram, books) document frequencies."""
-    grams = book_grams(books)
-    return grams, grams.groupBy("gram").agg(F.count(F.lit(1)).alias("books"))
+def word_index(books: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(word, book_id) of every word in the books' fields, and (word, books) with the number of its books.
+
+    Both are stored: Spark would guess the size of exploded rows far too low, and
+    might send them whole to the driver for a broadcast.
+    """
+    words = F.array_distinct(F.flatten(F.transform("fields", T.whitespace_tokens)))
+    held = stored(books.select(F.explode(words).alias("word"), "book_id"), "book-words")
+    return held, stored(held.groupBy("word").agg(F.count("*").alias("books")), "words")
+
+
+def _tasks(rows: DataFrame) -> int:
+    """The number of tasks for rows that become many more than their bytes tell."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _parts(word: Column) -> Column:
+    """All substrings of up to ``PART`` characters, repeated ones included."""
+    size = F.char_length(word)
+    starts = F.sequence(F.lit(1), size)
+    return F.flatten(F.transform(starts, lambda i: F.transform(F.sequence(F.lit(1), F.least(F.lit(PART), size - i + 1)), lambda n: F.substring(word, i, n))))
+
+
+def words_with(terms: DataFrame, words: DataFrame) -> DataFrame:
+    """(term, word, books): each of the distinct ``terms`` with all of ``words`` that contain it.
+
+    Longer terms meet words by their first ``PART`` characters and are then checked.
+    """
+    keyed = terms.withColumn("_part", F.left("term", F.lit(PART)))
+    # Dealt out by number, as few bytes of words become many parts.  Only the terms of a semi join can be broadcast.
+    parts = words.repartition(_tasks(words), "word").select("word", "books", F.explode(_parts(F.col("word"))).alias("_part"))
+    met = stored(parts.join(keyed.select("_part"), "_part", "left_semi").distinct(), "word-parts")
+    return met.join(keyed, "_part").where(F.col("word").contains(F.col("term"))).select("term", "word", "books")
+
+
+def candidate_books(queries: DataFrame, index: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """``queries`` with the book_id of each book that contains the query's rarest term.
+
+    ``queries`` and ``index``, a :func:`word_index`, should be stored.
+    """
+    query_key = ["tier", *AUTHOR_KEY]
+    held, words = index
+    wanted = queries.select(*query_key, F.explode(F.array_distinct("terms")).alias("term")).where(F.col("term") != "")
+    found = stored(words_with(wanted.select("term").distinct(), words), "term-words")
+    frequency = found.groupBy("term").agg(F.sum("books").alias("books"))
+    rarest = stored(
+        wanted.join(frequency, "term", "left")
+        .groupBy(*query_key)
+        .agg(F.min_by("term", F.struct(F.coalesce("books", F.lit(0)), F.col("term"))).alias("term")), "rarest-terms",
+    )
+    searched = found.join(rarest.select("term"), "term", "left_semi").select("term", "word")
+    term_books = stored(searched.join(held, "word").select("term", "book_id").distinct(), "term-books")
+    return queries.join(rarest, query_key).join(term_books.repartition(_tasks(term_books), "book_id"), "term").drop("term")
 
 
 def match_books(
@@ -129,34 +158,14 @@ def match_books(
     """Every (tier, first, last) query with each book that matches it.
 
     A book matches when every term is a substring of its lower-cased title or
-    of one of its lower-cased author names.  ``index`` may be a prebuilt
-    ``gram_index(books)``, so that a stream reuses it for every batch.
+    of one of its lower-cased author names.  Terms hold no white space.  ``index``
+    may be a prebuilt ``word_index(books)``, so that a stream reuses it for every batch.
     """
     query_key = ["tier", *AUTHOR_KEY]
-    wanted = queries.select(
-        *query_key,
-        F.explode(
-            F.array_distinct(
-                F.flatten(F.transform(F.filter("terms", lambda t: t != ""), _term_grams))
-            )
-        ).alias("gram"),
-    )
-    if index is None:
-        # Only grams that some typed author uses are counted and joined; the
-        # set of wanted grams is small next to the catalogue's grams.
-        grams = book_grams(books).join(wanted.select("gram").distinct(), "gram", "left_semi")
-        frequency = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("books"))
-    else:
-        grams, frequency = index
-    rarest = (
-        wanted.join(frequency, "gram", "left")
-        .groupBy(*query_key)
-        .agg(F.min_by("gram", F.struct(F.coalesce("books", F.lit(0)), F.col("gram"))).alias("gram"))
-    )
-    candidates = rarest.join(grams, "gram").select(*query_key, "book_id")
-    matches = candidates.join(queries, query_key).join(books, "book_id")
+    candidates = candidate_books(stored(queries, "author-queries"), index or word_index(books))
     hit = F.forall("terms", lambda t: F.exists("fields", lambda f: f.contains(t)))
-    return matches.where(hit).select(
+    matches = stored(candidates.join(books.select("book_id", "fields"), "book_id").where(hit).select(*query_key, "book_id"), "matches")
+    return matches.join(books, "book_id").select(
         *query_key, "book_id", "title", "download_count", "authors", "formats"
     )
 

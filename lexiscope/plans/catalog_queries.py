@@ -57,12 +57,12 @@ class Resolution:
 
     @cached_property
     def books(self) -> DataFrame:
-        return C.searchable_books(self.catalog)
+        return stored(C.searchable_books(self.catalog), "books")
 
     @cached_property
     def matches(self) -> DataFrame:
         """Author-level matches of both tiers: (tier, first, last, book...)."""
-        return reliable_checkpoint(C.match_books(C.author_queries(self.pairs), self.books))
+        return stored(C.match_books(C.author_queries(self.pairs), self.books), "author-matches")
 
     def search(self, tier: int) -> DataFrame:
         hits = self.matches.where(F.col("tier") == tier)

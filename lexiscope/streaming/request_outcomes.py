@@ -3,8 +3,8 @@
 ``author_requests`` is read as a stream in storage order; rows that arrive
 late (earlier ``submitted_at`` than rows already seen) are processed like any
 other, since nothing here waits on event time.  Each micro-batch is resolved
-with the batch operators of ``lexiscope.operators.catalog`` against a gram
-index of the catalogue that is built once, checkpointed, and reused by every
+with the batch operators of ``lexiscope.operators.catalog`` against a word
+index of the catalogue that is built once, stored, and reused by every
 batch.  Outcomes are appended to an ``UpsertTable`` keyed by
 (request_id, slot); lines that are not four tokens go to a quarantine table.
 Request ids are unique, so each outcome row is written by exactly one batch,
@@ -19,7 +19,7 @@ from pyspark.sql import types as Ty
 from pyspark.sql.streaming import StreamingQuery
 
 from lexiscope.operators import catalog as C
-from lexiscope.sources.storage import reliable_checkpoint
+from lexiscope.sources.storage import stored
 from lexiscope.streaming.upsert_table import UpsertTable, stream_path
 
 REQUESTS_SCHEMA = Ty.StructType(
@@ -44,9 +44,8 @@ class _Resolver:
     """Resolves one micro-batch of requests against the prebuilt index."""
 
     def __init__(self, catalog: DataFrame, out: str):
-        self.books = reliable_checkpoint(C.searchable_books(catalog))
-        grams, frequency = C.gram_index(self.books)
-        self.index = (reliable_checkpoint(grams), reliable_checkpoint(frequency))
+        self.books = stored(C.searchable_books(catalog), "books")
+        self.index = C.word_index(self.books)
         self.outcomes = outcome_table(out)
         self.rejected = rejected_table(out)
 
