@@ -65,6 +65,7 @@ def alike(spark, tmp_path_factory):
 #: Queries that search the catalogue for typed authors, and their rows for 512 requests of the same author twice.
 SEARCHES = {
     "resolve_books": 1024,
+    "complete_pairs": 512,
 }
 
 
