@@ -66,6 +66,7 @@ def alike(spark, tmp_path_factory):
 SEARCHES = {
     "resolve_books": 1024,
     "complete_pairs": 512,
+    "search_any_works": 1024,
 }
 
 
