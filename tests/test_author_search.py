@@ -67,6 +67,7 @@ SEARCHES = {
     "resolve_books": 1024,
     "complete_pairs": 512,
     "search_any_works": 1024,
+    "search_complete_works": 0,
 }
 
 
