@@ -68,6 +68,7 @@ SEARCHES = {
     "complete_pairs": 512,
     "search_any_works": 1024,
     "search_complete_works": 0,
+    "request_rejections": 0,
 }
 
 
