@@ -69,6 +69,7 @@ SEARCHES = {
     "search_any_works": 1024,
     "search_complete_works": 0,
     "request_rejections": 0,
+    "compare_authors": 1024,
 }
 
 
