@@ -70,6 +70,7 @@ SEARCHES = {
     "search_complete_works": 0,
     "request_rejections": 0,
     "compare_authors": 1024,
+    "top_hit": 1024,
 }
 
 
