@@ -71,6 +71,7 @@ SEARCHES = {
     "request_rejections": 0,
     "compare_authors": 1024,
     "top_hit": 1024,
+    "first_complete_request": 512,
 }
 
 
