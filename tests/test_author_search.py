@@ -72,6 +72,7 @@ SEARCHES = {
     "compare_authors": 1024,
     "top_hit": 1024,
     "first_complete_request": 512,
+    "download_queue": 0,
 }
 
 
