@@ -73,6 +73,7 @@ SEARCHES = {
     "top_hit": 1024,
     "first_complete_request": 512,
     "download_queue": 0,
+    "validate_author": 1024,
 }
 
 
