@@ -74,6 +74,7 @@ SEARCHES = {
     "first_complete_request": 512,
     "download_queue": 0,
     "validate_author": 1024,
+    "compare_top_words": 1024,
 }
 
 
