@@ -75,6 +75,7 @@ SEARCHES = {
     "download_queue": 0,
     "validate_author": 1024,
     "compare_top_words": 1024,
+    "compare_length_shares": 3072,
 }
 
 
