@@ -76,6 +76,7 @@ SEARCHES = {
     "validate_author": 1024,
     "compare_top_words": 1024,
     "compare_length_shares": 3072,
+    "resolution_summary": 2,
 }
 
 
