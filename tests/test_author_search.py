@@ -77,6 +77,7 @@ SEARCHES = {
     "compare_top_words": 1024,
     "compare_length_shares": 3072,
     "resolution_summary": 2,
+    "suggest_authors": 0,
 }
 
 
