@@ -78,6 +78,7 @@ SEARCHES = {
     "compare_length_shares": 3072,
     "resolution_summary": 2,
     "suggest_authors": 0,
+    "catalog_at_request": 1024,
 }
 
 
