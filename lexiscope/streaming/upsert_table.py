@@ -53,14 +53,22 @@ class UpsertTable:
         rows.withColumns(marks).write.mode("append").parquet(self.path)
 
     def history(self, spark: SparkSession) -> DataFrame:
-        """Every row of every batch, with its ``batch`` number."""
+        """Every row of every batch, with its ``batch`` number.
+
+        The latest writes, one row per batch, are broadcast: joined by a shuffle, all
+        rows of a batch would go to one task.
+        """
         rows = spark.read.parquet(self.path)
         latest = rows.groupBy(BATCH_COLUMN).agg(F.max(WRITTEN_COLUMN).alias(WRITTEN_COLUMN))
-        return rows.join(latest, [BATCH_COLUMN, WRITTEN_COLUMN]).select(*[c for c in rows.columns if c != WRITTEN_COLUMN])
+        return rows.join(F.broadcast(latest), [BATCH_COLUMN, WRITTEN_COLUMN]).select(*[c for c in rows.columns if c != WRITTEN_COLUMN])
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """The table as of the last batch: one row per key."""
-        rows = self.history(spark)
+        """The table as of the last batch: one row per key.
+
+        Rows are dealt out by key first.  A batch holds each key once, so combining the
+        rows of a file before that would only fill memory: a small file has many rows.
+        """
+        rows = self.history(spark).repartition(*self.keys)
         values = [c for c in rows.columns if c not in (*self.keys, BATCH_COLUMN)]
         if self.combine == SUM:
             return rows.groupBy(*self.keys).agg(*[F.sum(c).cast(rows.schema[c].dataType).alias(c) for c in values])

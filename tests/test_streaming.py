@@ -158,3 +158,15 @@ def test_a_table_of_empty_batches_is_empty(spark, scratch_dir):
     table = UpsertTable(os.path.join(scratch_dir, "none"), ("k",))
     table.write_batch(spark.createDataFrame([], "k int, v string"), 0)
     assert _rows(table.current(spark)) == [] and table.current(spark).columns == ["k", "v"]
+
+
+def test_rows_of_one_batch_are_read_by_many_tasks(spark, scratch_dir):
+    table = UpsertTable(f"{scratch_dir}/one-batch", ["id"], combine="sum")
+    table.write_batch(spark.range(0, 1000, 1, 4).selectExpr("id", "id as n"), 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As for tables that are too large for Spark to choose a broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert table.history(spark).select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
