@@ -20,3 +20,10 @@ def test_profiles_plain_files_whatever_their_names_and_line_breaks(spark, scratc
     assert {(r.total_words, r.vocabulary_size, r.small_words, r.medium_words) for r in rows} == {(4, 3, 0, 4)}
     assert len({tuple(r)[1:] for r in rows}) == 1
     assert profiles.text_folder_profile(spark, str(folder / "lf.txt")).count() == 1
+
+
+def test_words_are_counted_once_and_without_long_paths(spark, scratch_dir):
+    Path(scratch_dir, "a.txt").write_text("crimson lantern")
+    plan = profiles.text_folder_profile(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 2 and not any("file_path" in line for line in shuffles)
