@@ -9,13 +9,14 @@ overlap, and each chain is one long phrase.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiscope.operators.reading_order import block_of, with_previous
 from lexiscope.sources.storage import stored
 
-PLACE = ("file_name", "place")
+#: A file of an author, as a number, and a place in its reading order.
+PLACE = ("_file", "place")
 
 
 def author_phrases(tokens: DataFrame, min_count: int = 5) -> DataFrame:
@@ -23,23 +24,22 @@ def author_phrases(tokens: DataFrame, min_count: int = 5) -> DataFrame:
 
     ``tokens`` holds author, file_name, place (consecutive numbers in reading order) and
     word.  Overlapping places count.  A phrase is left out if a longer one contains it
-    and occurs as often.  Rows are grouped by author and sequence, so a long file or a
-    popular author is spread over many tasks.
+    and occurs as often.  Sequences are numbers that tell authors apart, so only numbers
+    are moved between tasks, and a long file or a popular author is spread over many.
     """
-    tokens = stored(tokens.select("author", *PLACE, "word"), "phrase-tokens")
-    places, kinds = _frequent(tokens.withColumns({"_id": F.xxhash64("word"), "_n": F.lit(None).cast("long")}), min_count)
-    size, found = 1, []
+    tokens = stored(tokens.select("author", "file_name", "place", "word"), "phrase-tokens").withColumn("_file", F.xxhash64("author", "file_name"))
+    places = _frequent(_joined(tokens.select(*PLACE, F.xxhash64("author", "word").alias("_id"))), min_count)
+    size, found = 2, []
     while True:
-        longer, continued = _frequent(_joined(places), min_count)
-        if size > 1:
-            inside = continued.filter("_n = _left_n").select("author", F.col("_left").alias("_id")).union(
-                continued.filter("_n = _right_n").select("author", F.col("_right").alias("_id")))
-            branches = not continued.filter("_n < _left_n or _n < _right_n").isEmpty()
-            if not branches:
-                found.append(_chains(kinds, continued, size))
-                break
-            found.append(kinds.join(inside, ["author", "_id"], "left_anti").select("author", "_first", F.lit(size).cast("long").alias("_size"), "_n"))
-        places, kinds, size = longer, continued, size + 1
+        longer = _frequent(_joined(places), min_count)
+        kinds, continued = _kinds(places), _kinds(longer)
+        if continued.filter("_n < _left_n or _n < _right_n").isEmpty():
+            found.append(_chains(kinds, continued, size))
+            break
+        inside = continued.filter("_n = _left_n").select(F.col("_left").alias("_id")).union(
+            continued.filter("_n = _right_n").select(F.col("_right").alias("_id")))
+        found.append(kinds.join(inside, "_id", "left_anti").select("_first", F.lit(size).cast("long").alias("_size"), "_n"))
+        places, size = longer, size + 1
     phrases = found[0]
     for more in found[1:]:
         phrases = phrases.union(more)
@@ -47,22 +47,29 @@ def author_phrases(tokens: DataFrame, min_count: int = 5) -> DataFrame:
 
 
 def _joined(places: DataFrame) -> DataFrame:
-    """Sequences a word longer, from two that overlap in all but a word."""
-    after = places.select("file_name", (F.col("place") - 1).alias("place"), F.col("_id").alias("_right"), F.col("_n").alias("_right_n"), F.col("author").alias("_author"))
-    pairs = places.withColumnsRenamed({"_id": "_left", "_n": "_left_n"}).join(after, list(PLACE)).filter("author = _author").drop("_author")
-    return pairs.withColumn("_id", F.xxhash64("_left", "_right"))
-
-
-def _frequent(sequences: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
-    """The places of frequent sequences, and one row per such sequence with its first place."""
-    parts = [c for c in ("_left", "_right", "_left_n", "_right_n") if c in sequences.columns]
-    kinds = stored(
-        sequences.groupBy("author", "_id")
-        .agg(F.count("*").alias("_n"), F.min(F.struct(*PLACE)).alias("_first"), *[F.first(c).alias(c) for c in parts])
-        .filter(F.col("_n") >= min_count), "phrase-kinds",
-    )
-    places = sequences.select("author", *PLACE, "_id").join(kinds.select("author", "_id", "_n"), ["author", "_id"])
-    return stored(places, "phrase-places"), kinds
+    """Sequences a word longer, from two that overlap in all but a word.
+
+    Files are cut into blocks, and the first place of a block also ends the block before.
+    """
+    block = block_of("place")
+    blocks = F.when(block_of(F.col("place") - 1) < block, F.array(block, block - 1)).otherwise(F.array(block))
+    order = Window.partitionBy("_file", "_block").orderBy("place")
+    after = {f"_next{c}": F.lead(c).over(order) for c in places.columns if c != "_file"}
+    pairs = places.withColumn("_block", F.explode(blocks)).withColumns(after).filter("_nextplace = place + 1")
+    parts = [F.col("_id").alias("_left"), F.col("_next_id").alias("_right"), F.col("_n").alias("_left_n"), F.col("_next_n").alias("_right_n")] if "_n" in places.columns else []
+    return pairs.select(*PLACE, F.xxhash64("_id", "_next_id").alias("_id"), *parts)
+
+
+def _frequent(sequences: DataFrame, min_count: int) -> DataFrame:
+    """The places of frequent sequences, with their count ``_n`` and whether a place is the ``_first``."""
+    same = Window.partitionBy("_id")
+    counted = sequences.withColumns({"_n": F.count("*").over(same), "_first": F.min(F.struct(*PLACE)).over(same)})
+    return stored(counted.filter(F.col("_n") >= min_count).withColumn("_first", F.col("_first") == F.struct(*PLACE)), "phrase-places")
+
+
+def _kinds(places: DataFrame) -> DataFrame:
+    """One row per sequence, with its first place."""
+    return places.filter("_first").withColumn("_first", F.struct(*PLACE))
 
 
 def _chains(kinds: DataFrame, links: DataFrame, size: int) -> DataFrame:
@@ -70,20 +77,20 @@ def _chains(kinds: DataFrame, links: DataFrame, size: int) -> DataFrame:
 
     Their first places follow one another too, so a chain is a run of places.
     """
-    onwards = links.select("author", F.col("_left").alias("_id"), F.lit(True).alias("_goes_on"))
-    back = links.select("author", F.col("_right").alias("_id"), F.lit(True).alias("_went_on"))
-    marked = kinds.join(onwards, ["author", "_id"], "left").join(back, ["author", "_id"], "left")
-    rows = stored(marked.select("author", "_n", "_first.*", "_goes_on", F.when(F.col("_went_on").isNull(), F.col("_first.place")).alias("_start")), "phrase-chains")
-    started = with_previous(rows, ["file_name"], block_of("place"), ["place"], "_start", "_earlier").filter("_goes_on is null")
+    onwards = links.select(F.col("_left").alias("_id"), F.lit(True).alias("_goes_on"))
+    back = links.select(F.col("_right").alias("_id"), F.lit(True).alias("_went_on"))
+    marked = kinds.join(onwards, "_id", "left").join(back, "_id", "left")
+    rows = stored(marked.select("_n", *PLACE, "_goes_on", F.when(F.col("_went_on").isNull(), F.col("place")).alias("_start")), "phrase-chains")
+    started = with_previous(rows, ["_file"], block_of("place"), ["place"], "_start", "_earlier").filter("_goes_on is null")
     start = F.coalesce("_start", "_earlier")
-    return started.select("author", F.struct("file_name", start.alias("place")).alias("_first"), (F.col("place") - start + size).alias("_size"), "_n")
+    return started.select(F.struct("_file", start.alias("place")).alias("_first"), (F.col("place") - start + size).alias("_size"), "_n")
 
 
 def _spelt(phrases: DataFrame, tokens: DataFrame) -> DataFrame:
     """The phrases' words, read at their first places."""
-    each = phrases.select("author", "_n", "_size", F.col("_first.file_name").alias("file_name"), F.col("_first.place").alias("_start"))
-    words = each.withColumn("place", F.explode(F.sequence("_start", F.col("_start") + F.col("_size") - 1))).join(tokens.drop("author"), list(PLACE))
+    each = stored(phrases.select("_n", "_size", "_first._file", F.col("_first.place").alias("_start")), "phrases")
+    words = each.withColumn("place", F.explode(F.sequence("_start", F.col("_start") + F.col("_size") - 1))).join(tokens.drop("file_name"), list(PLACE))
     ordered = F.transform(F.array_sort(F.collect_list(F.struct("place", "word"))), lambda x: x["word"])
-    return words.groupBy("author", "file_name", "_start", "_size", "_n").agg(F.array_join(ordered, " ").alias("phrase")).select(
+    return words.groupBy("author", "_file", "_start", "_size", "_n").agg(F.array_join(ordered, " ").alias("phrase")).select(
         "author", "phrase", F.col("_size").cast("int").alias("words"), F.col("_n").alias("count")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lexiscope.functions import text as T
 from lexiscope.operators import readability as R
 from lexiscope.operators.frequency import FILE_KEY
-from lexiscope.sources.storage import reliable_checkpoint
+from lexiscope.sources.storage import reliable_checkpoint, stored
 
 #: Line numbers, or other places along an order, that share a block.
 BLOCK = 10_000
@@ -62,8 +62,12 @@ def placed_tokens(lines: DataFrame, keys: Sequence[str] = FILE_KEY, stop_words=N
     ``lines`` are distinct rows of ``keys``, line_no and line.
     """
     words = T.line_tokens(F.col("line"), stop_words)
-    tokens = reliable_checkpoint(lines.select(*keys, "line_no", words.alias("_words")).withColumn("_n", F.size("_words").cast("long")).filter("_n > 0"))
-    upto = running_totals(tokens, keys, "line_no", ["_n"])
+    # Joined to one text, as words hold no spaces and arrays of them take far more room.
+    tokens = stored(
+        lines.select(*keys, "line_no", words.alias("_words")).filter(F.size("_words") > 0)
+        .select(*keys, "line_no", F.array_join("_words", " ").alias("_words"), F.size("_words").cast("long").alias("_n")), "line-words",
+    )
+    upto = running_totals(tokens, keys, "line_no", ["_n"]).withColumn("_words", F.split("_words", " "))
     return upto.select(*keys, (F.col("_n") - F.size("_words")).alias("_before"), F.posexplode("_words").alias("_at", "word")).select(*keys, (F.col("_before") + F.col("_at")).alias("place"), "word")
 
 

@@ -47,6 +47,14 @@ def test_phrases_equal_plain_counting(spark):
     assert phrases.author_phrases(table.limit(0)).count() == 0
 
 
+def test_sequences_grow_without_a_join_and_across_blocks(spark):
+    places = spark.range(9_990, 10_010).selectExpr("1L as _file", "id as place", "id as _id")
+    longer = phrases._joined(places)
+    assert sorted(r.place for r in longer.collect()) == list(range(9_990, 10_009))
+    plan = longer._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange") == 1
+
+
 def test_phrases_of_the_tables(spark, odd):
     authors = {r["book_id"]: r["author"] for r in profiles.author_of_book(read_table(spark, odd, "catalog")).collect()}
     lines = distinct_lines(read_table(spark, odd, "book_lines"), with_book=True)
