@@ -71,3 +71,8 @@ def test_authors_of_one_style_stay_together(spark):
 def test_model_size_does_not_grow_with_the_authors():
     assert M.word_buckets(0) == M.word_buckets(300) == 1 << 14
     assert all(M.word_buckets(n) * n <= 1 << 23 for n in (1000, 10**5, 10**6))
+
+
+def test_passages_are_cut_once_for_all_readings(spark, odd):
+    passages = MQ.authored_passages(spark, odd)
+    assert passages.count() > 0 and not any("book_lines" in f for f in passages.inputFiles())
