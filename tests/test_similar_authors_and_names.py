@@ -12,6 +12,7 @@ from lexiscope.operators import name_suggestions, similarity
 from lexiscope.plans import catalog_queries as CQ
 from lexiscope.plans import corpus_queries as Q
 from lexiscope.plans import profiles
+from lexiscope.sources.storage import stored
 from lexiscope.sources.tables import read_table
 
 
@@ -59,6 +60,22 @@ def test_bounded_lists_keep_most_of_the_similarity(spark):
     check(similarity.similar_authors(table, heavy_words=30, users=20, compared=15).collect(), cosines(counts), 10)
 
 
+@pytest.mark.parametrize("longest", [3, 50_000])
+def test_pairs_are_compared_without_a_row_for_every_word(spark, monkeypatch, longest):
+    monkeypatch.setattr(similarity, "LIST", longest)
+    r = random.Random(5)
+    counts = {a: Counter(r.choices(range(40), k=r.randrange(1, 60))) for a in "abcdefgh"} | {"x": Counter({99: 1})}
+    table = spark.createDataFrame([(a, str(w), n) for a, words in counts.items() for w, n in words.items()], "a string, word string, count long")
+    pairs = spark.createDataFrame([(a, b) for a in counts for b in counts if a != b], "a string, b string")
+    found = similarity.pair_similarity(pairs, stored(similarity.word_weights(table, "a"), "weights"))
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert joins and not any("word" in line for line in joins)
+    rows = found.collect()
+    truth = cosines(counts)
+    assert len(rows) == len({frozenset(r[:2]) for r in rows}) == sum(v > 0 for v in truth.values()) / 2
+    assert all(r.similarity == pytest.approx(truth[r.a, r.b]) for r in rows)
+
+
 def test_one_author_alone_is_like_nobody(spark):
     assert similarity.similar_authors(spark.createDataFrame([("a", "x", 2)], "author string, word string, count long")).count() == 0
 
