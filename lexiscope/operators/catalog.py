@@ -149,7 +149,9 @@ def candidate_books(queries: DataFrame, index: tuple[DataFrame, DataFrame]) -> D
     )
     searched = found.join(rarest.select("term"), "term", "left_semi").select("term", "word")
     term_books = stored(searched.join(held, "word").select("term", "book_id").distinct(), "term-books")
-    return queries.join(rarest, query_key).join(term_books.repartition(_tasks(term_books), "book_id"), "term").drop("term")
+    # Both sides are dealt out by number: whichever of them Spark broadcasts, many tasks build and check the candidates.
+    asked = queries.join(rarest, query_key).repartition(_tasks(queries), *query_key)
+    return asked.join(term_books.repartition(_tasks(term_books), "book_id"), "term").drop("term")
 
 
 def match_books(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 
 import pytest
+from pyspark.sql import functions as F
 
 from lexiscope.operators import catalog as C
 from lexiscope.plans import catalog_queries as cq
@@ -84,14 +85,17 @@ SEARCHES = {
 
 @pytest.mark.parametrize("name", SEARCHES)
 def test_names_alike_meet_few_books(spark, alike, monkeypatch, name):
-    met = []
+    met, tasks = [], []
 
     def counted(*args, search=C.candidate_books):
-        found = stored(search(*args), "candidates")
+        found = stored(search(*args).withColumn("_task", F.spark_partition_id()), "candidates")
         met.append(found.count())
-        return found
+        tasks.append(found.select("_task").distinct().count())
+        return found.drop("_task")
 
     monkeypatch.setattr(C, "candidate_books", counted)
     assert getattr(cq, name)(spark, alike).count() == SEARCHES[name]
     # Both searches of 512 authors: each meets the one book that has the whole name, or none.
     assert len(met) == 1 and met[0] <= 2 * 512
+    # Small tables have many candidates, so that all tasks take part, and not one for each small file.
+    assert tasks == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
