@@ -132,9 +132,11 @@ def words_with(terms: DataFrame, words: DataFrame) -> DataFrame:
     return met.join(keyed, "_part").where(F.col("word").contains(F.col("term"))).select("term", "word", "books")
 
 
-def candidate_books(queries: DataFrame, index: tuple[DataFrame, DataFrame]) -> DataFrame:
-    """``queries`` with the book_id of each book that contains the query's rarest term.
+def candidate_books(queries: DataFrame, books: DataFrame, index: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """``queries`` with the book_id of each book that contains the query's two rarest terms.
 
+    Books are found by the rarest term.  Those that lack the next one are dropped inside
+    the join: their number grows with the square of the tables, and they are never moved.
     ``queries`` and ``index``, a :func:`word_index`, should be stored.
     """
     query_key = ["tier", *AUTHOR_KEY]
@@ -142,16 +144,19 @@ def candidate_books(queries: DataFrame, index: tuple[DataFrame, DataFrame]) -> D
     wanted = queries.select(*query_key, F.explode(F.array_distinct("terms")).alias("term")).where(F.col("term") != "")
     found = stored(words_with(wanted.select("term").distinct(), words), "term-words")
     frequency = found.groupBy("term").agg(F.sum("books").alias("books"))
+    terms = F.sort_array(F.collect_list(F.struct(F.coalesce("books", F.lit(0)), F.col("term").alias("term")))).getField("term")
     rarest = stored(
-        wanted.join(frequency, "term", "left")
-        .groupBy(*query_key)
-        .agg(F.min_by("term", F.struct(F.coalesce("books", F.lit(0)), F.col("term"))).alias("term")), "rarest-terms",
+        wanted.join(frequency, "term", "left").groupBy(*query_key).agg(terms.alias("_terms"))
+        .select(*query_key, F.get("_terms", F.lit(0)).alias("term"), F.coalesce(F.get("_terms", F.lit(1)), F.lit("")).alias("_next")), "rarest-terms",
     )
     searched = found.join(rarest.select("term"), "term", "left_semi").select("term", "word")
-    term_books = stored(searched.join(held, "word").select("term", "book_id").distinct(), "term-books")
+    # No term holds white space, so none is found across two fields.
+    texts = books.select("book_id", F.array_join("fields", "\n").alias("_text"))
+    term_books = stored(searched.join(held, "word").select("term", "book_id").distinct().join(texts, "book_id"), "term-books")
     # Both sides are dealt out by number: whichever of them Spark broadcasts, many tasks build and check the candidates.
     asked = queries.join(rarest, query_key).repartition(_tasks(queries), *query_key)
-    return asked.join(term_books.repartition(_tasks(term_books), "book_id"), "term").drop("term")
+    met = asked.join(term_books.repartition(_tasks(term_books), "book_id"), "term")
+    return met.where(F.col("_text").contains(F.col("_next"))).drop("term", "_next", "_text")
 
 
 def match_books(
@@ -164,7 +169,7 @@ def match_books(
     may be a prebuilt ``word_index(books)``, so that a stream reuses it for every batch.
     """
     query_key = ["tier", *AUTHOR_KEY]
-    candidates = candidate_books(stored(queries, "author-queries"), index or word_index(books))
+    candidates = candidate_books(stored(queries, "author-queries"), books, index or word_index(books))
     hit = F.forall("terms", lambda t: F.exists("fields", lambda f: f.contains(t)))
     matches = stored(candidates.join(books.select("book_id", "fields"), "book_id").where(hit).select(*query_key, "book_id"), "matches")
     return matches.join(books, "book_id").select(

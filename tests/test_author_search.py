@@ -37,6 +37,15 @@ def test_matches_equal_a_search_of_every_book(spark):
     assert sorted(got) == sorted(wanted)
 
 
+def test_only_books_with_both_names_are_candidates(spark):
+    # Every first name meets every last name once, so that each single name is in six books.
+    names = list(itertools.product(("anna", "bert", "carl", "dora", "emil", "fred"), ("hill", "iron", "jump", "king", "lamb", "moss")))
+    books = catalogue(spark, [(None, [f"{last}, {first}"]) for first, last in names])
+    queries = stored(C.author_queries(spark.createDataFrame(names, "first string, last string")), "queries")
+    found = C.candidate_books(queries, books, C.word_index(books))
+    assert sorted((r.tier, r.first, r.last, r.book_id) for r in found.collect()) == [(C.TIER_ANY, *name, i) for i, name in enumerate(names)]
+
+
 def test_stream_index_is_stored_with_its_true_size(spark, scratch_dir):
     resolver = request_outcomes._Resolver(catalogue(spark, [("A Title", ["Lee, Ann"])]).drop("fields"), scratch_dir)
     assert all(table.inputFiles() for table in (resolver.books, *resolver.index))
